@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -100,6 +100,22 @@ def write_archive(rows: DataFrame, root: str, *, format: str = "text", mode: str
         writer.parquet(root)
 
 
+def write_rejects(rejects: DataFrame, path: str) -> dict[str, int]:
+    """Append rejected rows (all message columns plus ``reason``) to ``path``.
+
+    Returns the number of rows written per reason, gathered as job metrics in
+    the same pass as the write.
+    """
+    from daybook.operators.prepare import REJECT_REASONS
+
+    counts = Observation("rejects_by_reason")
+    observed = rejects.observe(
+        counts, *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS]
+    )
+    observed.write.mode("append").parquet(path)
+    return dict(counts.get)
+
+
 def _partition_filter(topic: str | None, first_day: date | str | None, last_day: date | str | None) -> Column | None:
     cond = None
 
@@ -163,14 +179,16 @@ def read_archive(
     )
 
 
-def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, column: str = "value") -> DataFrame:
+def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, column: str = "value",
+                    with_file: bool = False) -> DataFrame:
     """Read text files split on LF only, keeping a byte-order mark at the start of a file.
 
     Spark's line reader drops a leading UTF-8 byte-order mark. Every line of a
     file is followed by one LF, so a file whose size exceeds the bytes of its
     lines plus their LFs by three began with a mark; the mark is put back on
     that file's first line. The check is one aggregation per file and a join
-    on (file, row id), with no Python on the data path.
+    on (file, row id), with no Python on the data path. ``with_file`` adds
+    the path of each line's file as ``_file``.
     """
     base = (
         spark.read.schema(schema)
@@ -198,4 +216,4 @@ def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, colum
         column,
         F.when(F.col("_bom"), F.concat(F.lit("﻿"), F.col(column))).otherwise(F.col(column)),
     )
-    return fixed.select(*schema.fieldNames())
+    return fixed.select(*schema.fieldNames(), *(["_file"] if with_file else []))

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import storage
+from daybook.executors import ship_package
 from daybook.operators.maintenance import _fs
 
 ORDER = ["archive_name", "msg_partition", "msg_offset"]
@@ -100,6 +101,7 @@ def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
     listing = list_slices(spark, slices)
     if not listing:
         return spark.createDataFrame([], "archive_name string, n_messages bigint, file_md5 string")
+    ship_package(spark)
     files = spark.createDataFrame(listing, "archive_name string, parts array<string>")
     files = files.repartition(min(len(listing), spark.sparkContext.defaultParallelism))
     digests = files.mapInPandas(

@@ -158,3 +158,18 @@ def archive_stream(
             writer = writer.queryName(f"{query_name}_rejects")
         run.queries["rejects"] = apply_trigger(writer, trigger).start()
     return run
+
+
+def copy_stream(rows: DataFrame, path: str, checkpoint: str, *, trigger: str = "1 minute",
+                format: str = "parquet", query_name: str | None = None) -> StreamingQuery:
+    """Append a stream's rows unchanged to a file sink with exactly-once delivery."""
+    guard_checkpoint(rows.sparkSession, path, checkpoint)
+    writer = (
+        rows.writeStream.format(format)
+        .option("path", path)
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return apply_trigger(writer, trigger).start()

@@ -115,8 +115,8 @@ def lag_monitor(messages: DataFrame, log_end: DataFrame, report_root: str, check
     log or a broker's end-offset listing. The stream keeps the highest offset
     read per partition (complete mode over one row per partition, so each
     report covers every partition) and each batch writes
-    ``batch_id, topic, msg_partition, position, end_offset, lag`` to its own
-    folder under ``report_root``.
+    ``topic, msg_partition, position, end_offset, lag`` to its own folder
+    ``report_root/batch_id=N``.
     """
     read_upto = (
         messages.where(F.col("topic").isNotNull())
@@ -129,7 +129,6 @@ def lag_monitor(messages: DataFrame, log_end: DataFrame, report_root: str, check
         joined = batch.join(ends, ["topic", "msg_partition"], "right")
         position = F.coalesce(F.col("position"), F.col("earliest_offset"))
         out = joined.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
             "topic",
             "msg_partition",
             position.alias("position"),
