@@ -13,6 +13,7 @@ names that start with ``_``.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,11 @@ def partition_dirs(spark: SparkSession, root: str, depth: int) -> list[str]:
     return [rel for rel, _ in level]
 
 
+def partition_values(rel: str) -> tuple[str, ...]:
+    """Values of a relative partition folder such as ``day=2015-06-22/topic=a.b``."""
+    return tuple(unquote(part.split("=", 1)[1]) for part in rel.split("/"))
+
+
 def swap_partitions(spark: SparkSession, root: str, staging: str, rel_dirs: list[str], run_id: str) -> None:
     """Replace each ``root/rel`` folder by ``staging/rel``; the old one moves to ``root/_replaced/run_id/rel``.
 
@@ -107,16 +113,18 @@ def first_copy_per_key(rows: DataFrame) -> DataFrame:
 
 
 def dedup_archive(spark: SparkSession, root: str) -> list[str]:
-    """Rewrite, in place, the partitions of ``root`` that hold a message more than once.
+    """Rewrite, in place, the partitions of ``root`` that hold a copy of a repeated message.
 
-    Keeps the earliest-archived copy of each key; untouched partitions keep
-    their files. Returns the partition folders that were replaced.
+    Keeps the earliest-archived copy of each key (copies may sit in different
+    day partitions); partitions without copies keep their files. Returns the
+    partition folders that were replaced.
     """
     rows = read_archive(spark, root, format="parquet")
-    part_key = [F.col("day").cast("string").alias("d"), F.col("topic").alias("t")]
+    repeated = rows.groupBy(*MESSAGE_KEY).count().where(F.col("count") > 1).select(*MESSAGE_KEY)
     affected = materialize(
-        rows.groupBy("day", *MESSAGE_KEY).count().where(F.col("count") > 1)
-        .select(*part_key).distinct()
+        rows.join(repeated, MESSAGE_KEY, "left_semi")
+        .select(F.col("day").cast("string").alias("d"), F.col("topic").alias("t"))
+        .distinct()
     )
     if affected.isEmpty():
         return []
@@ -126,7 +134,11 @@ def dedup_archive(spark: SparkSession, root: str) -> list[str]:
     staging = storage.join(root, "_staging", run_id)
     kept = first_copy_per_key(scoped)
     kept.select(*archive_columns(kept, "parquet")).write.partitionBy("day", "topic").parquet(staging)
-    rel = partition_dirs(spark, staging, 2)
+    wanted = {(r["d"], r["t"]) for r in affected.toLocalIterator()}
+    rel = sorted(
+        set(partition_dirs(spark, staging, 2))
+        | {d for d in partition_dirs(spark, root, 2) if partition_values(d) in wanted}
+    )
     swap_partitions(spark, root, staging, rel, run_id)
     return rel
 

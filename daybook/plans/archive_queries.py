@@ -278,13 +278,18 @@ def archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 ARCHIVE_DEDUP_SQL = """
 SELECT day, topic, msg_partition, msg_offset, content, archived_ts FROM (
-  SELECT *, row_number() OVER (PARTITION BY topic, msg_partition, msg_offset ORDER BY archived_ts) AS rn
+  SELECT *, row_number() OVER (PARTITION BY topic, msg_partition, msg_offset
+                               ORDER BY archived_ts, day, content) AS rn
   FROM archive_rows) WHERE rn = 1
 """
 
 
 def archive_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Remove rows an archive holds twice after a replayed write, rewriting only affected partitions."""
+    """Remove rows an archive holds twice after a replayed write, rewriting only affected partitions.
+
+    The earliest-archived copy of each message stays; copies archived at the
+    same time are told apart by day, then content, so the choice is stable.
+    """
     run = storage.new_run_folder(spark, "archive_dedup")
     root = storage.join(run, "archive")
     import_archive_rows(spark, tables_dir, root)
