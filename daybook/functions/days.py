@@ -6,6 +6,8 @@ every result is independent of the session time zone.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,6 +46,11 @@ def archive_name(day: Column | str, topic: Column | str) -> Column:
     return F.concat(day_label(day), F.lit("_"), as_column(topic))
 
 
+def wall_time(value: datetime) -> Column:
+    """A naive Python datetime as a ``TIMESTAMP_NTZ`` literal, whatever the session zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def processing_clock() -> Column:
     """The current batch time as UTC wall time, one value per micro-batch."""
     return F.expr(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import storage
+from daybook.functions.days import wall_time
 from daybook.functions.text import utf8_bytes
 from daybook.operators.archive import PARQUET_ROW_SCHEMA, archive_columns, read_archive, write_archive
 from daybook.operators.joins import join_small, materialize
@@ -97,7 +98,7 @@ def merge_messages(spark: SparkSession, root: str, messages: DataFrame) -> datet
         to_archive_rows(messages, keep=("msg_partition", "msg_offset"))
         .join(existing, MESSAGE_KEY, "left_anti")
         .dropDuplicates(MESSAGE_KEY)
-        .withColumn("archived_ts", F.lit(merged_at).cast("timestamp_ntz"))
+        .withColumn("archived_ts", wall_time(merged_at))
     )
     write_archive(new, root, format="parquet")
     return merged_at

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import storage
-from daybook.functions.days import archive_name
+from daybook.functions.days import archive_name, wall_time
 from daybook.functions.text import decode_payload
 from daybook.operators import flat, maintenance
 from daybook.operators.archive import read_archive, write_archive, write_rejects
@@ -270,7 +270,7 @@ def archive_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     import_archive_rows(spark, tables_dir, root)
     merged_at = maintenance.merge_messages(spark, root, _messages(spark, tables_dir))
     rows = maintenance.first_copy_per_key(read_archive(spark, root, format="parquet"))
-    origin = F.when(F.col("archived_ts") == F.lit(merged_at).cast("timestamp_ntz"), F.lit("new")).otherwise(
+    origin = F.when(F.col("archived_ts") == wall_time(merged_at), F.lit("new")).otherwise(
         F.lit("existing")
     )
     return rows.select(*MESSAGE_KEY, "day", "content", origin.alias("origin"))

@@ -64,14 +64,15 @@ def key_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys holding at least one percent of each topic's rows, with estimated shares.
 
     A frequent-items sketch per topic (keys as hex text, so they compare as
-    bytes) runs in the same aggregation as the topic's exact row count.
+    bytes) runs in the same aggregation as the topic's exact row count. Null
+    keys count in the divisor only.
     """
     rows = _messages(spark, tables_dir).where(F.col("topic").isNotNull())
     sketch = F.expr(f"approx_top_k(hex(key), {HEAVY_TOP}, {HEAVY_TRACKED})")
     agg = rows.groupBy("topic").agg(F.count(F.lit(1)).alias("total"), sketch.alias("top"))
     items = agg.select("topic", "total", F.explode("top").alias("t"))
     share = F.col("t.count") / F.col("total")
-    return items.where(share >= F.lit(HEAVY_CUT)).select(
+    return items.where(F.col("t.item").isNotNull() & (share >= F.lit(HEAVY_CUT))).select(
         "topic",
         decode_utf8(F.unhex(F.col("t.item"))).alias("key_text"),
         share.alias("est_share"),

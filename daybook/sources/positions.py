@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import storage
+from daybook.functions.days import wall_time
 from daybook.operators.joins import join_small
 from daybook.schemas import POSITION_SCHEMA
 
@@ -70,10 +71,11 @@ def partition_bounds(messages: DataFrame) -> DataFrame:
     )
 
 
-def _offset_range(messages: DataFrame) -> DataFrame:
+def _offset_range(messages: DataFrame, *, null_topic: bool = False) -> DataFrame:
+    if not null_topic:
+        messages = messages.where(F.col("topic").isNotNull())
     return (
-        messages.where(F.col("topic").isNotNull())
-        .groupBy(*PARTITION_KEY)
+        messages.groupBy(*PARTITION_KEY)
         .agg(F.min("msg_offset").alias("lowest"), (F.max("msg_offset") + 1).alias("end_offset"))
     )
 
@@ -102,7 +104,7 @@ def time_start_positions(messages: DataFrame, start: datetime | str) -> DataFram
 
     Partitions with no such record have no row.
     """
-    t = F.lit(start).cast("timestamp_ntz") if isinstance(start, str) else F.lit(start)
+    t = F.lit(start).cast("timestamp_ntz") if isinstance(start, str) else wall_time(start)
     return (
         messages.where(F.col("topic").isNotNull() & (F.col("arrival_ts") >= t))
         .groupBy(*PARTITION_KEY)
@@ -111,22 +113,32 @@ def time_start_positions(messages: DataFrame, start: datetime | str) -> DataFram
 
 
 def latest_start_positions(messages: DataFrame) -> DataFrame:
-    """Per partition, one past the highest offset present: the log end."""
-    return _offset_range(messages).select(*PARTITION_KEY, F.col("end_offset").alias("start_offset"))
+    """Per partition, one past the highest offset present: the log end.
+
+    Rows without a topic form a partition group of their own, so a consumer
+    starting at the log end skips them too.
+    """
+    return _offset_range(messages, null_topic=True).select(
+        *PARTITION_KEY, F.col("end_offset").alias("start_offset")
+    )
 
 
 def start_from(messages: DataFrame, positions: DataFrame, *, unknown: str = "earliest") -> DataFrame:
     """Keep the rows at or above their partition's start offset.
 
     ``unknown="earliest"`` reads partitions without a position from their first
-    row; ``unknown="skip"`` drops them. Works on batch and streaming
-    ``messages``; ``positions`` must be a static DataFrame.
+    row; ``unknown="skip"`` drops them. A position with a null topic applies
+    to rows without a topic. Works on batch and streaming ``messages``;
+    ``positions`` must be a static DataFrame.
     """
     if unknown not in ("earliest", "skip"):
         raise ValueError("unknown must be 'earliest' or 'skip'")
-    pos = positions.select(*PARTITION_KEY, "start_offset")
+    pos = positions.select(
+        F.col("topic").alias("_start_topic"), F.col("msg_partition").alias("_start_partition"), "start_offset"
+    )
     how = "left" if unknown == "earliest" else "inner"
-    joined = join_small(messages, pos, PARTITION_KEY, how)
+    on = F.col("topic").eqNullSafe(F.col("_start_topic")) & (F.col("msg_partition") == F.col("_start_partition"))
+    joined = join_small(messages, pos, on, how)
     keep = F.col("msg_offset") >= F.col("start_offset")
     if unknown == "earliest":
         keep = F.col("start_offset").isNull() | keep
