@@ -84,15 +84,27 @@ def archive_columns(rows: DataFrame, format: str) -> list[Column]:
     raise ValueError(f"format must be one of {FORMATS}")
 
 
+def cluster_by_partition(rows: DataFrame) -> DataFrame:
+    """Gather each day and topic into few tasks before a partitioned write.
+
+    Without it every task writes a small file into every partition it holds
+    rows for. The rebalance shuffle lets adaptive execution merge small
+    partitions and split a hot day and topic into files of the advisory size,
+    so file counts follow data size rather than task count.
+    """
+    return rows.hint("rebalance", *PARTITION_COLUMNS)
+
+
 def write_archive(rows: DataFrame, root: str, *, format: str = "text", mode: str = "append") -> None:
     """Append ``rows`` (day, topic, content, ...) to the archive at ``root``.
 
     Never truncates or deduplicates what the root already holds. Refuses a
     root written by a streaming sink: backfill into a separate root instead.
+    Rows are clustered by day and topic first (``cluster_by_partition``).
     """
     spark = rows.sparkSession
     refuse_sink_root(spark, root)
-    out = rows.select(*archive_columns(rows, format))
+    out = cluster_by_partition(rows.select(*archive_columns(rows, format)))
     writer = out.write.mode(mode).partitionBy(*PARTITION_COLUMNS)
     if format == "text":
         writer.option("lineSep", "\n").text(root)

@@ -85,10 +85,15 @@ def dedup_archive_stream(messages: DataFrame, root: str, checkpoint: str, *,
 
     Seen keys are kept in checkpointed state, so a copy delivered in a later
     batch, or after a restart, is dropped. Copies of a key are identical, so
-    keeping the first arrival loses nothing.
+    keeping the first arrival loses nothing. Surviving rows are regrouped by
+    day and topic before the write, so each micro-batch writes one file per
+    day and topic instead of one per state partition and day and topic.
+
+    The state holds every key seen, so it grows with the log; give the
+    session the RocksDB state store provider for large topics.
     """
     rows = to_archive_rows(messages, keep=("msg_partition", "msg_offset"))
-    unique = rows.dropDuplicates(["topic", "msg_partition", "msg_offset"])
+    unique = rows.dropDuplicates(["topic", "msg_partition", "msg_offset"]).repartition("day", "topic")
     out = unique.select(
         "msg_partition", "msg_offset", "content",
         F.expr("timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("archived_ts"),
