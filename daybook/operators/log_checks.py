@@ -28,9 +28,12 @@ def _bucketed_offsets(messages: DataFrame, bucket: int, extra: list[str]) -> Dat
     """Distinct (topic, msg_partition, msg_offset, *extra) with a bucket number.
 
     Hash-partitioned by (topic, msg_partition, bucket), which serves both the
-    duplicate removal and the per-bucket window with a single shuffle.
+    duplicate removal and the per-bucket window with a single shuffle. The
+    key columns are filtered for nulls here, once, so the branches that reuse
+    this result stay identical and share one scan and one shuffle.
     """
-    keyed = messages.where(F.col("topic").isNotNull()).select(
+    present = F.col("topic").isNotNull() & F.col("msg_partition").isNotNull() & F.col("msg_offset").isNotNull()
+    keyed = messages.where(present).select(
         *MESSAGE_KEY, *extra, F.floor(F.col("msg_offset") / F.lit(bucket)).alias("bucket")
     )
     return keyed.repartition("topic", "msg_partition", "bucket").dropDuplicates(MESSAGE_KEY)
@@ -114,8 +117,10 @@ def commit_regressions(commits: DataFrame) -> DataFrame:
     last commit of each day carried to the next non-empty day.
     """
     group_key = ["group_id", "topic", "msg_partition"]
+    present = F.col("group_id").isNotNull() & F.col("topic").isNotNull() & F.col("msg_partition").isNotNull()
     rows = (
-        commits.select(*group_key, "committed_ts", "next_offset")
+        commits.where(present)
+        .select(*group_key, "committed_ts", "next_offset")
         .withColumn("bucket", F.to_date("committed_ts"))
         .repartition(*group_key, "bucket")
         .dropDuplicates([*group_key, "committed_ts", "next_offset"])
@@ -170,8 +175,10 @@ def top_keys(messages: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` keys with most rows per topic, ties by key bytes ascending.
 
     The per-topic limit is planned as a partial top-n before the shuffle, so
-    no task ever sorts all keys of a topic. ``share`` divides by all rows of
-    the topic, null keys included.
+    no task ever sorts all keys of a topic. The null key ranks last and is
+    dropped after ranking, so the per-key counts feed both the ranking and the
+    topic totals from one scan. ``share`` divides by all rows of the topic,
+    null keys included.
     """
     from daybook.functions.text import decode_utf8
 
@@ -179,8 +186,12 @@ def top_keys(messages: DataFrame, n: int = 5) -> DataFrame:
         F.count(F.lit(1)).alias("n_messages")
     )
     totals = per_key.groupBy("topic").agg(F.sum("n_messages").alias("total"))
-    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.col("n_messages").desc(), F.col("key").asc()))
-    top = per_key.where(F.col("key").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= n)
+    order = Window.partitionBy("topic").orderBy(
+        F.col("key").isNull().asc(), F.col("n_messages").desc(), F.col("key").asc()
+    )
+    top = per_key.withColumn("rank", F.row_number().over(order)).where(
+        (F.col("rank") <= n) & F.col("key").isNotNull()
+    )
     return top.join(totals, "topic").select(
         "topic",
         F.col("rank").cast("int").alias("rank"),
