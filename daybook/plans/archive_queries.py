@@ -29,7 +29,8 @@ from daybook.sources.tables import (
     read_topics,
     table_path,
 )
-from daybook.streaming.archiver import AVAILABLE_NOW, archive_stream as start_archiver
+from daybook.streaming.archiver import AVAILABLE_NOW, archive_stream as archive_messages
+from daybook.streaming.run import start_archiver
 
 # Parameters of the standard jobs.
 READ_TOPIC = "sensor.temperature"
@@ -67,10 +68,12 @@ def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_run_folder(spark, "archive_stream")
     exact = storage.join(run, "archive_exact")
     handle = start_archiver(
-        _messages(spark, tables_dir, streaming=True),
-        {"text": storage.join(run, "archive"), "parquet": exact},
-        storage.join(run, "checkpoint"),
-        rejects_path=storage.join(run, "rejects"),
+        spark,
+        messages=table_path(tables_dir, MESSAGES_TABLE),
+        archive=storage.join(run, "archive"),
+        exact_archive=exact,
+        rejects=storage.join(run, "rejects"),
+        checkpoint=storage.join(run, "checkpoint"),
         trigger=AVAILABLE_NOW,
     )
     handle.await_termination()
@@ -82,7 +85,7 @@ def archive_stream_wallclock(spark: SparkSession, tables_dir: str) -> DataFrame:
     day of the wall clock when its micro-batch is processed (UTC)."""
     run = storage.new_run_folder(spark, "archive_stream_wallclock")
     exact = storage.join(run, "archive_exact")
-    handle = start_archiver(
+    handle = archive_messages(
         _messages(spark, tables_dir, streaming=True),
         {"text": storage.join(run, "archive"), "parquet": exact},
         storage.join(run, "checkpoint"),
@@ -348,3 +351,36 @@ def archive_content_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_key.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n_keys"), F.sum("bad").cast("bigint").alias("n_mismatch")
     )
+
+
+# Date on which retention is checked.
+RETENTION_AS_OF = "2015-07-06"
+
+ARCHIVE_RETENTION_DUE_SQL = """
+WITH p AS (SELECT topic, day, count(*) AS n_rows FROM archive_rows GROUP BY 1, 2)
+SELECT p.topic, p.day, p.n_rows, t.retention_days,
+       CAST(p.day + t.retention_days AS DATE) AS expires_on
+FROM p JOIN topics t ON p.topic = t.topic
+WHERE t.retention_days IS NOT NULL AND p.day + t.retention_days <= DATE '2015-07-06'
+"""
+
+
+def archive_retention_due(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive partitions whose topic's retention has run out on the check date.
+
+    A day of a topic with retention N days expires N days after that day; a
+    topic without a retention, or missing from the catalog, is kept forever.
+    One row per (topic, day) due for removal, with its row count, so a purge
+    is done knowingly.
+    """
+    per_day = read_archive_rows(spark, table_path(tables_dir, ARCHIVE_ROWS_TABLE)).groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("n_rows")
+    )
+    catalog = read_topics(spark, table_path(tables_dir, TOPICS_TABLE)).where(
+        F.col("retention_days").isNotNull()
+    ).select("topic", "retention_days")
+    joined = join_small(per_day, catalog, "topic")
+    expires = F.date_add("day", F.col("retention_days"))
+    return joined.where(expires <= F.lit(RETENTION_AS_OF).cast("date")).select(
+        "topic", "day", "n_rows", "retention_days", expires.alias("expires_on")
+    )

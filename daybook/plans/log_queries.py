@@ -8,7 +8,7 @@ named like the tables; the test suite compares the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.days import archive_name, day_label, local_day
@@ -397,3 +397,33 @@ def payload_decode_by_charset(spark: SparkSession, tables_dir: str) -> DataFrame
         "topic", "msg_partition", "msg_offset", "charset",
         decode_payload("value", F.col("charset")).alias("content"),
     )
+
+
+ARCHIVE_MISSING_DAYS_SQL = """
+WITH d AS (SELECT DISTINCT topic, CAST(arrival_ts AS DATE) AS day FROM topic_messages
+           WHERE value IS NOT NULL AND topic IS NOT NULL AND arrival_ts IS NOT NULL),
+l AS (SELECT topic, day, lag(day) OVER (PARTITION BY topic ORDER BY day) AS prev FROM d)
+SELECT topic, CAST(prev + 1 AS DATE) AS first_missing_day, CAST(day - 1 AS DATE) AS last_missing_day,
+       CAST(day - prev - 1 AS BIGINT) AS n_days
+FROM l WHERE day - prev > 1
+"""
+
+
+def archive_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of UTC days inside each topic's archived span on which nothing was archived.
+
+    Such days point at an archiver outage, or at clocks far off (records
+    stamped 1970 or decades ahead open long spans). One row per run of
+    missing days: topic, first_missing_day, last_missing_day, n_days. The
+    window runs over one row per topic and day, which the calendar bounds.
+    """
+    rows = to_archive_rows(_messages(spark, tables_dir))
+    days = rows.select("topic", "day").distinct()
+    prev = F.lag("day").over(Window.partitionBy("topic").orderBy("day"))
+    gaps = days.withColumn("prev", prev).where(F.datediff("day", "prev") > 1)
+    return gaps.select(
+        "topic",
+        F.date_add("prev", 1).alias("first_missing_day"),
+        F.date_sub("day", 1).alias("last_missing_day"),
+        (F.datediff("day", "prev") - 1).cast("bigint").alias("n_days"),
+    )

@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook import storage
 from daybook.operators.archive import FORMATS, PARTITION_COLUMNS, archive_columns
-from daybook.operators.prepare import REJECT_REASONS, archivable, reject_reason, to_archive_rows
+from daybook.operators.prepare import MESSAGE_COLUMNS, REJECT_REASONS, archivable, reject_reason, to_archive_rows
 
 AVAILABLE_NOW = "available_now"
 
@@ -92,6 +92,23 @@ def batch_counts_columns(clock: str | Column | None) -> list[Column]:
     return cols
 
 
+def with_catalog_settings(messages: DataFrame, catalog: DataFrame, zone: str, charset: str):
+    """Attach each message's catalog zone and charset; returns (rows, zone column, charset column)."""
+    from daybook.operators.joins import join_small
+
+    settings = catalog.select(
+        F.col("topic").alias("_catalog_topic"),
+        F.col("zone").alias("_catalog_zone"),
+        F.col("charset").alias("_catalog_charset"),
+    )
+    joined = join_small(messages, settings, F.col("topic") == F.col("_catalog_topic"), "left")
+    return (
+        joined.drop("_catalog_topic"),
+        F.coalesce(F.col("_catalog_zone"), F.lit(zone)),
+        F.coalesce(F.col("_catalog_charset"), F.lit(charset)),
+    )
+
+
 def archive_stream(
     messages: DataFrame,
     archives: Mapping[str, str],
@@ -103,6 +120,7 @@ def archive_stream(
     rejects_path: str | None = None,
     trigger: str = "1 minute",
     query_name: str | None = None,
+    catalog: DataFrame | None = None,
 ) -> ArchiveRun:
     """Start archiving a message stream; returns the running queries.
 
@@ -114,6 +132,11 @@ def archive_stream(
     there and stop. With ``rejects_path``, rows that cannot be archived are
     kept with all message columns and a ``reason``. Per-batch counts of
     archived and rejected rows are reported through ``ArchiveRun.batch_counts``.
+
+    With ``catalog`` (a static topic catalog with ``topic``, ``zone`` and
+    ``charset``), each message is dated in its topic's zone and decoded with
+    its topic's charset instead; topics missing from it use ``zone`` and
+    ``charset``. The catalog is joined with a size-checked broadcast.
     """
     if not messages.isStreaming:
         raise ValueError("archive_stream needs a streaming DataFrame; use write_archive for batches")
@@ -121,6 +144,8 @@ def archive_stream(
         raise ValueError("name at least one archive root")
     spark = messages.sparkSession
     run = ArchiveRun()
+    if catalog is not None:
+        messages, zone, charset = with_catalog_settings(messages, catalog, zone, charset)
     observed = messages.observe(COUNTS_METRIC, *batch_counts_columns(clock))
     keep = ("msg_partition", "msg_offset")
     for i, (fmt, root) in enumerate(archives.items()):
@@ -148,6 +173,7 @@ def archive_stream(
         ck = storage.join(checkpoint, "rejects")
         guard_checkpoint(spark, rejects_path, ck)
         rejects = messages.where(~archivable(clock)).withColumn("reason", reject_reason(clock))
+        rejects = rejects.select(*MESSAGE_COLUMNS, "reason")
         writer = (
             rejects.writeStream.format("parquet")
             .option("path", rejects_path)

@@ -125,3 +125,35 @@ def test_archive_read_prunes_partitions(spark, tmp_path):
     assert "PartitionFilters" in plan and "007" in plan
     files = df.select(F.input_file_name()).distinct().count()
     assert files == 4
+
+
+def test_runner_dates_and_decodes_by_catalog(spark, odd, tmp_path):
+    import brute
+    from daybook.streaming.run import start_archiver
+
+    run = start_archiver(
+        spark,
+        messages=os.path.join(odd, "topic_messages.parquet"),
+        archive=str(tmp_path / "text"),
+        exact_archive=str(tmp_path / "exact"),
+        rejects=str(tmp_path / "rejects"),
+        checkpoint=str(tmp_path / "checkpoint"),
+        catalog=os.path.join(odd, "topics.parquet"),
+        trigger=AVAILABLE_NOW,
+    )
+    run.await_termination()
+    got = collections.Counter(
+        (r["day"], r["topic"], r["msg_offset"], r["content"])
+        for r in read_archive(spark, str(tmp_path / "exact"), format="parquet").collect()
+    )
+    topics = {t["topic"]: t for t in brute.table(odd, "topics")}
+    want = collections.Counter()
+    for m in brute.table(odd, "topic_messages"):
+        if brute.archivable(m):
+            entry = topics.get(m["topic"], {})
+            zone = entry.get("zone") or "UTC"
+            charset = brute.canonical(entry.get("charset"))
+            want[(brute.local_day(m["arrival_ts"], zone), m["topic"], m["msg_offset"],
+                  brute.decode_charset(m["value"], charset))] += 1
+    assert got == want
+    assert spark.read.parquet(str(tmp_path / "rejects")).columns[-1] == "reason"
