@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from daybook import storage
-from daybook.operators.joins import join_small
+from daybook.operators.joins import join_small, materialize
 from daybook.schemas import PARQUET_ARCHIVE_READ_SCHEMA, TEXT_ARCHIVE_READ_SCHEMA
 
 PARTITION_COLUMNS = ("day", "topic")
@@ -214,7 +214,7 @@ def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, colum
             F.monotonically_increasing_id().alias("_rid"),
         )
     )
-    per_file = (
+    per_file = materialize(
         base.groupBy("_file")
         .agg(
             F.sum(F.octet_length(column) + 1).alias("_bytes"),

@@ -1,10 +1,15 @@
 """Exporting one ordered text file per day and topic, like the legacy per-day files.
 
 The sort is distributed: rows are range-partitioned on (archive_name,
-msg_partition, msg_offset), so even a day of one hot topic is cut into many
-slices sorted in parallel (with spilling), and every slice is written as a
-part file of its file's folder. Part files of one folder, taken in part order,
-hold that file's rows in order. A second job then joins the parts of each file
+msg_partition, msg_offset), so even a day of one hot topic is cut into slices
+of about the advisory partition size, sorted in parallel (with spilling), and
+each slice is written as a part file of its file's folder. The part files of a
+folder, in part-number order, hold that file's rows in order, and their count
+follows data size rather than topics times partitions. Range partitioning
+costs one sampling pass over the input, the price of a total order.
+
+The part files are then listed by a Spark scan of file metadata (no content
+is read) and grouped per file, and a second job joins the parts of each file
 into the single file ``dd-MM-yy_topic``, one task per file, copying bytes in
 fixed-size chunks and computing the file's MD5 on the way. That copy is the
 only sequential step, and it is inherent in asking for one file.
@@ -14,7 +19,6 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 
 from daybook import storage
 from daybook.executors import ship_package
-from daybook.operators.maintenance import _fs
+from daybook.operators.joins import materialize
 
 ORDER = ["archive_name", "msg_partition", "msg_offset"]
 
@@ -69,22 +73,27 @@ def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.D
         yield pd.DataFrame({"archive_name": names, "file_md5": digests})
 
 
-def list_slices(spark: SparkSession, slices_root: str) -> list[tuple[str, list[str]]]:
-    """(archive_name, ordered part paths) for each folder of the slice output (metadata only)."""
-    fs, jvm = _fs(spark, slices_root)
-    root = jvm.org.apache.hadoop.fs.Path(slices_root)
-    out = []
-    for status in fs.listStatus(root):
-        name = str(status.getPath().getName())
-        if not status.isDirectory() or not name.startswith("archive_name="):
-            continue
-        parts = sorted(
-            str(s.getPath().toString())
-            for s in fs.listStatus(status.getPath())
-            if s.isFile() and str(s.getPath().getName()).startswith("part-")
-        )
-        out.append((unquote(name[len("archive_name="):]), parts))
-    return out
+def slice_files(spark: SparkSession, slices_root: str) -> DataFrame:
+    """(archive_name, parts) with each file's part paths in order, from a scan of file metadata.
+
+    The folder value is unescaped the way Spark escapes partition values
+    (``%XX``; a literal ``+`` is protected before URL decoding).
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "part-*")
+        .option("recursiveFileLookup", "true")
+        .load(slices_root)
+        .select("path")
+    )
+    folder = F.regexp_extract("path", r"/archive_name=([^/]*)/part-[^/]*$", 1)
+    name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    task = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("long")
+    counter = F.regexp_extract("path", r"\.c(\d+)[^/]*$", 1).cast("long")
+    parts = listing.select(name.alias("archive_name"), F.struct(task.alias("task"), counter.alias("c"), "path").alias("p"))
+    return parts.groupBy("archive_name").agg(F.array_sort(F.collect_list("p")).alias("p")).select(
+        "archive_name", F.col("p.path").alias("parts")
+    )
 
 
 def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
@@ -98,15 +107,12 @@ def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
     slices = storage.join(out_dir, "_slices")
     ordered = rows.select(*ORDER, "content").repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     ordered.select("content", "archive_name").write.option("lineSep", "\n").partitionBy("archive_name").text(slices)
-    listing = list_slices(spark, slices)
-    if not listing:
+    if not storage.has_data_files(spark, slices):
         return spark.createDataFrame([], "archive_name string, n_messages bigint, file_md5 string")
     ship_package(spark)
-    files = spark.createDataFrame(listing, "archive_name string, parts array<string>")
-    files = files.repartition(min(len(listing), spark.sparkContext.defaultParallelism))
-    digests = files.mapInPandas(
+    digests = slice_files(spark, slices).mapInPandas(
         lambda it: concat_parts(it, out_dir), "archive_name string, file_md5 string"
     )
     counts = rows.groupBy("archive_name").agg(F.count(F.lit(1)).alias("n_messages"))
     result = counts.join(digests, "archive_name")
-    return result.select("archive_name", "n_messages", "file_md5").checkpoint(eager=True)
+    return materialize(result.select("archive_name", "n_messages", "file_md5"), "ordered-export")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook import storage
+
 # Largest small side, in rows, that is broadcast. A row of a position or
 # catalog table is well under 200 bytes, so this stays below ~200 MB.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -32,6 +34,13 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
     return large.join(small, on, how)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the session's reliable checkpoint folder and cut its lineage."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage in one pass (an uncached ``checkpoint`` computes its
+    input twice), survives the loss of executors, and gives the planner the
+    table's real size for its join choices.
+    """
+    path = storage.new_run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

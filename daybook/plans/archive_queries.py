@@ -16,7 +16,7 @@ from daybook.functions.text import decode_payload
 from daybook.operators import flat, maintenance
 from daybook.operators.archive import read_archive, write_archive, write_rejects
 from daybook.operators.export import export_ordered
-from daybook.operators.joins import join_small
+from daybook.operators.joins import join_small, materialize
 from daybook.operators.prepare import reject_reason, split_rejects, to_archive_rows
 from daybook.sources.tables import (
     ARCHIVE_ROWS_TABLE,
@@ -159,7 +159,7 @@ def archive_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_rejected",
         (F.col("n_input") - F.col("n_offsets")).alias("n_redelivered"),
     )
-    result = joined.checkpoint(eager=True)
+    result = materialize(joined, "reconcile")
     broken = result.where(F.col("n_input") != F.col("n_archived") + F.col("n_rejected"))
     if not broken.isEmpty():
         raise AssertionError(f"archive does not account for every input row: {broken.take(5)}")

@@ -154,3 +154,38 @@ def test_lag_monitor_reaches_log_end(spark, data_root):
     rows = df.collect()
     last = max(r["batch_id"] for r in rows)
     assert all(r["lag"] == 0 for r in rows if r["batch_id"] == last)
+
+
+def test_ordered_export_across_many_slices(spark, tmp_path):
+    import hashlib
+    import random
+
+    from daybook.operators.export import export_ordered
+
+    # Made-up archive rows for the test: two files, three partitions, offsets with
+    # gaps and repeated deliveries, one content holding an LF and a name needing
+    # escaping, in shuffled order and spread over many range slices.
+    rows = []
+    names = ("30-06-15_a", "01-07-15_b+c d%2F=e")
+    for name in names:
+        for part in range(3):
+            for off in range(0, 40, 3):
+                rows.append((name, part, off, f"{name}|{part}|{off}" + ("\n" if off == 9 else "")))
+            rows.append((name, part, 12, f"{name}|{part}|12"))
+    random.Random(5).shuffle(rows)
+    df = spark.createDataFrame(rows, "archive_name string, msg_partition int, msg_offset bigint, content string")
+    spark.conf.set("spark.sql.shuffle.partitions", "37")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = {r["archive_name"]: (r["n_messages"], r["file_md5"])
+               for r in export_ordered(df.repartition(4), str(tmp_path / "files")).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    want = {}
+    for name in names:
+        mine = sorted((r for r in rows if r[0] == name), key=lambda r: (r[1], r[2]))
+        data = "".join(r[3] + "\n" for r in mine).encode()
+        want[name] = (len(mine), hashlib.md5(data).hexdigest())
+    assert got == want
+    assert (tmp_path / "files" / "30-06-15_a").read_bytes().startswith(b"30-06-15_a|0|0\n30-06-15_a|0|3\n")
