@@ -73,3 +73,26 @@ def read_broker(
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return from_broker_records(reader.load())
+
+
+# Offsets the broker source reads as "the partition's first record" and "its end".
+EARLIEST_OFFSET = -2
+LATEST_OFFSET = -1
+
+
+def starting_offsets_json(positions: DataFrame) -> str:
+    """The ``startingOffsets`` JSON for a position table (topic, msg_partition, start_offset).
+
+    One entry per topic partition; a null start becomes the partition's first
+    record. Only the position table is brought to the driver: it has one row
+    per topic partition, the same size as the broker's own offset listing.
+    """
+    import json
+
+    out: dict[str, dict[str, int]] = {}
+    for row in positions.select("topic", "msg_partition", "start_offset").toLocalIterator():
+        if row["topic"] is None:
+            continue
+        start = EARLIEST_OFFSET if row["start_offset"] is None else int(row["start_offset"])
+        out.setdefault(row["topic"], {})[str(row["msg_partition"])] = start
+    return json.dumps(out, sort_keys=True)
