@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.days import archive_name, local_day, processing_clock
+from daybook.functions.days import archive_name, day_label, local_day, processing_clock
 from daybook.functions.text import decode_payload
 
 # Reasons a message is not archived, tested in this order; one reason per row.
@@ -82,3 +82,19 @@ def to_archive_rows(
 def with_archive_name(rows: DataFrame) -> DataFrame:
     """Add ``archive_name`` (``dd-MM-yy_topic``) to rows holding ``day`` and ``topic``."""
     return rows.withColumn("archive_name", archive_name("day", "topic"))
+
+
+def payloads(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+    """Only the payload (and any ``keep`` columns); key, partition and offset are dropped, duplicates kept."""
+    return messages.select("value", *keep)
+
+
+def decode_payloads(messages: DataFrame, charset: str | Column = "UTF-8", keep: Iterable[str] = ()) -> DataFrame:
+    """Payloads as text in ``content``: bytes that cannot be decoded become U+FFFD; a null stays null."""
+    return messages.select(*keep, decode_payload("value", charset).alias("content"))
+
+
+def with_day(messages: DataFrame, clock: str | Column | None = "arrival_ts", zone: str | Column = "UTC") -> DataFrame:
+    """Add each message's calendar ``day`` in ``zone`` and its ``day_label`` (``dd-MM-yy``)."""
+    day = local_day(_clock(clock), zone)
+    return messages.withColumn("day", day).withColumn("day_label", day_label("day"))

@@ -121,6 +121,7 @@ def archive_stream(
     trigger: str = "1 minute",
     query_name: str | None = None,
     catalog: DataFrame | None = None,
+    regroup: bool = False,
 ) -> ArchiveRun:
     """Start archiving a message stream; returns the running queries.
 
@@ -137,6 +138,11 @@ def archive_stream(
     ``charset``), each message is dated in its topic's zone and decoded with
     its topic's charset instead; topics missing from it use ``zone`` and
     ``charset``. The catalog is joined with a size-checked broadcast.
+
+    Each task of a micro-batch writes one file per day and topic it holds. A
+    broker task reads one topic partition, so that is already few files; for a
+    file source whose every split holds all topics, ``regroup=True`` adds a
+    shuffle by (day, topic) so each batch writes one file per day and topic.
     """
     if not messages.isStreaming:
         raise ValueError("archive_stream needs a streaming DataFrame; use write_archive for batches")
@@ -157,6 +163,8 @@ def archive_stream(
         rows = to_archive_rows(source, clock=clock, zone=zone, charset=charset,
                                keep=keep if fmt == "parquet" else ())
         out = rows.select(*archive_columns(rows, fmt))
+        if regroup:
+            out = out.repartition(*PARTITION_COLUMNS)
         writer = (
             out.writeStream.format(fmt)
             .option("path", root)

@@ -157,3 +157,35 @@ def test_runner_dates_and_decodes_by_catalog(spark, odd, tmp_path):
                   brute.decode_charset(m["value"], charset))] += 1
     assert got == want
     assert spark.read.parquet(str(tmp_path / "rejects")).columns[-1] == "reason"
+
+
+def test_command_line_archiver(spark, odd, tmp_path, capsys):
+    from daybook.streaming.run import main
+
+    main([
+        "--messages", os.path.join(odd, "topic_messages.parquet"),
+        "--topics", "sensor.temperature,Sensor.Temperature",
+        "--archive", str(tmp_path / "text"),
+        "--exact-archive", str(tmp_path / "exact"),
+        "--rejects", str(tmp_path / "rejects"),
+        "--checkpoint", str(tmp_path / "checkpoint"),
+        "--trigger", AVAILABLE_NOW,
+    ])
+    rows = read_archive(spark, str(tmp_path / "exact"), format="parquet")
+    topics = {r["topic"] for r in rows.select("topic").distinct().collect()}
+    assert topics == {"sensor.temperature", "Sensor.Temperature"}
+    want = read_messages(spark, os.path.join(odd, "topic_messages.parquet")).where(
+        "topic IN ('sensor.temperature', 'Sensor.Temperature') AND value IS NOT NULL AND arrival_ts IS NOT NULL"
+    ).count()
+    assert rows.count() == want
+    assert "n_archived" in capsys.readouterr().out
+
+
+def test_regrouped_stream_writes_one_file_per_day_and_topic(spark, odd, tmp_path):
+    stream = read_messages(spark, os.path.join(odd, "topic_messages.parquet"), streaming=True)
+    archive_stream(stream, {"text": str(tmp_path / "text")}, str(tmp_path / "ck"), trigger=AVAILABLE_NOW,
+                   regroup=True).await_termination()
+    rows = read_archive(spark, str(tmp_path / "text"), format="text")
+    files = rows.select(F.input_file_name().alias("f"), "day", "topic").distinct()
+    per_partition = files.groupBy("day", "topic").count()
+    assert per_partition.where("count > 1").count() == 0
