@@ -33,20 +33,6 @@ ORDER = ["archive_name", "msg_partition", "msg_offset"]
 CHUNK_BYTES = 8 * 1024 * 1024
 
 
-def _pyarrow_location(path: str):
-    """A pyarrow file system and in-file-system path for a Hadoop-style path."""
-    from pyarrow import fs as pafs
-
-    if path.startswith("file:"):
-        local = path[len("file:"):]
-        while local.startswith("//"):
-            local = local[1:]
-        return pafs.LocalFileSystem(), local
-    if "://" not in path:
-        return pafs.LocalFileSystem(), path
-    return pafs.FileSystem.from_uri(path)
-
-
 def _file_name(archive_name: str) -> str:
     return archive_name.replace("%", "%25").replace("/", "%2F")
 
@@ -56,11 +42,11 @@ def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.D
     for pdf in batches:
         names, digests = [], []
         for name, parts in zip(pdf["archive_name"], pdf["parts"]):
-            fs, target = _pyarrow_location(storage.join(out_dir, _file_name(name)))
+            fs, target = storage.pyarrow_location(storage.join(out_dir, _file_name(name)))
             md5 = hashlib.md5()
             with fs.open_output_stream(target) as out:
                 for part in parts:
-                    pfs, ppath = _pyarrow_location(part)
+                    pfs, ppath = storage.pyarrow_location(part)
                     with pfs.open_input_stream(ppath) as src:
                         while True:
                             chunk = src.read(CHUNK_BYTES)

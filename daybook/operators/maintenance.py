@@ -55,6 +55,21 @@ def partition_dirs(spark: SparkSession, root: str, depth: int) -> list[str]:
     return [rel for rel, _ in level]
 
 
+def topic_dirs(spark: SparkSession, root: str, days: list[str]) -> list[str]:
+    """Relative ``day=D/topic=T`` folders of the given days only (metadata only)."""
+    fs, jvm = _fs(spark, root)
+    out = []
+    for day in days:
+        folder = jvm.org.apache.hadoop.fs.Path(storage.join(root, f"day={day}"))
+        if not fs.exists(folder):
+            continue
+        for status in fs.listStatus(folder):
+            name = str(status.getPath().getName())
+            if status.isDirectory() and name.startswith("topic="):
+                out.append(f"day={day}/{name}")
+    return out
+
+
 def partition_values(rel: str) -> tuple[str, ...]:
     """Values of a relative partition folder such as ``day=2015-06-22/topic=a.b``."""
     return tuple(unquote(part.split("=", 1)[1]) for part in rel.split("/"))
@@ -136,9 +151,10 @@ def dedup_archive(spark: SparkSession, root: str) -> list[str]:
     kept = first_copy_per_key(scoped)
     kept.select(*archive_columns(kept, "parquet")).write.partitionBy("day", "topic").parquet(staging)
     wanted = {(r["d"], r["t"]) for r in affected.toLocalIterator()}
+    days = sorted({d for d, _ in wanted})
     rel = sorted(
         set(partition_dirs(spark, staging, 2))
-        | {d for d in partition_dirs(spark, root, 2) if partition_values(d) in wanted}
+        | {d for d in topic_dirs(spark, root, days) if partition_values(d) in wanted}
     )
     swap_partitions(spark, root, staging, rel, run_id)
     return rel

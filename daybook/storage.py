@@ -90,3 +90,20 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one run of job ``name``."""
     return join(work_root(spark), "daybook-runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def pyarrow_location(path: str):
+    """A pyarrow file system and in-file-system path for a Hadoop-style path.
+
+    Used where Python code in tasks reads or writes files itself.
+    """
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:"):
+        local = path[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        return pafs.LocalFileSystem(), local
+    if "://" not in path:
+        return pafs.LocalFileSystem(), path
+    return pafs.FileSystem.from_uri(path)
