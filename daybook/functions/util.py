@@ -8,8 +8,3 @@ from pyspark.sql import functions as F
 
 def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
-
-
-def as_literal_or_column(value: Column | str) -> Column:
-    """A fixed string becomes a literal; a Column is used as is."""
-    return F.lit(value) if isinstance(value, str) else value

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from daybook import storage
 from daybook.functions.days import wall_time
 from daybook.functions.text import utf8_bytes
-from daybook.operators.archive import PARQUET_ROW_SCHEMA, archive_columns, read_archive, write_archive
+from daybook.operators.archive import archive_columns, read_archive, write_archive
 from daybook.operators.joins import join_small, materialize
 
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
@@ -196,7 +196,3 @@ def rewrite_day(spark: SparkSession, root: str, day: date | str, rows: DataFrame
     todays = rows.where(F.col("day") == F.lit(day_str).cast("date"))
     todays.select(*archive_columns(todays, "parquet")).write.partitionBy("day", "topic").parquet(staging)
     swap_partitions(spark, root, staging, [f"day={day_str}"], run_id)
-
-
-def empty_archive(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], PARQUET_ROW_SCHEMA)

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.days import instant_to_utc
 
-# Columns of Spark's Kafka source, in its order.
-BROKER_RECORD_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
-
-
 def from_broker_records(records: DataFrame) -> DataFrame:
     """Map broker record fields to the message schema.
 
@@ -75,9 +71,8 @@ def read_broker(
     return from_broker_records(reader.load())
 
 
-# Offsets the broker source reads as "the partition's first record" and "its end".
+# Offset the broker source reads as "the partition's first record".
 EARLIEST_OFFSET = -2
-LATEST_OFFSET = -1
 
 
 def starting_offsets_json(positions: DataFrame) -> str:

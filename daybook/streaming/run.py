@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from daybook import storage
 from daybook.sources.kafka import read_broker
 from daybook.sources.positions import group_start_positions, pinned_positions, start_from
 from daybook.sources.subscribe import subscribe, subscribe_pattern

@@ -117,3 +117,22 @@ def test_flat_names(spark, name, day, topic, problem):
     df = spark.createDataFrame([(name,)], "n string")
     row = df.select(flat_name_day("n"), flat_name_topic("n"), flat_name_problem("n")).first()
     assert tuple(row) == (day, topic, problem)
+
+
+def test_dataframe_helpers(spark):
+    from daybook.operators.prepare import decode_payloads, payloads, with_archive_name, with_day
+
+    # Made-up messages for the test.
+    df = spark.createDataFrame(
+        [("t.a", 0, 1, dt.datetime(2015, 7, 1, 2, 0), 0, b"k", b"a\xffb"),
+         ("t.a", 0, 2, None, 0, None, None)],
+        "topic string, msg_partition int, msg_offset bigint, arrival_ts timestamp_ntz, ts_type int, "
+        "key binary, value binary",
+    )
+    assert payloads(df, keep=("msg_offset",)).columns == ["value", "msg_offset"]
+    assert [r["content"] for r in decode_payloads(df).collect()] == ["a�b", None]
+    dated = with_day(df, zone="America/Fortaleza").orderBy("msg_offset").collect()
+    assert (dated[0]["day"], dated[0]["day_label"]) == (dt.date(2015, 6, 30), "30-06-15")
+    assert dated[1]["day"] is None
+    named = with_archive_name(with_day(df)).orderBy("msg_offset").collect()
+    assert [r["archive_name"] for r in named] == ["01-07-15_t.a", None]
