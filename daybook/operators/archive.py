@@ -84,15 +84,22 @@ def archive_columns(rows: DataFrame, format: str) -> list[Column]:
     raise ValueError(f"format must be one of {FORMATS}")
 
 
-def cluster_by_partition(rows: DataFrame) -> DataFrame:
+def cluster_by_partition(rows: DataFrame, *order: str) -> DataFrame:
     """Gather each day and topic into few tasks before a partitioned write.
 
     Without it every task writes a small file into every partition it holds
     rows for. The rebalance shuffle lets adaptive execution merge small
     partitions and split a hot day and topic into files of the advisory size,
-    so file counts follow data size rather than task count.
+    so file counts follow data size rather than task count. Without adaptive
+    execution a rebalance would send a hot day and topic to one task, so rows
+    are then only sorted within their tasks. ``order`` adds columns to sort
+    each file by.
     """
-    return rows.hint("rebalance", *PARTITION_COLUMNS)
+    keys = [*PARTITION_COLUMNS, *order]
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() != "true":
+        return rows.sortWithinPartitions(*keys)
+    clustered = rows.hint("rebalance", *PARTITION_COLUMNS)
+    return clustered.sortWithinPartitions(*keys) if order else clustered
 
 
 def write_archive(rows: DataFrame, root: str, *, format: str = "text", mode: str = "append") -> None:

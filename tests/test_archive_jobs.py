@@ -5,6 +5,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from daybook.plans import archive_queries, log_queries, stream_queries
@@ -189,3 +190,31 @@ def test_ordered_export_across_many_slices(spark, tmp_path):
         want[name] = (len(mine), hashlib.md5(data).hexdigest())
     assert got == want
     assert (tmp_path / "files" / "30-06-15_a").read_bytes().startswith(b"30-06-15_a|0|0\n30-06-15_a|0|3\n")
+
+
+def test_migrated_files_keep_line_order(spark, data_root):
+    from daybook import storage
+    from daybook.operators.flat import migrate_flat_lines
+    from daybook.sources.tables import read_flat_lines
+
+    run = storage.new_run_folder(spark, "migrate-order")
+    lines = read_flat_lines(spark, os.path.join(data_root, "odd", "flat_files.parquet"))
+    migrate_flat_lines(lines, run + "/archive", run + "/quarantine")
+    stored = spark.read.parquet(run + "/archive").select(
+        F.input_file_name().alias("f"), "host", "line_no", F.monotonically_increasing_id().alias("pos")
+    ).collect()
+    by_file = collections.defaultdict(list)
+    for r in stored:
+        by_file[r["f"]].append((r["pos"], r["host"], r["line_no"]))
+    for rows in by_file.values():
+        in_file = [(h, n) for _, h, n in sorted(rows)]
+        assert in_file == sorted(in_file)
+
+
+def test_writes_without_adaptive_execution(spark, data_root, tables):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = bag(archive_queries.archive_backfill(spark, os.path.join(data_root, "odd")))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == brute.archive_rows(tables("odd", "topic_messages"))
