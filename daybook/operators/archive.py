@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from daybook import storage
+from daybook.functions.days import processing_clock
 from daybook.operators.joins import join_small, materialize
 from daybook.schemas import PARQUET_ARCHIVE_READ_SCHEMA, TEXT_ARCHIVE_READ_SCHEMA
 
@@ -75,9 +76,7 @@ def archive_columns(rows: DataFrame, format: str) -> list[Column]:
             if name in rows.columns:
                 cols.append(F.col(name).cast(dtype))
             elif name == "archived_ts":
-                cols.append(F.expr(
-                    "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ'1970-01-01 00:00:00')"
-                ).alias(name))
+                cols.append(processing_clock().alias(name))
             else:
                 cols.append(F.lit(None).cast(dtype).alias(name))
         return cols + [F.col("day"), F.col("topic")]

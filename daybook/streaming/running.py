@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from daybook import storage
+from daybook.functions.days import processing_clock
 from daybook.functions.text import utf8_bytes
 from daybook.operators.prepare import to_archive_rows
 from daybook.streaming.archiver import apply_trigger
@@ -96,7 +97,7 @@ def dedup_archive_stream(messages: DataFrame, root: str, checkpoint: str, *,
     unique = rows.dropDuplicates(["topic", "msg_partition", "msg_offset"]).repartition("day", "topic")
     out = unique.select(
         "msg_partition", "msg_offset", "content",
-        F.expr("timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ'1970-01-01 00:00:00')").alias("archived_ts"),
+        processing_clock().alias("archived_ts"),
         "day", "topic",
     )
     writer = (
@@ -150,3 +151,35 @@ def lag_monitor(messages: DataFrame, log_end: DataFrame, report_root: str, check
     if query_name:
         writer = writer.queryName(query_name)
     return apply_trigger(writer, trigger).start()
+
+
+def broker_lag(progress: dict) -> list[dict]:
+    """Per topic partition lag from one progress report of a query reading a broker.
+
+    The broker source reports, per micro-batch, the offsets it read up to
+    (``endOffset``) and the newest offsets available (``latestOffset``), each
+    as ``{topic: {partition: offset}}``. Returns one
+    ``{"batch_id", "topic", "msg_partition", "position", "end_offset", "lag"}``
+    per partition; only offsets, never data, pass through the driver.
+    """
+    import json
+
+    rows = []
+    for source in progress.get("sources", []):
+        end, latest = source.get("endOffset"), source.get("latestOffset")
+        if not end or not latest:
+            continue
+        end = json.loads(end) if isinstance(end, str) else end
+        latest = json.loads(latest) if isinstance(latest, str) else latest
+        for topic, partitions in latest.items():
+            for partition, log_end in partitions.items():
+                position = end.get(topic, {}).get(partition)
+                rows.append({
+                    "batch_id": progress.get("batchId"),
+                    "topic": topic,
+                    "msg_partition": int(partition),
+                    "position": position,
+                    "end_offset": log_end,
+                    "lag": None if position is None else max(log_end - position, 0),
+                })
+    return rows

@@ -24,3 +24,22 @@ def test_starting_offsets_json(spark):
         "topic string, msg_partition int, start_offset bigint",
     )
     assert json.loads(starting_offsets_json(positions)) == {"t.a": {"0": 10, "1": -2}, "t.b": {"0": 7}}
+
+
+def test_broker_lag_from_progress():
+    from daybook.streaming.running import broker_lag
+
+    # A made-up progress report of a broker-fed query.
+    progress = {
+        "batchId": 7,
+        "sources": [{
+            "description": "KafkaV2[Subscribe[t.a]]",
+            "endOffset": '{"t.a":{"0":120,"1":40}}',
+            "latestOffset": '{"t.a":{"0":150,"1":40,"2":9}}',
+        }],
+    }
+    rows = sorted(broker_lag(progress), key=lambda r: r["msg_partition"])
+    assert [(r["msg_partition"], r["position"], r["end_offset"], r["lag"]) for r in rows] == [
+        (0, 120, 150, 30), (1, 40, 40, 0), (2, None, 9, None),
+    ]
+    assert all(r["batch_id"] == 7 for r in rows)

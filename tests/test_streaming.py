@@ -189,3 +189,19 @@ def test_regrouped_stream_writes_one_file_per_day_and_topic(spark, odd, tmp_path
     files = rows.select(F.input_file_name().alias("f"), "day", "topic").distinct()
     per_partition = files.groupBy("day", "topic").count()
     assert per_partition.where("count > 1").count() == 0
+
+
+def test_batch_cuts_do_not_matter(spark, odd, tmp_path):
+    landing = str(tmp_path / "landing")
+    read_messages(spark, os.path.join(odd, "topic_messages.parquet")).repartition(6).write.parquet(landing)
+    stream = read_messages(spark, landing, streaming=True, max_files_per_trigger=1)
+    run = archive_stream(stream, {"parquet": str(tmp_path / "many")}, str(tmp_path / "ck"), trigger=AVAILABLE_NOW)
+    run.await_termination()
+    assert len(run.batch_counts()) == 6
+    many = collections.Counter(
+        (r["day"], r["topic"], r["msg_offset"], r["content"])
+        for r in read_archive(spark, str(tmp_path / "many"), format="parquet").collect()
+    )
+    batch = to_archive_rows(read_messages(spark, os.path.join(odd, "topic_messages.parquet")), keep=("msg_offset",))
+    once = collections.Counter((r["day"], r["topic"], r["msg_offset"], r["content"]) for r in batch.collect())
+    assert many == once
