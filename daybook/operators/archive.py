@@ -25,6 +25,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 from daybook import storage
 from daybook.functions.days import processing_clock
 from daybook.operators.joins import join_small, materialize
+from daybook.operators.prepare import REJECT_REASONS
 from daybook.schemas import PARQUET_ARCHIVE_READ_SCHEMA, TEXT_ARCHIVE_READ_SCHEMA
 
 PARTITION_COLUMNS = ("day", "topic")
@@ -101,7 +102,7 @@ def cluster_by_partition(rows: DataFrame, *order: str) -> DataFrame:
     return clustered.sortWithinPartitions(*keys) if order else clustered
 
 
-def write_archive(rows: DataFrame, root: str, *, format: str = "text", mode: str = "append") -> None:
+def write_archive(rows: DataFrame, root: str, *, format: str = "text") -> None:
     """Append ``rows`` (day, topic, content, ...) to the archive at ``root``.
 
     Never truncates or deduplicates what the root already holds. Refuses a
@@ -111,7 +112,7 @@ def write_archive(rows: DataFrame, root: str, *, format: str = "text", mode: str
     spark = rows.sparkSession
     refuse_sink_root(spark, root)
     out = cluster_by_partition(rows.select(*archive_columns(rows, format)))
-    writer = out.write.mode(mode).partitionBy(*PARTITION_COLUMNS)
+    writer = out.write.mode("append").partitionBy(*PARTITION_COLUMNS)
     if format == "text":
         writer.option("lineSep", "\n").text(root)
     else:
@@ -124,8 +125,6 @@ def write_rejects(rejects: DataFrame, path: str) -> dict[str, int]:
     Returns the number of rows written per reason, gathered as job metrics in
     the same pass as the write.
     """
-    from daybook.operators.prepare import REJECT_REASONS
-
     counts = Observation("rejects_by_reason")
     observed = rejects.observe(
         counts, *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REJECT_REASONS]

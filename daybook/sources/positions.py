@@ -153,7 +153,8 @@ def pinned_positions(spark: SparkSession, checkpoint: str, compute: Callable[[],
     """
     path = storage.join(checkpoint, "start_positions")
     if not storage.has_data_files(spark, path):
+        # An attempt that failed before committing left no visible files; append adds the only ones.
         compute().select(*PARTITION_KEY, F.col("start_offset").cast("bigint")).write.mode(
-            "overwrite"
+            "append"
         ).parquet(path)
     return spark.read.schema(POSITION_SCHEMA).parquet(path)

@@ -2,8 +2,9 @@
 
 A streaming aggregation in update mode emits, per micro-batch, only the groups
 whose values changed. Each batch's changes are written to their own folder
-``batch_id=N`` (overwritten if the batch is replayed, so a retry never doubles
-a row), and the current table is the latest change of every group. Each batch
+``batch_id=N``; a replayed batch covers the same offsets, so a folder an
+earlier attempt committed is kept and the replay writes nothing, and a retry
+never doubles a row. The current table is the latest change of every group. Each batch
 writes only what changed, and the aggregation state lives in the checkpoint,
 so the counts resume after a restart.
 """
@@ -24,12 +25,18 @@ from daybook.operators.prepare import to_archive_rows
 from daybook.streaming.archiver import apply_trigger
 
 
+def write_batch_once(batch: DataFrame, folder: str) -> None:
+    """Write one micro-batch's output to its own folder unless an earlier attempt committed it."""
+    if not storage.has_data_files(batch.sparkSession, folder):
+        batch.write.mode("append").parquet(folder)
+
+
 def write_changes(aggregated: DataFrame, changes_root: str, checkpoint: str, *,
                   trigger: str = "1 minute", query_name: str | None = None) -> StreamingQuery:
     """Stream the changed groups of ``aggregated`` into a per-batch change log."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(storage.join(changes_root, f"batch_id={batch_id}"))
+        write_batch_once(batch, storage.join(changes_root, f"batch_id={batch_id}"))
 
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -141,7 +148,7 @@ def lag_monitor(messages: DataFrame, log_end: DataFrame, report_root: str, check
             "end_offset",
             F.greatest(F.col("end_offset") - position, F.lit(0)).alias("lag"),
         )
-        out.write.mode("overwrite").parquet(storage.join(report_root, f"batch_id={batch_id}"))
+        write_batch_once(out, storage.join(report_root, f"batch_id={batch_id}"))
 
     writer = (
         read_upto.writeStream.outputMode("complete")
