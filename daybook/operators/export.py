@@ -18,6 +18,7 @@ only sequential step, and it is inherent in asking for one file.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -38,13 +39,18 @@ def _file_name(archive_name: str) -> str:
 
 
 def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.DataFrame]:
-    """For each (archive_name, parts) row, write the parts in order as one file and hash it."""
+    """For each (archive_name, parts) row, write the parts in order as one file and hash it.
+
+    Each attempt writes to its own temporary name and then renames it into
+    place, so a retried or speculative task never interleaves with another.
+    """
     for pdf in batches:
         names, digests = [], []
         for name, parts in zip(pdf["archive_name"], pdf["parts"]):
             fs, target = storage.pyarrow_location(storage.join(out_dir, _file_name(name)))
+            staged = f"{target}.{uuid.uuid4().hex}.tmp"
             md5 = hashlib.md5()
-            with fs.open_output_stream(target) as out:
+            with fs.open_output_stream(staged) as out:
                 for part in parts:
                     pfs, ppath = storage.pyarrow_location(part)
                     with pfs.open_input_stream(ppath) as src:
@@ -54,6 +60,7 @@ def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.D
                                 break
                             md5.update(chunk)
                             out.write(chunk)
+            fs.move(staged, target)
             names.append(name)
             digests.append(md5.hexdigest())
         yield pd.DataFrame({"archive_name": names, "file_md5": digests})
