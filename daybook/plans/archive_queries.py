@@ -384,3 +384,50 @@ def archive_retention_due(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.where(expires <= F.lit(RETENTION_AS_OF).cast("date")).select(
         "topic", "day", "n_rows", "retention_days", expires.alias("expires_on")
     )
+
+
+def compare_text_with_exact(spark: SparkSession, text_root: str, exact_root: str) -> DataFrame:
+    """Per day and topic, the lines a text archive holds against the lines its exact archive implies.
+
+    The exact archive's contents are split on LF (a trailing LF gives a final
+    empty line), the text archive is read line by line with leading
+    byte-order marks kept, and the two multisets of lines are compared:
+    n_text_lines, n_expected_lines and n_mismatched_lines (lines present more
+    often on one side than the other, counted with multiplicity).
+    """
+    text = read_archive(spark, text_root, format="text", keep_bom=True).select(
+        "day", "topic", F.col("content").alias("line")
+    )
+    exact = read_archive(spark, exact_root, format="parquet").select(
+        "day", "topic", F.explode(F.split("content", "\n", -1)).alias("line")
+    )
+    key = ["day", "topic", "line"]
+    t = text.groupBy(*key).agg(F.count(F.lit(1)).alias("n_text"))
+    e = exact.groupBy(*key).agg(F.count(F.lit(1)).alias("n_exact"))
+    both = t.join(e, key, "full").fillna(0, ["n_text", "n_exact"])
+    return both.groupBy("day", "topic").agg(
+        F.sum("n_text").cast("bigint").alias("n_text_lines"),
+        F.sum("n_exact").cast("bigint").alias("n_expected_lines"),
+        F.sum(F.abs(F.col("n_text") - F.col("n_exact"))).cast("bigint").alias("n_mismatched_lines"),
+    )
+
+
+def archive_text_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the archiver and prove its text archive holds every message's lines.
+
+    The streaming archiver writes the text archive and the exact Parquet
+    archive from the same messages; the check compares them per day and topic
+    (``compare_text_with_exact``). Every row should show no mismatched lines.
+    """
+    run = storage.new_run_folder(spark, "archive_text_check")
+    text, exact = storage.join(run, "archive"), storage.join(run, "archive_exact")
+    handle = start_archiver(
+        spark,
+        messages=table_path(tables_dir, MESSAGES_TABLE),
+        archive=text,
+        exact_archive=exact,
+        checkpoint=storage.join(run, "checkpoint"),
+        trigger=AVAILABLE_NOW,
+    )
+    handle.await_termination()
+    return compare_text_with_exact(spark, text, exact)

@@ -218,3 +218,24 @@ def test_writes_without_adaptive_execution(spark, data_root, tables):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert got == brute.archive_rows(tables("odd", "topic_messages"))
+
+
+def test_text_archive_holds_every_line(spark, data_root, tables):
+    rows = archive_queries.archive_text_check(spark, os.path.join(data_root, "odd")).collect()
+    assert rows and all(r["n_mismatched_lines"] == 0 for r in rows)
+    assert sum(r["n_text_lines"] for r in rows) == sum(brute.archive_lines(tables("odd", "topic_messages")).values())
+
+
+def test_text_check_sees_a_missing_line(spark, tmp_path):
+    from daybook.operators.archive import write_archive
+
+    # Made-up archives for the test: the text archive lacks one line.
+    exact = spark.createDataFrame(
+        [(dt.date(2015, 6, 30), "t", 0, 1, "a\nb"), (dt.date(2015, 6, 30), "t", 0, 2, "c")],
+        "day date, topic string, msg_partition int, msg_offset bigint, content string",
+    )
+    text = spark.createDataFrame([(dt.date(2015, 6, 30), "t", "a\nb")], "day date, topic string, content string")
+    write_archive(exact, str(tmp_path / "exact"), format="parquet")
+    write_archive(text, str(tmp_path / "text"), format="text")
+    row = archive_queries.compare_text_with_exact(spark, str(tmp_path / "text"), str(tmp_path / "exact")).first()
+    assert (row["n_text_lines"], row["n_expected_lines"], row["n_mismatched_lines"]) == (2, 3, 1)
