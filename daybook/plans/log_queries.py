@@ -17,7 +17,7 @@ from daybook.operators import log_checks
 from daybook.operators.joins import join_small, materialize
 from daybook.operators.prepare import to_archive_rows
 from daybook.sources import positions
-from daybook.sources.subscribe import subscribe, subscribe_pattern
+from daybook.sources.subscribe import read_topic, subscribe, subscribe_pattern
 from daybook.sources.tables import (
     COMMITS_TABLE,
     MESSAGES_TABLE,
@@ -60,7 +60,7 @@ FROM topic_messages WHERE topic = 'sensor.temperature'
 
 def topic_subscribe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All messages of one topic, every column unchanged; the filter reaches the Parquet scan."""
-    return subscribe(_messages(spark, tables_dir), SUBSCRIBED_TOPIC)
+    return read_topic(spark, table_path(tables_dir, MESSAGES_TABLE), SUBSCRIBED_TOPIC, streaming=False)
 
 
 TOPIC_PATTERN_SUBSCRIBE_SQL = r"""

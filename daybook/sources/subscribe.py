@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.sources.tables import read_messages
+
 
 def subscribe(messages: DataFrame, topics: str | Iterable[str]) -> DataFrame:
     """Rows whose topic equals one of ``topics`` exactly; null topics never match."""
@@ -29,3 +31,13 @@ def subscribe_pattern(messages: DataFrame, pattern: str) -> DataFrame:
     """
     anchored = f"^(?:{pattern})\\z"
     return messages.where(F.col("topic").rlike(anchored))
+
+
+def read_topic(spark: SparkSession, path: str, topics: str | Iterable[str], *, streaming: bool = True,
+               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Messages of the named topics from a message table at ``path``, as a stream or a batch.
+
+    The schema is explicit; streaming and batch reads give the same rows.
+    """
+    rows = read_messages(spark, path, streaming=streaming, max_files_per_trigger=max_files_per_trigger)
+    return subscribe(rows, topics)

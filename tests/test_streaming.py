@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from daybook.operators.archive import ArchiveRootError, read_archive, write_archive
 from daybook.operators.prepare import to_archive_rows
 from daybook.schemas import MESSAGE_SCHEMA
-from daybook.sources.subscribe import subscribe
+from daybook.sources.subscribe import read_topic
 from daybook.sources.tables import read_messages
 from daybook.streaming.archiver import AVAILABLE_NOW, CheckpointMismatchError, archive_stream
 
@@ -98,8 +98,8 @@ def test_batch_write_into_sink_root_is_refused(spark, tmp_path):
 
 def test_stream_and_batch_subscribe_agree(spark, sf001):
     path = os.path.join(sf001, "topic_messages.parquet")
-    batch = subscribe(read_messages(spark, path), "sensor.temperature")
-    stream = subscribe(read_messages(spark, path, streaming=True), "sensor.temperature")
+    batch = read_topic(spark, path, "sensor.temperature", streaming=False)
+    stream = read_topic(spark, path, "sensor.temperature")
     q = stream.writeStream.format("memory").queryName("subscribed").trigger(availableNow=True).start()
     q.awaitTermination()
     got = collections.Counter(tuple(r) for r in spark.table("subscribed").collect())
