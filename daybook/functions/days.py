@@ -36,6 +36,18 @@ def local_day(ts: Column | str, zone: Column | str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), zone_col, as_column(ts)).cast("date")
 
 
+def on_utc_day(ts: Column | str, day: str) -> Column:
+    """True when a UTC wall-clock timestamp falls on ``day`` (``YYYY-MM-DD``).
+
+    Written as a half-open range on the timestamp itself, so Parquet can skip
+    row groups outside the day, which a comparison on its cast to a date
+    cannot.
+    """
+    start = F.lit(f"{day} 00:00:00").cast("timestamp_ntz")
+    col = as_column(ts)
+    return (col >= start) & (col < F.timestamp_add("DAY", F.lit(1), start))
+
+
 def day_label(day: Column | str) -> Column:
     """A date as ``dd-MM-yy``; 1970 gives ``70`` and 2036 gives ``36``."""
     return F.date_format(as_column(day), DAY_LABEL_FORMAT)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import storage
-from daybook.functions.days import archive_name, wall_time
+from daybook.functions.days import archive_name, on_utc_day, wall_time
 from daybook.functions.text import decode_payload
 from daybook.operators import flat, maintenance
 from daybook.operators.archive import read_archive, write_archive, write_rejects
@@ -326,7 +326,8 @@ def archive_day_rewrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = storage.new_run_folder(spark, "archive_day_rewrite")
     root = storage.join(run, "archive")
     import_archive_rows(spark, tables_dir, root)
-    rebuilt = to_archive_rows(_messages(spark, tables_dir), keep=("msg_partition", "msg_offset"))
+    todays = _messages(spark, tables_dir).where(on_utc_day("arrival_ts", REWRITE_DAY))
+    rebuilt = to_archive_rows(todays, keep=("msg_partition", "msg_offset"))
     maintenance.rewrite_day(spark, root, REWRITE_DAY, rebuilt)
     return read_archive(spark, root, format="parquet").select(
         "day", "topic", "msg_partition", "msg_offset", "content"

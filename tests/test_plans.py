@@ -55,3 +55,14 @@ def test_small_sides_are_broadcast(spark, sf001, name):
 def test_top_keys_limit_before_shuffle(spark, sf001):
     plan = plan_of(log_queries.key_skew_top(spark, sf001))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_day_filter_reaches_the_scan(spark, sf001):
+    from daybook.functions.days import on_utc_day
+    from daybook.sources.tables import read_messages
+
+    df = read_messages(spark, sf001 + "/topic_messages.parquet").where(on_utc_day("arrival_ts", "2015-06-22"))
+    plan = plan_of(df)
+    assert "GreaterThanOrEqual(arrival_ts" in plan and "LessThan(arrival_ts" in plan
+    days = {r[0] for r in df.selectExpr("cast(arrival_ts as date)").distinct().collect()}
+    assert {str(d) for d in days} == {"2015-06-22"}
