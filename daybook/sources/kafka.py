@@ -79,7 +79,7 @@ def starting_offsets_json(positions: DataFrame) -> str:
     """The ``startingOffsets`` JSON for a position table (topic, msg_partition, start_offset).
 
     One entry per topic partition; a null start becomes the partition's first
-    record. Only the position table is brought to the driver: it has one row
+    record. Only the position table is brought to the Spark driver: it has one row
     per topic partition, the same size as the broker's own offset listing.
     """
     import json

@@ -167,7 +167,7 @@ def broker_lag(progress: dict) -> list[dict]:
     (``endOffset``) and the newest offsets available (``latestOffset``), each
     as ``{topic: {partition: offset}}``. Returns one
     ``{"batch_id", "topic", "msg_partition", "position", "end_offset", "lag"}``
-    per partition; only offsets, never data, pass through the driver.
+    per partition; only offsets, never data, pass through the Spark driver.
     """
     import json
 
