@@ -1,10 +1,12 @@
 """Laws of archiving, checked on generated messages."""
 
 import datetime as dt
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from daybook.functions import flat_name_day, flat_name_problem, flat_name_topic
 from daybook.operators.archive import read_archive, write_archive
 from daybook.operators.prepare import split_rejects, to_archive_rows
 from daybook.schemas import MESSAGE_SCHEMA
@@ -63,3 +65,29 @@ def test_text_lines_are_messages_plus_line_feeds(spark, tmp_path_factory, rows):
     assert len(lines) == len(contents) + sum(c.count("\n") for c in contents)
     want = sorted(line for c in contents for line in c.split("\n"))
     assert sorted(r["content"] for r in lines) == want
+
+
+def python_flat_name(name: str):
+    m = re.fullmatch(r"(\d{2})-(\d{2})-(\d{2})_(.+)", name, re.S | re.A)
+    if not m:
+        return None, None, "no_match"
+    try:
+        day = dt.date(2000 + int(m.group(3)), int(m.group(2)), int(m.group(1)))
+    except ValueError:
+        return None, m.group(4), "bad_date"
+    return day, m.group(4), None
+
+
+two_digits = st.integers(0, 99).map(lambda n: f"{n:02d}")
+names = st.one_of(
+    st.tuples(two_digits, two_digits, two_digits, st.text(max_size=6)).map(lambda t: f"{t[0]}-{t[1]}-{t[2]}_{t[3]}"),
+    st.text(alphabet="0123456789-_.ab\n", max_size=14),
+)
+
+
+@FAST
+@given(batch=st.lists(names, min_size=1, max_size=30))
+def test_flat_names_match_python(spark, batch):
+    df = spark.createDataFrame([(n,) for n in batch], "n string")
+    got = [tuple(r) for r in df.select(flat_name_day("n"), flat_name_topic("n"), flat_name_problem("n")).collect()]
+    assert got == [python_flat_name(n) for n in batch]
