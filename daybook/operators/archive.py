@@ -197,7 +197,7 @@ def read_archive(
 
 
 def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, column: str = "value",
-                    with_file: bool = False) -> DataFrame:
+                    with_file: bool = False, with_position: bool = False) -> DataFrame:
     """Read text files split on LF only, keeping a byte-order mark at the start of a file.
 
     Spark's line reader drops a leading UTF-8 byte-order mark. Every line of a
@@ -205,7 +205,9 @@ def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, colum
     lines plus their LFs by three began with a mark; the mark is put back on
     that file's first line. The check is one aggregation per file and a join
     on (file, row id), with no Python on the data path. ``with_file`` adds
-    the path of each line's file as ``_file``.
+    the path of each line's file as ``_file``; ``with_position`` also adds
+    the split each line was read from (``_block``, its byte start) and a row
+    id rising in file order within a split (``_rid``).
     """
     base = (
         spark.read.schema(schema)
@@ -233,4 +235,7 @@ def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, colum
         column,
         F.when(F.col("_bom"), F.concat(F.lit("﻿"), F.col(column))).otherwise(F.col(column)),
     )
-    return fixed.select(*schema.fieldNames(), *(["_file"] if with_file else []))
+    extra = ["_file"] if with_file or with_position else []
+    if with_position:
+        extra += ["_block", "_rid"]
+    return fixed.select(*schema.fieldNames(), *extra)
