@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook import storage
 from daybook.operators.archive import FORMATS, PARTITION_COLUMNS, archive_columns
+from daybook.operators.joins import join_small
 from daybook.operators.prepare import MESSAGE_COLUMNS, REJECT_REASONS, archivable, reject_reason, to_archive_rows
 
 AVAILABLE_NOW = "available_now"
@@ -94,8 +95,6 @@ def batch_counts_columns(clock: str | Column | None) -> list[Column]:
 
 def with_catalog_settings(messages: DataFrame, catalog: DataFrame, zone: str, charset: str):
     """Attach each message's catalog zone and charset; returns (rows, zone column, charset column)."""
-    from daybook.operators.joins import join_small
-
     settings = catalog.select(
         F.col("topic").alias("_catalog_topic"),
         F.col("zone").alias("_catalog_zone"),
@@ -149,16 +148,30 @@ def archive_stream(
     if not archives:
         raise ValueError("name at least one archive root")
     spark = messages.sparkSession
-    run = ArchiveRun()
+    for fmt, root in archives.items():
+        if fmt not in FORMATS:
+            raise ValueError(f"unknown archive format {fmt!r}")
+        guard_checkpoint(spark, root, storage.join(checkpoint, fmt))
+    if rejects_path is not None:
+        guard_checkpoint(spark, rejects_path, storage.join(checkpoint, "rejects"))
     if catalog is not None:
         messages, zone, charset = with_catalog_settings(messages, catalog, zone, charset)
+    run = ArchiveRun()
+    try:
+        start_sinks(run, messages, archives, checkpoint, clock=clock, zone=zone, charset=charset,
+                    rejects_path=rejects_path, trigger=trigger, query_name=query_name, regroup=regroup)
+    except Exception:
+        run.stop()
+        raise
+    return run
+
+
+def start_sinks(run: ArchiveRun, messages: DataFrame, archives: Mapping[str, str], checkpoint: str, *,
+                clock, zone, charset, rejects_path, trigger, query_name, regroup) -> None:
+    """Start one file-sink query per archive layout, and one for rejects, adding each to ``run``."""
     observed = messages.observe(COUNTS_METRIC, *batch_counts_columns(clock))
     keep = ("msg_partition", "msg_offset")
     for i, (fmt, root) in enumerate(archives.items()):
-        if fmt not in FORMATS:
-            raise ValueError(f"unknown archive format {fmt!r}")
-        ck = storage.join(checkpoint, fmt)
-        guard_checkpoint(spark, root, ck)
         source = observed if i == 0 else messages
         rows = to_archive_rows(source, clock=clock, zone=zone, charset=charset,
                                keep=keep if fmt == "parquet" else ())
@@ -168,7 +181,7 @@ def archive_stream(
         writer = (
             out.writeStream.format(fmt)
             .option("path", root)
-            .option("checkpointLocation", ck)
+            .option("checkpointLocation", storage.join(checkpoint, fmt))
             .partitionBy(*PARTITION_COLUMNS)
             .outputMode("append")
         )
@@ -178,20 +191,17 @@ def archive_stream(
             writer = writer.queryName(f"{query_name}_{fmt}")
         run.queries[fmt] = apply_trigger(writer, trigger).start()
     if rejects_path is not None:
-        ck = storage.join(checkpoint, "rejects")
-        guard_checkpoint(spark, rejects_path, ck)
         rejects = messages.where(~archivable(clock)).withColumn("reason", reject_reason(clock))
         rejects = rejects.select(*MESSAGE_COLUMNS, "reason")
         writer = (
             rejects.writeStream.format("parquet")
             .option("path", rejects_path)
-            .option("checkpointLocation", ck)
+            .option("checkpointLocation", storage.join(checkpoint, "rejects"))
             .outputMode("append")
         )
         if query_name:
             writer = writer.queryName(f"{query_name}_rejects")
         run.queries["rejects"] = apply_trigger(writer, trigger).start()
-    return run
 
 
 def copy_stream(rows: DataFrame, path: str, checkpoint: str, *, trigger: str = "1 minute",

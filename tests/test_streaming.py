@@ -83,8 +83,10 @@ def test_new_checkpoint_on_old_sink_is_refused(spark, tmp_path):
     landing, archive = str(tmp_path / "landing"), str(tmp_path / "archive")
     land(spark, landing, made_up_messages(0, 4))
     run(spark, landing, archive, str(tmp_path / "ck1"), str(tmp_path / "rejects1"))
+    active = len(spark.streams.active)
     with pytest.raises(CheckpointMismatchError):
         run(spark, landing, archive, str(tmp_path / "ck2"), str(tmp_path / "rejects2"))
+    assert len(spark.streams.active) == active
 
 
 def test_batch_write_into_sink_root_is_refused(spark, tmp_path):
