@@ -4,7 +4,8 @@ A streaming aggregation in update mode emits, per micro-batch, only the groups
 whose values changed. Each batch's changes are written to their own folder
 ``batch_id=N``; a replayed batch covers the same offsets, so a folder an
 earlier attempt committed is kept and the replay writes nothing, and a retry
-never doubles a row. The current table is the latest change of every group. Each batch
+never doubles a row. The current table is the latest change of every group,
+taken with a map-side-combined aggregation over the change log. Each batch
 writes only what changed, and the aggregation state lives in the checkpoint,
 so the counts resume after a restart.
 """
