@@ -83,7 +83,8 @@ def slice_files(spark: SparkSession, slices_root: str) -> DataFrame:
     name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
     task = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("long")
     counter = F.regexp_extract("path", r"\.c(\d+)[^/]*$", 1).cast("long")
-    parts = listing.select(name.alias("archive_name"), F.struct(task.alias("task"), counter.alias("c"), "path").alias("p"))
+    part = F.struct(task.alias("task"), counter.alias("c"), "path")
+    parts = listing.select(name.alias("archive_name"), part.alias("p"))
     return parts.groupBy("archive_name").agg(F.array_sort(F.collect_list("p")).alias("p")).select(
         "archive_name", F.col("p.path").alias("parts")
     )

@@ -29,6 +29,8 @@ MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
 
 # Target size of one compacted Parquet file, in bytes of content.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# Bytes counted per row on top of its content when sizing files (keys, time stamp).
+ROW_OVERHEAD_BYTES = 64
 
 
 def _fs(spark: SparkSession, path: str):
@@ -168,9 +170,11 @@ def compact_archive(spark: SparkSession, root: str, target_bytes: int = TARGET_F
     message key, so a hot partition is written by several tasks in parallel.
     """
     rows = read_archive(spark, root, format="parquet")
+    n_files = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
     sizes = materialize(
-        rows.groupBy("day", "topic").agg(F.sum(utf8_bytes("content") + 64).alias("bytes"))
-        .select("day", "topic", F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int").alias("n_files"))
+        rows.groupBy("day", "topic")
+        .agg(F.sum(utf8_bytes("content") + ROW_OVERHEAD_BYTES).alias("bytes"))
+        .select("day", "topic", n_files.alias("n_files"))
     )
     spread = join_small(rows, sizes, ["day", "topic"]).withColumn(
         "slot", F.pmod(F.xxhash64(*MESSAGE_KEY, "archived_ts"), F.col("n_files"))
