@@ -13,6 +13,7 @@ so the counts resume after a restart.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,29 @@ from daybook.operators.prepare import to_archive_rows
 from daybook.streaming.archiver import apply_trigger
 
 
+# State store kept on local disk per executor and backed up to the checkpoint,
+# so state larger than memory does not sit on the JVM heap.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Start queries inside this block with the RocksDB state store, then restore the session setting.
+
+    A query keeps the provider it was first started with in its checkpoint.
+    """
+    before = spark.conf.get(STATE_PROVIDER_CONF, None)
+    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_PROVIDER_CONF)
+        else:
+            spark.conf.set(STATE_PROVIDER_CONF, before)
+
+
 def write_batch_once(batch: DataFrame, folder: str) -> None:
     """Write one micro-batch's output to its own folder unless an earlier attempt committed it."""
     if not storage.has_data_files(batch.sparkSession, folder):
@@ -46,7 +70,8 @@ def write_changes(aggregated: DataFrame, changes_root: str, checkpoint: str, *,
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return apply_trigger(writer, trigger).start()
+    with rocksdb_state(aggregated.sparkSession):
+        return apply_trigger(writer, trigger).start()
 
 
 def current_table(spark: SparkSession, changes_root: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
@@ -98,8 +123,8 @@ def dedup_archive_stream(messages: DataFrame, root: str, checkpoint: str, *,
     day and topic before the write, so each micro-batch writes one file per
     day and topic instead of one per state partition and day and topic.
 
-    The state holds every key seen, so it grows with the log; give the
-    session the RocksDB state store provider for large topics.
+    The state holds every key seen, so it grows with the log; it is kept in
+    the RocksDB state store, on disk rather than on the heap.
     """
     rows = to_archive_rows(messages, keep=("msg_partition", "msg_offset"))
     unique = rows.dropDuplicates(["topic", "msg_partition", "msg_offset"]).repartition("day", "topic")
@@ -117,7 +142,8 @@ def dedup_archive_stream(messages: DataFrame, root: str, checkpoint: str, *,
     )
     if query_name:
         writer = writer.queryName(query_name)
-    return apply_trigger(writer, trigger).start()
+    with rocksdb_state(messages.sparkSession):
+        return apply_trigger(writer, trigger).start()
 
 
 def lag_monitor(messages: DataFrame, log_end: DataFrame, report_root: str, checkpoint: str, *,
