@@ -96,6 +96,7 @@ def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
 
     ``rows`` holds archive_name, msg_partition, msg_offset and content.
     Returns archive_name, n_messages and file_md5 (lowercase hex MD5 of the file).
+    The slices this call wrote are removed once every file is complete.
     """
     spark = rows.sparkSession
     slices = storage.join(out_dir, "_slices")
@@ -108,5 +109,7 @@ def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
         lambda it: concat_parts(it, out_dir), "archive_name string, file_md5 string"
     )
     counts = rows.groupBy("archive_name").agg(F.count(F.lit(1)).alias("n_messages"))
-    result = counts.join(digests, "archive_name")
-    return materialize(result.select("archive_name", "n_messages", "file_md5"), "ordered-export")
+    result = materialize(counts.join(digests, "archive_name").select("archive_name", "n_messages", "file_md5"),
+                         "ordered-export")
+    storage.remove_own(spark, slices)
+    return result

@@ -159,6 +159,7 @@ def dedup_archive(spark: SparkSession, root: str) -> list[str]:
         | {d for d in topic_dirs(spark, root, days) if partition_values(d) in wanted}
     )
     swap_partitions(spark, root, staging, rel, run_id)
+    storage.remove_own(spark, staging)
     return rel
 
 
@@ -185,6 +186,7 @@ def compact_archive(spark: SparkSession, root: str, target_bytes: int = TARGET_F
     out.select(*archive_columns(out, "parquet")).write.partitionBy("day", "topic").parquet(staging)
     rel = partition_dirs(spark, staging, 2)
     swap_partitions(spark, root, staging, rel, run_id)
+    storage.remove_own(spark, staging)
     return rel
 
 
@@ -200,3 +202,4 @@ def rewrite_day(spark: SparkSession, root: str, day: date | str, rows: DataFrame
     todays = rows.where(F.col("day") == F.lit(day_str).cast("date"))
     todays.select(*archive_columns(todays, "parquet")).write.partitionBy("day", "topic").parquet(staging)
     swap_partitions(spark, root, staging, [f"day={day_str}"], run_id)
+    storage.remove_own(spark, staging)

@@ -107,3 +107,14 @@ def pyarrow_location(path: str):
     if "://" not in path:
         return pafs.LocalFileSystem(), path
     return pafs.FileSystem.from_uri(path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run.
+
+    Only for the job's own intermediate folders (slices, staging); never call
+    it on a path that came from an argument, a setting or the data.
+    """
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
