@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from daybook import storage
 from daybook.functions.days import processing_clock
-from daybook.operators.joins import join_small, materialize
+from daybook.operators.joins import join_small
 from daybook.operators.prepare import REJECT_REASONS
 from daybook.schemas import PARQUET_ARCHIVE_READ_SCHEMA, TEXT_ARCHIVE_READ_SCHEMA
 
@@ -221,7 +221,7 @@ def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, colum
             F.monotonically_increasing_id().alias("_rid"),
         )
     )
-    per_file = materialize(
+    per_file = (
         base.groupBy("_file")
         .agg(
             F.sum(F.octet_length(column) + 1).alias("_bytes"),

@@ -23,11 +23,13 @@ def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
                row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``large`` to ``small``, broadcasting ``small`` when its checked size allows.
 
-    ``small`` should be cheap to count (a saved or checkpointed table, or a
-    catalog); counting it is the size check.
+    ``small`` is computed once into a table under the shared checkpoint folder,
+    so the row count that is the size check and the join read the same rows
+    and its work is never repeated.
     """
     if small.isStreaming:
         raise ValueError("the small side of a join must be static")
+    small = materialize(small, "small-side")
     n = small.count()
     if n <= row_limit:
         return large.join(F.broadcast(small), on, how)

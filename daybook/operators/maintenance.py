@@ -172,7 +172,7 @@ def compact_archive(spark: SparkSession, root: str, target_bytes: int = TARGET_F
     """
     rows = read_archive(spark, root, format="parquet")
     n_files = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
-    sizes = materialize(
+    sizes = (
         rows.groupBy("day", "topic")
         .agg(F.sum(utf8_bytes("content") + ROW_OVERHEAD_BYTES).alias("bytes"))
         .select("day", "topic", n_files.alias("n_files"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daybook.functions.days import archive_name, day_label, local_day
 from daybook.functions.text import SUPPORTED_CHARSETS, canonical_charset, decode_payload
 from daybook.operators import log_checks
-from daybook.operators.joins import join_small, materialize
+from daybook.operators.joins import join_small
 from daybook.operators.prepare import to_archive_rows
 from daybook.sources import positions
 from daybook.sources.subscribe import read_topic, subscribe, subscribe_pattern
@@ -100,13 +100,12 @@ WHERE m.msg_offset >= p.start_offset
 def topic_start_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages a consumer group reads when it resumes from its committed positions.
 
-    Positions are computed once into the checkpoint folder, then joined with a
-    size-checked broadcast, so a hot partition never meets a shuffle join.
+    Positions are computed once into the checkpoint folder and joined with a
+    size-checked broadcast (``join_small``), so a hot partition never meets a
+    shuffle join.
     """
     messages = _messages(spark, tables_dir)
-    starts = materialize(
-        positions.group_start_positions(messages, _commits(spark, tables_dir), RESUMING_GROUP)
-    )
+    starts = positions.group_start_positions(messages, _commits(spark, tables_dir), RESUMING_GROUP)
     rows = positions.start_from(messages.where(F.col("topic").isNotNull()), starts, unknown="earliest")
     return rows.select("topic", "msg_partition", "msg_offset")
 
@@ -123,7 +122,7 @@ WHERE m.msg_offset >= s.start_offset
 def topic_start_at_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay each partition from its first record stamped at or after a point in time."""
     messages = _messages(spark, tables_dir)
-    starts = materialize(positions.time_start_positions(messages, REPLAY_FROM))
+    starts = positions.time_start_positions(messages, REPLAY_FROM)
     rows = positions.start_from(messages, starts, unknown="skip")
     return rows.select("topic", "msg_partition", "msg_offset", "arrival_ts")
 

@@ -1,9 +1,8 @@
 """Read positions: where each topic partition starts, and what a consumer group has committed.
 
 A position table has one row per (topic, msg_partition) and is therefore small
-next to the message log. It is materialised (saved beside a checkpoint, or
-checkpointed) before it is joined, so its size is known and checked; see
-``operators.joins.join_small``.
+next to the message log. It is joined with ``operators.joins.join_small``,
+which computes it once into a table, checks its size and broadcasts it.
 """
 
 from __future__ import annotations
