@@ -54,12 +54,16 @@ def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_archive_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A running table of messages and content bytes archived per UTC day and topic."""
+    """A running table of messages and content bytes archived per UTC day and topic.
+
+    The state is one row per day and topic, small enough for the default
+    state store.
+    """
     run = storage.new_run_folder(spark, "stream_archive_counts")
     changes = storage.join(run, "counts")
     q = running.write_changes(
         running.archive_counts(_stream(spark, tables_dir)), changes, storage.join(run, "checkpoint"),
-        trigger=AVAILABLE_NOW,
+        trigger=AVAILABLE_NOW, large_state=False,
     )
     q.awaitTermination()
     return running.current_table(spark, changes, COUNTS_SCHEMA, ["day", "topic"])

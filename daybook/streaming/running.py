@@ -57,8 +57,13 @@ def write_batch_once(batch: DataFrame, folder: str) -> None:
 
 
 def write_changes(aggregated: DataFrame, changes_root: str, checkpoint: str, *,
-                  trigger: str = "1 minute", query_name: str | None = None) -> StreamingQuery:
-    """Stream the changed groups of ``aggregated`` into a per-batch change log."""
+                  trigger: str = "1 minute", query_name: str | None = None,
+                  large_state: bool = True) -> StreamingQuery:
+    """Stream the changed groups of ``aggregated`` into a per-batch change log.
+
+    ``large_state`` keeps the aggregation state in the RocksDB state store;
+    turn it off for state that stays small, such as one row per day and topic.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         write_batch_once(batch, storage.join(changes_root, f"batch_id={batch_id}"))
@@ -70,6 +75,8 @@ def write_changes(aggregated: DataFrame, changes_root: str, checkpoint: str, *,
     )
     if query_name:
         writer = writer.queryName(query_name)
+    if not large_state:
+        return apply_trigger(writer, trigger).start()
     with rocksdb_state(aggregated.sparkSession):
         return apply_trigger(writer, trigger).start()
 
