@@ -37,16 +37,8 @@ RATE_SCHEMA = StructType(
     ]
 )
 
-LAG_SCHEMA = StructType(
-    [
-        StructField("topic", StringType()),
-        StructField("msg_partition", LongType()),
-        StructField("position", LongType()),
-        StructField("end_offset", LongType()),
-        StructField("lag", LongType()),
-        StructField("batch_id", LongType()),
-    ]
-)
+# Columns of the lag reports as written, with the batch id from the folder name.
+LAG_READ_SCHEMA = "topic string, msg_partition int, position bigint, end_offset bigint, lag bigint, batch_id bigint"
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,11 +99,10 @@ def stream_lag_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = running.lag_monitor(_stream(spark, tables_dir), log_end, reports, storage.join(run, "checkpoint"),
                             trigger=AVAILABLE_NOW)
     q.awaitTermination()
-    if not storage.has_data_files(spark, reports):
-        return spark.createDataFrame([], LAG_SCHEMA)
-    rows = spark.read.schema(
-        "topic string, msg_partition int, position bigint, end_offset bigint, lag bigint, batch_id bigint"
-    ).parquet(reports)
+    if storage.has_data_files(spark, reports):
+        rows = spark.read.schema(LAG_READ_SCHEMA).parquet(reports)
+    else:
+        rows = spark.createDataFrame([], LAG_READ_SCHEMA)
     return rows.select("batch_id", "topic", "msg_partition", "position", "end_offset", "lag").withColumn(
         "caught_up", F.col("lag") == 0
     )

@@ -43,3 +43,9 @@ def test_job_runs_on_empty_tables(spark, empty_tables, name, job):
     rows = job(spark, empty_tables).collect()
     if name not in ("archive_reconcile",):
         assert rows == []
+
+
+def test_lag_report_schema_is_stable(spark, empty_tables, odd):
+    from daybook.plans.stream_queries import stream_lag_monitor
+
+    assert stream_lag_monitor(spark, empty_tables).schema == stream_lag_monitor(spark, odd).schema
