@@ -1,10 +1,8 @@
 """Every ready-made job runs on empty input tables and returns a result without failing."""
 
-import inspect
-
 import pytest
 
-from daybook.plans import archive_queries, estimate_queries, log_queries, stream_queries
+from daybook.plans.__main__ import jobs
 from daybook.schemas import ARCHIVE_ROW_SCHEMA, COMMIT_SCHEMA, FLAT_LINE_SCHEMA, MESSAGE_SCHEMA, TOPIC_SCHEMA
 
 TABLES = {
@@ -16,14 +14,8 @@ TABLES = {
 }
 
 
-def jobs():
-    out = []
-    for module in (archive_queries, estimate_queries, log_queries, stream_queries):
-        for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "tables_dir"]:
-                out.append((name, fn))
-    return out
+def job_list():
+    return sorted(jobs().items())
 
 
 @pytest.fixture(scope="module")
@@ -35,10 +27,10 @@ def empty_tables(spark, tmp_path_factory):
 
 
 def test_every_job_is_listed():
-    assert len(jobs()) >= 45
+    assert len(job_list()) >= 45
 
 
-@pytest.mark.parametrize("name, job", jobs(), ids=[n for n, _ in jobs()])
+@pytest.mark.parametrize("name, job", job_list(), ids=[n for n, _ in job_list()])
 def test_job_runs_on_empty_tables(spark, empty_tables, name, job):
     rows = job(spark, empty_tables).collect()
     if name not in ("archive_reconcile",):
