@@ -77,6 +77,22 @@ def partition_values(rel: str) -> tuple[str, ...]:
     return tuple(unquote(part.split("=", 1)[1]) for part in rel.split("/"))
 
 
+def _move_aside(fs, Path, root: str, rel: str, run_id: str) -> None:
+    target = Path(storage.join(root, rel))
+    if fs.exists(target):
+        aside = Path(storage.join(root, "_replaced", run_id, rel))
+        fs.mkdirs(aside.getParent())
+        if not fs.rename(target, aside):
+            raise OSError(f"could not move {target} aside")
+
+
+def move_aside(spark: SparkSession, root: str, rel_dirs: list[str], run_id: str) -> None:
+    """Move each ``root/rel`` folder to ``root/_replaced/run_id/rel``, out of readers' sight."""
+    fs, jvm = _fs(spark, root)
+    for rel in rel_dirs:
+        _move_aside(fs, jvm.org.apache.hadoop.fs.Path, root, rel, run_id)
+
+
 def swap_partitions(spark: SparkSession, root: str, staging: str, rel_dirs: list[str], run_id: str) -> None:
     """Replace each ``root/rel`` folder by ``staging/rel``; the old one moves to ``root/_replaced/run_id/rel``.
 
@@ -86,13 +102,8 @@ def swap_partitions(spark: SparkSession, root: str, staging: str, rel_dirs: list
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     for rel in rel_dirs:
-        target = Path(storage.join(root, rel))
-        new = Path(storage.join(staging, rel))
-        aside = Path(storage.join(root, "_replaced", run_id, rel))
-        if fs.exists(target):
-            fs.mkdirs(aside.getParent())
-            if not fs.rename(target, aside):
-                raise OSError(f"could not move {target} aside")
+        _move_aside(fs, Path, root, rel, run_id)
+        target, new = Path(storage.join(root, rel)), Path(storage.join(staging, rel))
         if fs.exists(new):
             fs.mkdirs(target.getParent())
             if not fs.rename(new, target):
@@ -203,3 +214,19 @@ def rewrite_day(spark: SparkSession, root: str, day: date | str, rows: DataFrame
     todays.select(*archive_columns(todays, "parquet")).write.partitionBy("day", "topic").parquet(staging)
     swap_partitions(spark, root, staging, [f"day={day_str}"], run_id)
     storage.remove_own(spark, staging)
+
+
+def retire_partitions(spark: SparkSession, root: str, partitions: DataFrame) -> list[str]:
+    """Move the (day, topic) partitions listed in ``partitions`` out of the archive at ``root``.
+
+    The folders go under the archive's hidden ``_replaced/<run>/`` folder, so
+    readers stop seeing them and nothing is deleted. Returns the moved folders.
+    Only the day folders named in ``partitions`` are listed.
+    """
+    wanted = {(str(r["day"]), r["topic"]) for r in partitions.select("day", "topic").distinct().toLocalIterator()}
+    if not wanted:
+        return []
+    days = sorted({d for d, _ in wanted})
+    rel = [d for d in topic_dirs(spark, root, days) if partition_values(d) in wanted]
+    move_aside(spark, root, rel, uuid.uuid4().hex)
+    return rel

@@ -366,6 +366,17 @@ WHERE t.retention_days IS NOT NULL AND p.day + t.retention_days <= DATE '2015-07
 """
 
 
+def due_partitions(archive: DataFrame, catalog: DataFrame, as_of: str) -> DataFrame:
+    """(topic, day, n_rows, retention_days, expires_on) of partitions expired on ``as_of``."""
+    per_day = archive.groupBy("topic", "day").agg(F.count(F.lit(1)).alias("n_rows"))
+    kept = catalog.where(F.col("retention_days").isNotNull()).select("topic", "retention_days")
+    joined = join_small(per_day, kept, "topic")
+    expires = F.date_add("day", F.col("retention_days"))
+    return joined.where(expires <= F.lit(as_of).cast("date")).select(
+        "topic", "day", "n_rows", "retention_days", expires.alias("expires_on")
+    )
+
+
 def archive_retention_due(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive partitions whose topic's retention has run out on the check date.
 
@@ -374,61 +385,31 @@ def archive_retention_due(spark: SparkSession, tables_dir: str) -> DataFrame:
     One row per (topic, day) due for removal, with its row count, so a purge
     is done knowingly.
     """
-    per_day = read_archive_rows(spark, table_path(tables_dir, ARCHIVE_ROWS_TABLE)).groupBy("topic", "day").agg(
-        F.count(F.lit(1)).alias("n_rows")
-    )
-    catalog = read_topics(spark, table_path(tables_dir, TOPICS_TABLE)).where(
-        F.col("retention_days").isNotNull()
-    ).select("topic", "retention_days")
-    joined = join_small(per_day, catalog, "topic")
-    expires = F.date_add("day", F.col("retention_days"))
-    return joined.where(expires <= F.lit(RETENTION_AS_OF).cast("date")).select(
-        "topic", "day", "n_rows", "retention_days", expires.alias("expires_on")
-    )
-
+    archive = read_archive_rows(spark, table_path(tables_dir, ARCHIVE_ROWS_TABLE))
+    catalog = read_topics(spark, table_path(tables_dir, TOPICS_TABLE))
+    return due_partitions(archive, catalog, RETENTION_AS_OF)
 
-def compare_text_with_exact(spark: SparkSession, text_root: str, exact_root: str) -> DataFrame:
-    """Per day and topic, the lines a text archive holds against the lines its exact archive implies.
 
-    The exact archive's contents are split on LF (a trailing LF gives a final
-    empty line), the text archive is read line by line with leading
-    byte-order marks kept, and the two multisets of lines are compared:
-    n_text_lines, n_expected_lines and n_mismatched_lines (lines present more
-    often on one side than the other, counted with multiplicity).
-    """
-    text = read_archive(spark, text_root, format="text", keep_bom=True).select(
-        "day", "topic", F.col("content").alias("line")
-    )
-    exact = read_archive(spark, exact_root, format="parquet").select(
-        "day", "topic", F.explode(F.split("content", "\n", -1)).alias("line")
-    )
-    key = ["day", "topic", "line"]
-    t = text.groupBy(*key).agg(F.count(F.lit(1)).alias("n_text"))
-    e = exact.groupBy(*key).agg(F.count(F.lit(1)).alias("n_exact"))
-    both = t.join(e, key, "full").fillna(0, ["n_text", "n_exact"])
-    return both.groupBy("day", "topic").agg(
-        F.sum("n_text").cast("bigint").alias("n_text_lines"),
-        F.sum("n_exact").cast("bigint").alias("n_expected_lines"),
-        F.sum(F.abs(F.col("n_text") - F.col("n_exact"))).cast("bigint").alias("n_mismatched_lines"),
-    )
+ARCHIVE_PURGE_SQL = """
+SELECT a.day, a.topic, a.msg_partition, a.msg_offset, a.content
+FROM archive_rows a LEFT JOIN topics t ON a.topic = t.topic
+WHERE t.retention_days IS NULL OR a.day + t.retention_days > DATE '2015-07-06'
+"""
 
 
-def archive_text_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the archiver and prove its text archive holds every message's lines.
+def archive_purge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retire the archive partitions whose retention has run out, and return what remains.
 
-    The streaming archiver writes the text archive and the exact Parquet
-    archive from the same messages; the check compares them per day and topic
-    (``compare_text_with_exact``). Every row should show no mismatched lines.
+    Expired (day, topic) folders are moved under the archive's hidden
+    ``_replaced/`` folder rather than deleted, so a purge can be undone; the
+    result is the archive read back afterwards.
     """
-    run = storage.new_run_folder(spark, "archive_text_check")
-    text, exact = storage.join(run, "archive"), storage.join(run, "archive_exact")
-    handle = start_archiver(
-        spark,
-        messages=table_path(tables_dir, MESSAGES_TABLE),
-        archive=text,
-        exact_archive=exact,
-        checkpoint=storage.join(run, "checkpoint"),
-        trigger=AVAILABLE_NOW,
+    run = storage.new_run_folder(spark, "archive_purge")
+    root = storage.join(run, "archive")
+    import_archive_rows(spark, tables_dir, root)
+    catalog = read_topics(spark, table_path(tables_dir, TOPICS_TABLE))
+    due = due_partitions(read_archive(spark, root, format="parquet"), catalog, RETENTION_AS_OF)
+    maintenance.retire_partitions(spark, root, due)
+    return read_archive(spark, root, format="parquet").select(
+        "day", "topic", "msg_partition", "msg_offset", "content"
     )
-    handle.await_termination()
-    return compare_text_with_exact(spark, text, exact)
