@@ -7,4 +7,5 @@ from pyspark.sql import functions as F
 
 
 def as_column(value: Column | str) -> Column:
+    """A column name becomes a Column; a Column is used as is."""
     return F.col(value) if isinstance(value, str) else value

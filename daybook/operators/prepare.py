@@ -41,6 +41,7 @@ def reject_reason(clock: str | Column | None = "arrival_ts") -> Column:
 
 
 def archivable(clock: str | Column | None = "arrival_ts") -> Column:
+    """True for a row that can be archived: it has a payload, a topic and (with a clock column) a time."""
     cond = F.col("value").isNotNull() & F.col("topic").isNotNull()
     if clock is not None:
         cond = cond & _clock(clock).isNotNull()

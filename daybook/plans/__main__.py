@@ -32,6 +32,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line, then list the jobs or run one."""
     known = jobs()
     p = argparse.ArgumentParser(description="Run a daybook job over a folder of tables.")
     p.add_argument("job", nargs="?", choices=sorted(known))

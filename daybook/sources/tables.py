@@ -24,6 +24,7 @@ ARCHIVE_ROWS_TABLE = "archive_rows.parquet"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table file ``name`` inside a folder of tables."""
     return storage.join(tables_dir, name)
 
 

@@ -21,11 +21,13 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on the session's file system."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file rather than a folder."""
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
@@ -63,6 +65,7 @@ def checkpoint_has_progress(spark: SparkSession, checkpoint: str) -> bool:
 
 
 def join(*parts: str) -> str:
+    """Join path parts with single slashes, keeping any scheme of the first part."""
     head, *rest = parts
     out = head.rstrip("/")
     for part in rest:

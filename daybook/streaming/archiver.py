@@ -72,6 +72,7 @@ class ArchiveRun:
 
 
 def apply_trigger(writer, trigger: str):
+    """Set a processing-time trigger, or run-until-drained for ``"available_now"``."""
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -87,6 +88,7 @@ def guard_checkpoint(spark, sink_root: str, checkpoint: str) -> None:
 
 
 def batch_counts_columns(clock: str | Column | None) -> list[Column]:
+    """Per-batch metrics: input rows, archived rows and rejects per reason."""
     reason = reject_reason(clock)
     cols = [F.count(F.lit(1)).alias("n_input"), F.count(F.when(archivable(clock), 1)).alias("n_archived")]
     cols += [F.count(F.when(reason == r, 1)).alias(f"n_{r}") for r in REJECT_REASONS]

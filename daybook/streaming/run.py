@@ -73,6 +73,7 @@ def start_archiver(
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Parse the command line, start the archiver and wait for it; prints per-batch counts."""
     p = argparse.ArgumentParser(description="Archive message topics by day and topic.")
     p.add_argument("--archive", required=True, help="root of the text archive")
     p.add_argument("--checkpoint", required=True, help="checkpoint folder; one per consumer group")
