@@ -426,3 +426,39 @@ def archive_missing_days(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.date_sub("day", 1).alias("last_missing_day"),
         (F.datediff("day", "prev") - 1).cast("bigint").alias("n_days"),
     )
+
+
+# A day is flagged when its count is this many times above or below the topic's median day.
+VOLUME_SHIFT_FACTOR = 3.0
+
+TOPIC_DAY_VOLUME_SHIFT_SQL = """
+WITH d AS (SELECT topic, CAST(arrival_ts AS DATE) AS day, count(*) AS n_messages FROM topic_messages
+           WHERE value IS NOT NULL AND topic IS NOT NULL AND arrival_ts IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT topic, quantile_cont(n_messages, 0.5) AS median_per_day FROM d GROUP BY 1)
+SELECT d.topic, d.day, d.n_messages, m.median_per_day, d.n_messages / m.median_per_day AS ratio
+FROM d JOIN m ON d.topic = m.topic
+WHERE d.n_messages >= 3.0 * m.median_per_day OR d.n_messages * 3.0 <= m.median_per_day
+"""
+
+
+def topic_day_volume_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days whose archived message count is far from the topic's usual day.
+
+    Per topic, the median of its daily counts (UTC days, archivable rows) is
+    the usual day; a day at least ``VOLUME_SHIFT_FACTOR`` times above or below
+    it is reported with its ratio, to catch runaway or silent producers. The
+    median runs over one row per topic and day.
+    """
+    days = to_archive_rows(_messages(spark, tables_dir)).groupBy("topic", "day").agg(
+        F.count(F.lit(1)).alias("n_messages")
+    )
+    medians = days.groupBy("topic").agg(F.percentile("n_messages", 0.5).alias("median_per_day"))
+    joined = days.join(medians, "topic")
+    factor = F.lit(VOLUME_SHIFT_FACTOR)
+    shifted = (F.col("n_messages") >= factor * F.col("median_per_day")) | (
+        F.col("n_messages") * factor <= F.col("median_per_day")
+    )
+    return joined.where(shifted).select(
+        "topic", "day", "n_messages", "median_per_day",
+        (F.col("n_messages") / F.col("median_per_day")).alias("ratio"),
+    )
