@@ -8,20 +8,23 @@ folder, in part-number order, hold that file's rows in order, and their count
 follows data size rather than topics times partitions. Range partitioning
 costs one sampling pass over the input, the price of a total order.
 
-The part files are then listed by a Spark scan of file metadata (no content
-is read) and grouped per file, and a second job joins the parts of each file
-into the single file ``dd-MM-yy_topic``, one task per file, copying bytes in
-fixed-size chunks and computing the file's MD5 on the way. That copy is the
+The files to build are then found by a Spark scan of file metadata (no
+content is read), and a second job joins the parts of each file into the
+single file ``dd-MM-yy_topic``, one task per file, which lists its own
+folder, copies bytes in fixed-size chunks and computes the file's MD5 on the
+way. That copy is the
 only sequential step, and it is inherent in asking for one file.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Iterator
 
 import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,22 +41,36 @@ def _file_name(archive_name: str) -> str:
     return archive_name.replace("%", "%25").replace("/", "%2F")
 
 
+def _part_order(path: str) -> tuple[int, int, str]:
+    """Sort key of a part file: its task number, then its file counter."""
+    name = path.rsplit("/", 1)[-1]
+    task = re.match(r"part-(\d+)-", name)
+    counter = re.search(r"\.c(\d+)", name)
+    return (int(task.group(1)) if task else -1, int(counter.group(1)) if counter else -1, name)
+
+
 def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.DataFrame]:
-    """For each (archive_name, parts) row, write the parts in order as one file and hash it.
+    """For each (archive_name, folder) row, join the folder's part files in order into one file and hash it.
 
+    Each task lists its own folder, so no list of parts ever travels in a row.
     Each attempt writes to its own temporary name and then renames it into
     place, so a retried or speculative task never interleaves with another.
     """
     for pdf in batches:
         names, digests = [], []
-        for name, parts in zip(pdf["archive_name"], pdf["parts"]):
+        for name, folder in zip(pdf["archive_name"], pdf["folder"]):
+            src_fs, src_dir = storage.pyarrow_location(folder)
+            parts = sorted(
+                (info.path for info in src_fs.get_file_info(pafs.FileSelector(src_dir))
+                 if info.type == pafs.FileType.File and info.base_name.startswith("part-")),
+                key=_part_order,
+            )
             fs, target = storage.pyarrow_location(storage.join(out_dir, _file_name(name)))
             staged = f"{target}.{uuid.uuid4().hex}.tmp"
             md5 = hashlib.md5()
             with fs.open_output_stream(staged) as out:
                 for part in parts:
-                    pfs, ppath = storage.pyarrow_location(part)
-                    with pfs.open_input_stream(ppath) as src:
+                    with src_fs.open_input_stream(part) as src:
                         while True:
                             chunk = src.read(CHUNK_BYTES)
                             if not chunk:
@@ -67,10 +84,11 @@ def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.D
 
 
 def slice_files(spark: SparkSession, slices_root: str) -> DataFrame:
-    """(archive_name, parts) with each file's part paths in order, from a scan of file metadata.
+    """(archive_name, folder): one row per file to build, from a scan of file metadata.
 
-    The folder value is unescaped the way Spark escapes partition values
-    (``%XX``; a literal ``+`` is protected before URL decoding).
+    No content is read. The folder value is unescaped the way Spark escapes
+    partition values (``%XX``; a literal ``+`` is protected before URL
+    decoding).
     """
     listing = (
         spark.read.format("binaryFile")
@@ -79,15 +97,10 @@ def slice_files(spark: SparkSession, slices_root: str) -> DataFrame:
         .load(slices_root)
         .select("path")
     )
-    folder = F.regexp_extract("path", r"/archive_name=([^/]*)/part-[^/]*$", 1)
-    name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
-    task = F.regexp_extract("path", r"/part-(\d+)-[^/]*$", 1).cast("long")
-    counter = F.regexp_extract("path", r"\.c(\d+)[^/]*$", 1).cast("long")
-    part = F.struct(task.alias("task"), counter.alias("c"), "path")
-    parts = listing.select(name.alias("archive_name"), part.alias("p"))
-    return parts.groupBy("archive_name").agg(F.array_sort(F.collect_list("p")).alias("p")).select(
-        "archive_name", F.col("p.path").alias("parts")
-    )
+    folder = F.regexp_extract("path", r"^(.*/archive_name=[^/]*)/part-[^/]*$", 1)
+    value = F.regexp_extract("path", r"/archive_name=([^/]*)/part-[^/]*$", 1)
+    name = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return listing.select(name.alias("archive_name"), folder.alias("folder")).distinct()
 
 
 def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
