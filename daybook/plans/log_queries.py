@@ -462,3 +462,66 @@ def topic_day_volume_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic", "day", "n_messages", "median_per_day",
         (F.col("n_messages") / F.col("median_per_day")).alias("ratio"),
     )
+
+
+# Commits within this many seconds before a group's latest commit set its rate.
+CATCHUP_RATE_WINDOW_SECONDS = 24 * 3600
+
+GROUP_CATCHUP_ETA_SQL = f"""
+WITH p AS ({_GROUP_LATEST_SQL}),
+w AS (SELECT c.group_id, c.topic, c.msg_partition,
+             arg_min(c.next_offset, c.committed_ts) AS first_offset, min(c.committed_ts) AS first_ts
+      FROM group_offsets c JOIN p ON c.group_id = p.group_id AND c.topic = p.topic
+                                  AND c.msg_partition = p.msg_partition
+      WHERE c.committed_ts >= p.committed_ts - INTERVAL 86400 SECOND
+      GROUP BY 1, 2, 3),
+e AS (SELECT topic, msg_partition, max(msg_offset) + 1 AS end_offset
+      FROM topic_messages WHERE topic IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT p.group_id, p.topic, p.msg_partition, p.next_offset, e.end_offset,
+             e.end_offset - p.next_offset AS lag,
+             CASE WHEN p.committed_ts > w.first_ts
+                  THEN (p.next_offset - w.first_offset)
+                       / (epoch_us(p.committed_ts) - epoch_us(w.first_ts)) * 1e6 END AS rate
+      FROM p JOIN w ON p.group_id = w.group_id AND p.topic = w.topic AND p.msg_partition = w.msg_partition
+      JOIN e ON p.topic = e.topic AND p.msg_partition = e.msg_partition)
+SELECT group_id, topic, msg_partition, next_offset, end_offset, lag,
+       rate AS offsets_per_second,
+       CASE WHEN lag <= 0 THEN 0.0 WHEN rate > 0 THEN lag / rate END AS eta_seconds
+FROM r
+"""
+
+
+def group_catchup_eta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each consumer group needs to catch up with each partition's log end.
+
+    lag is the log end minus the group's position; offsets_per_second is how
+    fast the group advanced over the day before its latest commit (from its
+    first commit in that day to its latest); eta_seconds is lag over that
+    rate: 0 when caught up, null when the group is not advancing. All steps
+    aggregate one row per group partition or per commit, with no window over
+    a whole commit history.
+    """
+    commits = _commits(spark, tables_dir)
+    latest = positions.committed_positions(commits)
+    window_start = F.col("p_ts") - F.make_dt_interval(secs=F.lit(CATCHUP_RATE_WINDOW_SECONDS))
+    recent = (
+        commits.join(
+            latest.select(
+                "group_id", "topic", "msg_partition", F.col("committed_ts").alias("p_ts")
+            ),
+            ["group_id", "topic", "msg_partition"],
+        )
+        .where(F.col("committed_ts") >= window_start)
+        .groupBy("group_id", "topic", "msg_partition")
+        .agg(F.min(F.struct("committed_ts", "next_offset")).alias("first"))
+    )
+    ends = positions.partition_bounds(_messages(spark, tables_dir)).select("topic", "msg_partition", "end_offset")
+    joined = latest.join(recent, ["group_id", "topic", "msg_partition"]).join(ends, ["topic", "msg_partition"])
+    seconds = F.timestamp_diff("MICROSECOND", F.col("first.committed_ts"), F.col("committed_ts")) / F.lit(1e6)
+    rate = F.when(seconds > 0, (F.col("next_offset") - F.col("first.next_offset")) / seconds)
+    lag = F.col("end_offset") - F.col("next_offset")
+    eta = F.when(lag <= 0, F.lit(0.0)).when(rate > 0, lag / rate)
+    return joined.select(
+        "group_id", "topic", "msg_partition", "next_offset", "end_offset",
+        lag.alias("lag"), rate.alias("offsets_per_second"), eta.alias("eta_seconds"),
+    )
