@@ -6,8 +6,10 @@ from daybook.functions.days import (
     day_label,
     instant_to_utc,
     local_day,
+    on_utc_day,
     processing_clock,
     utc_day,
+    wall_time,
 )
 from daybook.functions.names import (
     FLAT_NAME_PATTERN,
@@ -50,8 +52,10 @@ __all__ = [
     "instant_to_utc",
     "is_well_formed_utf8",
     "local_day",
+    "on_utc_day",
     "processing_clock",
     "starts_with_bom",
     "utc_day",
     "utf8_bytes",
+    "wall_time",
 ]
