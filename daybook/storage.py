@@ -64,6 +64,16 @@ def checkpoint_has_progress(spark: SparkSession, checkpoint: str) -> bool:
     return any(not str(s.getPath().getName()).startswith(".") for s in fs.listStatus(p))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(name, full path) of the folders directly inside ``path``; empty when it does not exist."""
+    fs, p = _fs_and_path(spark, path)
+    if not fs.exists(p):
+        return []
+    return [
+        (str(st.getPath().getName()), str(st.getPath().toString())) for st in fs.listStatus(p) if st.isDirectory()
+    ]
+
+
 def join(*parts: str) -> str:
     """Join path parts with single slashes, keeping any scheme of the first part."""
     head, *rest = parts

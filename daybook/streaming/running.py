@@ -81,17 +81,76 @@ def write_changes(aggregated: DataFrame, changes_root: str, checkpoint: str, *,
         return apply_trigger(writer, trigger).start()
 
 
+def _latest(changes: DataFrame, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in schema.fieldNames() if c not in keys]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
+    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+
+
+def _newest_snapshot(spark: SparkSession, changes_root: str) -> tuple[int, str] | None:
+    """(upto batch id, folder) of the newest committed snapshot of a change log, if any."""
+    best = None
+    for name, folder in storage.list_folders(spark, storage.join(changes_root, "_snapshots")):
+        if name.startswith("upto=") and storage.path_exists(spark, storage.join(folder, "_SUCCESS")):
+            upto = int(name[len("upto="):])
+            if best is None or upto > best[0]:
+                best = (upto, folder)
+    return best
+
+
 def current_table(spark: SparkSession, changes_root: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The latest value of every group in a change log (one row per key)."""
-    if not storage.has_data_files(spark, changes_root):
+    """The latest value of every group in a change log (one row per key).
+
+    Starts from the newest snapshot (``snapshot_changes``) when there is one
+    and reads only the batch folders after it; partition pruning on
+    ``batch_id`` skips the rest.
+    """
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    snapshot = _newest_snapshot(spark, changes_root)
+    parts = []
+    if snapshot is not None:
+        upto, folder = snapshot
+        parts.append(spark.read.schema(schema).parquet(folder).withColumn("batch_id", F.lit(upto).cast("bigint")))
+    if storage.has_data_files(spark, changes_root):
+        changes = spark.read.schema(full).parquet(changes_root)
+        if snapshot is not None:
+            changes = changes.where(F.col("batch_id") > F.lit(snapshot[0]))
+        parts.append(changes)
+    if not parts:
         return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _latest(rows, schema, keys)
+
+
+def snapshot_changes(spark: SparkSession, changes_root: str, schema: StructType, keys: Sequence[str]) -> int | None:
+    """Fold every committed batch of a change log into a new snapshot; returns its last batch id.
+
+    The snapshot goes to ``_snapshots/upto=N`` (a hidden folder readers of the
+    change log skip), written once; earlier batch folders are kept but no
+    longer read. Safe to run while the stream writes: batches after ``N``
+    are read on top of it.
+    """
+    if not storage.has_data_files(spark, changes_root):
+        return None
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    changes = spark.read.schema(full).parquet(changes_root)
-    values = [c for c in schema.fieldNames() if c not in keys]
-    latest = changes.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("v")
-    )
-    return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+    upto = spark.read.schema(full).parquet(changes_root).agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    folder = storage.join(changes_root, "_snapshots", f"upto={upto}")
+    if storage.path_exists(spark, storage.join(folder, "_SUCCESS")):
+        return upto
+    changes = spark.read.schema(full).parquet(changes_root).where(F.col("batch_id") <= F.lit(upto))
+    previous = _newest_snapshot(spark, changes_root)
+    if previous is not None:
+        changes = changes.where(F.col("batch_id") > F.lit(previous[0]))
+        base = _latest(
+            spark.read.schema(schema).parquet(previous[1]).withColumn("batch_id", F.lit(previous[0]).cast("bigint"))
+            .unionByName(changes), schema, keys,
+        )
+    else:
+        base = _latest(changes, schema, keys)
+    base.write.mode("append").parquet(folder)
+    return upto
 
 
 def archive_counts(messages: DataFrame) -> DataFrame:

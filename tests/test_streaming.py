@@ -207,3 +207,31 @@ def test_batch_cuts_do_not_matter(spark, odd, tmp_path):
     batch = to_archive_rows(read_messages(spark, os.path.join(odd, "topic_messages.parquet")), keep=("msg_offset",))
     once = collections.Counter((r["day"], r["topic"], r["msg_offset"], r["content"]) for r in batch.collect())
     assert many == once
+
+
+def test_change_log_snapshots(spark, tmp_path):
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+    from daybook.streaming.running import current_table, snapshot_changes, write_batch_once
+
+    schema = StructType([StructField("k", StringType()), StructField("n", LongType())])
+    root = str(tmp_path / "changes")
+
+    def batch(i, rows):
+        write_batch_once(spark.createDataFrame(rows, schema), f"{root}/batch_id={i}")
+
+    def table():
+        return dict(current_table(spark, root, schema, ["k"]).collect())
+
+    assert snapshot_changes(spark, root, schema, ["k"]) is None
+    batch(0, [("a", 1), ("b", 5)])
+    batch(1, [("a", 2)])
+    assert snapshot_changes(spark, root, schema, ["k"]) == 1
+    batch(2, [("b", 7), ("c", 1)])
+    assert table() == {"a": 2, "b": 7, "c": 1}
+    assert snapshot_changes(spark, root, schema, ["k"]) == 2
+    batch(3, [("a", 9)])
+    assert table() == {"a": 9, "b": 7, "c": 1}
+    assert snapshot_changes(spark, root, schema, ["k"]) == 3
+    assert table() == {"a": 9, "b": 7, "c": 1}
+    assert sorted(p.name for p in (tmp_path / "changes" / "_snapshots").iterdir()) == ["upto=1", "upto=2", "upto=3"]
