@@ -504,13 +504,9 @@ def group_catchup_eta(spark: SparkSession, tables_dir: str) -> DataFrame:
     commits = _commits(spark, tables_dir)
     latest = positions.committed_positions(commits)
     window_start = F.col("p_ts") - F.make_dt_interval(secs=F.lit(CATCHUP_RATE_WINDOW_SECONDS))
+    latest_ts = latest.select("group_id", "topic", "msg_partition", F.col("committed_ts").alias("p_ts"))
     recent = (
-        commits.join(
-            latest.select(
-                "group_id", "topic", "msg_partition", F.col("committed_ts").alias("p_ts")
-            ),
-            ["group_id", "topic", "msg_partition"],
-        )
+        join_small(commits, latest_ts, ["group_id", "topic", "msg_partition"])
         .where(F.col("committed_ts") >= window_start)
         .groupBy("group_id", "topic", "msg_partition")
         .agg(F.min(F.struct("committed_ts", "next_offset")).alias("first"))
