@@ -141,7 +141,7 @@ def _partition_filter(topic: str | None, first_day: date | str | None, last_day:
         cond = c if cond is None else cond & c
 
     if topic is not None:
-        add(F.col("topic") == F.lit(topic))
+        add(F.col("topic").isNull() if topic == "" else F.col("topic") == F.lit(topic))
     if first_day is not None:
         add(F.col("day") >= F.lit(str(first_day)))
     if last_day is not None:
@@ -149,6 +149,13 @@ def _partition_filter(topic: str | None, first_day: date | str | None, last_day:
     return cond
 
 
+def _stored_topic() -> Column:
+    """The topic of an archived row. Spark stores an empty partition value as its
+    default (null) partition, and archived rows always have a topic, so a null
+    read back is the empty name."""
+    return F.coalesce(F.col("topic"), F.lit("")).alias("topic")
+
+
 def read_archive(
     spark: SparkSession,
     root: str,
@@ -179,16 +186,14 @@ def read_archive(
         cond = _partition_filter(topic, first_day, last_day)
         if cond is not None:
             raw = raw.where(cond)
-        return raw.select(
-            F.col("day").cast("date").alias("day"), F.col("topic"), F.col("value").alias("content")
-        )
+        return raw.select(F.col("day").cast("date").alias("day"), _stored_topic(), F.col("value").alias("content"))
     raw = spark.read.schema(PARQUET_ARCHIVE_READ_SCHEMA).parquet(root)
     cond = _partition_filter(topic, first_day, last_day)
     if cond is not None:
         raw = raw.where(cond)
     return raw.select(
         F.col("day").cast("date").alias("day"),
-        "topic",
+        _stored_topic(),
         "msg_partition",
         "msg_offset",
         "content",

@@ -72,9 +72,18 @@ def topic_dirs(spark: SparkSession, root: str, days: list[str]) -> list[str]:
     return out
 
 
+# Folder name Spark gives a partition whose value is null or empty.
+DEFAULT_PARTITION_NAME = "__HIVE_DEFAULT_PARTITION__"
+
+
 def partition_values(rel: str) -> tuple[str, ...]:
-    """Values of a relative partition folder such as ``day=2015-06-22/topic=a.b``."""
-    return tuple(unquote(part.split("=", 1)[1]) for part in rel.split("/"))
+    """Values of a relative partition folder such as ``day=2015-06-22/topic=a.b``.
+
+    Spark's default partition holds the empty topic name (archived rows always
+    have a topic), so it reads as ``""``.
+    """
+    values = (unquote(part.split("=", 1)[1]) for part in rel.split("/"))
+    return tuple("" if v == DEFAULT_PARTITION_NAME else v for v in values)
 
 
 def _move_aside(fs, Path, root: str, rel: str, run_id: str) -> None:

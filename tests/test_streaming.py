@@ -235,3 +235,16 @@ def test_change_log_snapshots(spark, tmp_path):
     assert snapshot_changes(spark, root, schema, ["k"]) == 3
     assert table() == {"a": 9, "b": 7, "c": 1}
     assert sorted(p.name for p in (tmp_path / "changes" / "_snapshots").iterdir()) == ["upto=1", "upto=2", "upto=3"]
+
+
+def test_empty_topic_name_survives_the_archive(spark, tmp_path):
+    # Made-up rows for the test: one topic has an empty name.
+    rows = spark.createDataFrame(
+        [(dt.date(2015, 6, 30), "", 0, 1, "x"), (dt.date(2015, 6, 30), "t", 0, 2, "y")],
+        "day date, topic string, msg_partition int, msg_offset bigint, content string",
+    )
+    for fmt in ("parquet", "text"):
+        root = str(tmp_path / fmt)
+        write_archive(rows, root, format=fmt)
+        assert sorted(r["topic"] for r in read_archive(spark, root, format=fmt).collect()) == ["", "t"]
+        assert [r["content"] for r in read_archive(spark, root, topic="", format=fmt).collect()] == ["x"]
