@@ -138,7 +138,9 @@ def archive_stream(
     With ``catalog`` (a static topic catalog with ``topic``, ``zone`` and
     ``charset``), each message is dated in its topic's zone and decoded with
     its topic's charset instead; topics missing from it use ``zone`` and
-    ``charset``. The catalog is joined with a size-checked broadcast.
+    ``charset``. The catalog is joined with a size-checked broadcast of the
+    catalog as it stands when the query starts; restart the archiver to pick
+    up catalog changes.
 
     Each task of a micro-batch writes one file per day and topic it holds. A
     broker task reads one topic partition, so that is already few files; for a
