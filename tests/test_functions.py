@@ -14,8 +14,9 @@ from daybook.functions import (
     local_day,
 )
 
-# Payload bytes and the text they decode to as UTF-8, replacing each maximal
-# ill-formed subsequence with one U+FFFD.
+# Payload bytes made up for the test, some deliberately corrupted, and the text
+# they decode to as UTF-8, replacing each maximal ill-formed subsequence with
+# one U+FFFD.
 UTF8_CASES = [
     (b"a", "a"),
     (b"", ""),
@@ -96,6 +97,7 @@ def test_archive_name_keeps_case_and_nulls(spark):
     assert [r[0] for r in df.select(archive_name("d", "t")).collect()] == ["30-06-15_Sensor.Temperature", None, None]
 
 
+# Legacy file names made up for the test, valid and broken.
 @pytest.mark.parametrize(
     "name, day, topic, problem",
     [

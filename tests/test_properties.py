@@ -11,6 +11,7 @@ from daybook.operators.archive import read_archive, write_archive
 from daybook.operators.prepare import split_rejects, to_archive_rows
 from daybook.schemas import MESSAGE_SCHEMA
 
+# Generated messages, made up for the tests, with deliberately broken payloads.
 payloads = st.one_of(
     st.none(),
     st.binary(max_size=12),
