@@ -66,3 +66,14 @@ def test_day_filter_reaches_the_scan(spark, sf001):
     assert "GreaterThanOrEqual(arrival_ts" in plan and "LessThan(arrival_ts" in plan
     days = {r[0] for r in df.selectExpr("cast(arrival_ts as date)").distinct().collect()}
     assert {str(d) for d in days} == {"2015-06-22"}
+
+
+def test_archiving_stage_is_narrow(spark, sf001):
+    from daybook.operators.prepare import to_archive_rows
+    from daybook.sources.tables import read_messages
+
+    rows = to_archive_rows(read_messages(spark, sf001 + "/topic_messages.parquet"), with_name=True)
+    plan = plan_of(rows)
+    assert "Exchange" not in plan
+    assert not re.search(r"Python|ArrowEval", plan)
+    assert "WholeStageCodegen" in plan or "*(" in plan
