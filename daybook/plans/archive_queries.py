@@ -57,7 +57,7 @@ def import_archive_rows(spark: SparkSession, tables_dir: str, root: str) -> None
 # --- the archiver ------------------------------------------------------------
 
 def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flagship: stream every topic's messages into a text archive partitioned by day and topic.
+    """The continuous archiver: stream every topic's messages into a text archive by day and topic.
 
     The stream runs with a run-until-drained trigger on a fresh checkpoint. It
     appends each message as content plus LF, keeps an exact Parquet archive
@@ -81,8 +81,12 @@ def archive_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_stream_wallclock(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The archiver as the original consumer runs it: each message filed under the
-    day of the wall clock when its micro-batch is processed (UTC)."""
+    """The archiver filing each message under the day it is processed, by wall clock.
+
+    This is how a consumer stamping its files with the current date behaves:
+    the day is the UTC date of the micro-batch's processing time, not of the
+    record's own timestamp.
+    """
     run = storage.new_run_folder(spark, "archive_stream_wallclock")
     exact = storage.join(run, "archive_exact")
     handle = archive_messages(
