@@ -239,3 +239,29 @@ def test_text_check_sees_a_missing_line(spark, tmp_path):
     write_archive(text, str(tmp_path / "text"), format="text")
     row = archive_queries.compare_text_with_exact(spark, str(tmp_path / "text"), str(tmp_path / "exact")).first()
     assert (row["n_text_lines"], row["n_expected_lines"], row["n_mismatched_lines"]) == (2, 3, 1)
+
+
+def test_compaction_leaves_fewer_files(spark, data_root, tmp_path):
+    from daybook.operators.archive import archive_columns, read_archive
+    from daybook.operators.maintenance import compact_archive
+    from daybook.sources.tables import read_archive_rows
+
+    rows = read_archive_rows(spark, os.path.join(data_root, "sf0.01", "archive_rows.parquet"))
+    root = str(tmp_path / "archive")
+    rows.select(*archive_columns(rows, "parquet")).repartition(16).write.partitionBy("day", "topic").parquet(root)
+
+    def files_per_partition():
+        counts = collections.Counter()
+        for folder, _, names in os.walk(root):
+            if "_replaced" in folder or "_staging" in folder:
+                continue
+            counts[folder] += sum(1 for n in names if n.startswith("part-"))
+        return {k: v for k, v in counts.items() if v}
+
+    before = files_per_partition()
+    want = bag(read_archive(spark, root, format="parquet"))
+    compact_archive(spark, root)
+    after = files_per_partition()
+    assert set(after) == set(before)
+    assert all(n == 1 for n in after.values()) and sum(before.values()) > len(before)
+    assert bag(read_archive(spark, root, format="parquet")) == want
