@@ -265,3 +265,31 @@ def test_compaction_leaves_fewer_files(spark, data_root, tmp_path):
     assert set(after) == set(before)
     assert all(n == 1 for n in after.values()) and sum(before.values()) > len(before)
     assert bag(read_archive(spark, root, format="parquet")) == want
+
+
+def test_day_rewrite_leaves_other_days_files_untouched(spark, data_root, tmp_path):
+    from daybook.operators.archive import write_archive
+    from daybook.operators.maintenance import rewrite_day
+    from daybook.operators.prepare import to_archive_rows
+    from daybook.sources.tables import read_archive_rows, read_messages
+
+    root = str(tmp_path / "archive")
+    write_archive(read_archive_rows(spark, os.path.join(data_root, "odd", "archive_rows.parquet")), root,
+                  format="parquet")
+
+    def other_days():
+        out = {}
+        for folder, _, names in os.walk(root):
+            if "day=2015-06-22" in folder or "_replaced" in folder or "_staging" in folder:
+                continue
+            for n in names:
+                path = os.path.join(folder, n)
+                out[path] = os.stat(path).st_mtime_ns
+        return out
+
+    before = other_days()
+    rows = to_archive_rows(read_messages(spark, os.path.join(data_root, "odd", "topic_messages.parquet")),
+                           keep=("msg_partition", "msg_offset"))
+    rewrite_day(spark, root, "2015-06-22", rows)
+    rewrite_day(spark, root, "2015-06-22", rows)
+    assert other_days() == before
