@@ -293,3 +293,24 @@ def test_day_rewrite_leaves_other_days_files_untouched(spark, data_root, tmp_pat
     rewrite_day(spark, root, "2015-06-22", rows)
     rewrite_day(spark, root, "2015-06-22", rows)
     assert other_days() == before
+
+
+def test_merge_and_dedup_are_safe_to_repeat(spark, data_root, tmp_path):
+    from daybook.operators.archive import read_archive, write_archive
+    from daybook.operators.maintenance import dedup_archive, first_copy_per_key, merge_messages
+    from daybook.sources.tables import read_archive_rows, read_messages
+
+    root = str(tmp_path / "archive")
+    write_archive(read_archive_rows(spark, os.path.join(data_root, "odd", "archive_rows.parquet")), root,
+                  format="parquet")
+    messages = read_messages(spark, os.path.join(data_root, "odd", "topic_messages.parquet"))
+    merge_messages(spark, root, messages)
+    once = read_archive(spark, root, format="parquet").count()
+    merge_messages(spark, root, messages)
+    assert read_archive(spark, root, format="parquet").count() == once
+
+    assert dedup_archive(spark, root)
+    deduped = bag(read_archive(spark, root, format="parquet"))
+    assert sum(deduped.values()) == first_copy_per_key(read_archive(spark, root, format="parquet")).count()
+    assert dedup_archive(spark, root) == []
+    assert bag(read_archive(spark, root, format="parquet")) == deduped
