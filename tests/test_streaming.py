@@ -248,3 +248,23 @@ def test_empty_topic_name_survives_the_archive(spark, tmp_path):
         write_archive(rows, root, format=fmt)
         assert sorted(r["topic"] for r in read_archive(spark, root, format=fmt).collect()) == ["", "t"]
         assert [r["content"] for r in read_archive(spark, root, topic="", format=fmt).collect()] == ["x"]
+
+
+def test_dedup_stream_adds_no_copies_across_restarts(spark, tmp_path):
+    from daybook.streaming.running import dedup_archive_stream
+
+    landing, root, checkpoint = str(tmp_path / "landing"), str(tmp_path / "archive"), str(tmp_path / "ck")
+
+    def run_once():
+        stream = read_messages(spark, landing, streaming=True)
+        dedup_archive_stream(stream, root, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+
+    first = made_up_messages(0, 10)
+    land(spark, landing, first)
+    run_once()
+    land(spark, landing, made_up_messages(10, 5) + first[:6])
+    run_once()
+    run_once()
+    rows = read_archive(spark, root, format="parquet")
+    keys = rows.select("topic", "msg_partition", "msg_offset")
+    assert keys.count() == keys.distinct().count() == 15
