@@ -268,3 +268,42 @@ def test_dedup_stream_adds_no_copies_across_restarts(spark, tmp_path):
     rows = read_archive(spark, root, format="parquet")
     keys = rows.select("topic", "msg_partition", "msg_offset")
     assert keys.count() == keys.distinct().count() == 15
+
+
+def test_running_counts_resume_after_restart(spark, tmp_path):
+    from daybook.plans.stream_queries import COUNTS_SCHEMA
+    from daybook.streaming.running import archive_counts, current_table, write_changes
+
+    landing, changes, checkpoint = str(tmp_path / "landing"), str(tmp_path / "changes"), str(tmp_path / "ck")
+
+    def run_once():
+        stream = read_messages(spark, landing, streaming=True)
+        write_changes(archive_counts(stream), changes, checkpoint, trigger=AVAILABLE_NOW,
+                      large_state=False).awaitTermination()
+
+    land(spark, landing, made_up_messages(0, 10))
+    run_once()
+    land(spark, landing, made_up_messages(10, 6))
+    run_once()
+    got = {(r["day"], r["topic"]): r["n_messages"] for r in current_table(spark, changes, COUNTS_SCHEMA,
+                                                                          ["day", "topic"]).collect()}
+    batch = to_archive_rows(read_messages(spark, landing)).groupBy("day", "topic").count().collect()
+    assert got == {(r["day"], r["topic"]): r["count"] for r in batch}
+    assert sum(got.values()) == 16
+
+
+def test_rejects_are_counted_as_job_metrics(spark, tmp_path):
+    from daybook.operators.archive import write_rejects
+    from daybook.operators.prepare import split_rejects
+
+    # Made-up messages for the test: one of each reject reason and one good row.
+    rows = [
+        ("t", 0, 1, dt.datetime(2015, 6, 30), 0, None, None),
+        (None, 0, 2, dt.datetime(2015, 6, 30), 0, None, b"x"),
+        ("t", 0, 3, None, 0, None, b"y"),
+        ("t", 0, 4, dt.datetime(2015, 6, 30), 0, None, b"z"),
+    ]
+    _, rejects = split_rejects(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+    counts = write_rejects(rejects, str(tmp_path / "rejects"))
+    assert counts == {"null_payload": 1, "null_topic": 1, "null_clock": 1}
+    assert spark.read.parquet(str(tmp_path / "rejects")).count() == 3
