@@ -307,3 +307,14 @@ def test_rejects_are_counted_as_job_metrics(spark, tmp_path):
     counts = write_rejects(rejects, str(tmp_path / "rejects"))
     assert counts == {"null_payload": 1, "null_topic": 1, "null_clock": 1}
     assert spark.read.parquet(str(tmp_path / "rejects")).count() == 3
+
+
+def test_positions_are_pinned_beside_the_checkpoint(spark, tmp_path):
+    from daybook.sources.positions import pinned_positions
+
+    schema = "topic string, msg_partition int, start_offset bigint"
+    checkpoint = str(tmp_path / "ck")
+    first = pinned_positions(spark, checkpoint, lambda: spark.createDataFrame([("t", 0, 5)], schema))
+    again = pinned_positions(spark, checkpoint, lambda: spark.createDataFrame([("t", 0, 99)], schema))
+    assert [tuple(r) for r in first.collect()] == [tuple(r) for r in again.collect()] == [("t", 0, 5)]
+    assert os.path.isdir(os.path.join(checkpoint, "start_positions"))
