@@ -209,6 +209,12 @@ def test_migrated_files_keep_line_order(spark, data_root):
     for rows in by_file.values():
         in_file = [(h, n) for _, h, n in sorted(rows)]
         assert in_file == sorted(in_file)
+    quarantined = spark.read.parquet(run + "/quarantine")
+    assert quarantined.columns == ["host", "file_name", "line_no", "line", "reason"]
+    report = archive_queries.flat_name_quarantine(spark, os.path.join(data_root, "odd"))
+    per_file = {(r["host"], r["file_name"]): (r["reason"], r["n_lines"]) for r in report.collect()}
+    got = quarantined.groupBy("host", "file_name", "reason").count().collect()
+    assert {(r["host"], r["file_name"]): (r["reason"], r["count"]) for r in got} == per_file
 
 
 def test_writes_without_adaptive_execution(spark, data_root, tables):
