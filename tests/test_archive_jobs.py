@@ -190,6 +190,8 @@ def test_ordered_export_across_many_slices(spark, tmp_path):
         want[name] = (len(mine), hashlib.md5(data).hexdigest())
     assert got == want
     assert (tmp_path / "files" / "30-06-15_a").read_bytes().startswith(b"30-06-15_a|0|0\n30-06-15_a|0|3\n")
+    visible = sorted(p.name for p in (tmp_path / "files").iterdir() if not p.name.startswith(("_", ".")))
+    assert visible == sorted(n.replace("%", "%25").replace("/", "%2F") for n in names)
 
 
 def test_migrated_files_keep_line_order(spark, data_root):
