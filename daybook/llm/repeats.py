@@ -35,7 +35,8 @@ def _runs(items: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> dict
     counts = np.maximum(np.diff(bounds) - window + 1, 0)
     at = ranges(bounds[:-1], counts)
     if not len(at):
-        return {k: np.zeros(0, t) for k, t in (("row", int), ("start", int), ("n", int), ("key", np.uint64), ("content", np.uint64))}
+        kinds = {"row": int, "start": int, "n": int, "key": np.uint64, "content": np.uint64, "folded": bool}
+        return {k: np.zeros(0, t) for k, t in kinds.items()}
     grams = window_hashes(items, gram)
     keys = sliding_minimum(grams, window - gram + 1)[at]
     breaks = np.flatnonzero((keys[1:] != keys[:-1]) | (at[1:] != at[:-1] + 1)) + 1
@@ -50,11 +51,17 @@ def _runs(items: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> dict
         for offset in [*range(0, window - gram, gram), window - gram]:
             content = mix(content * np.uint64(0x9E3779B97F4A7C15) + grams[edge + offset])
     row = np.searchsorted(bounds, starts, "right") - 1
-    return {"row": row, "start": starts - bounds[row], "n": n, "key": keys[first], "content": content}
+    # A window that starts with its smallest gram, in a run that goes on with the same key, has that gram twice.
+    again = np.append(0, np.cumsum(grams[at] == keys))
+    folded = again[first + n - 1] > again[first]
+    return {"row": row, "start": starts - bounds[row], "n": n, "key": keys[first], "content": content, "folded": folded}
 
 
 def window_runs(keyed: DataFrame, text_column: str, unit: str, window: int, gram: int) -> DataFrame:
-    """One row for each run of windows: doc, digest, key, content, start (in items), n (windows)."""
+    """One row for each run of windows: doc, digest, key, content, start (in items), n (windows), folded.
+
+    Only a folded run can hold the same window twice.
+    """
     kind = keyed.schema["doc"].dataType.simpleString()
 
     def find(batch: pa.RecordBatch):
@@ -65,13 +72,13 @@ def window_runs(keyed: DataFrame, text_column: str, unit: str, window: int, gram
                 [
                     piece.column("doc").take(rows), piece.column("digest").take(rows),
                     pa.array(found["key"].view(np.int64)), pa.array(found["content"].view(np.int64)),
-                    pa.array(found["start"].astype(np.int32)), pa.array(found["n"].astype(np.int32)),
+                    pa.array(found["start"].astype(np.int32)), pa.array(found["n"].astype(np.int32)), pa.array(found["folded"]),
                 ],
-                ["doc", "digest", "key", "content", "start", "n"],
+                ["doc", "digest", "key", "content", "start", "n", "folded"],
             )
 
     texts = keyed.select("doc", "digest", F.col("row")[text_column].cast("string").alias("text"))
-    return map_arrow(texts, find, f"doc {kind}, digest long, key long, content long, start int, n int")
+    return map_arrow(texts, find, f"doc {kind}, digest long, key long, content long, start int, n int, folded boolean")
 
 
 def repeated_runs(runs: DataFrame, repeated: Column) -> Saved:
