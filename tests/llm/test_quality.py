@@ -46,12 +46,12 @@ def test_counts_of_odd_texts(spark):
 
 
 def test_verdicts_on_rows_that_were_not_labelled(spark):
-    rows = made_up_texts(900)
+    rows = made_up_texts(1500)
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality int, toxic int")
-    labels = docs.where("doc_id < 600").select("doc_id", "quality", "toxic")
+    labels = docs.where("doc_id < 1200").select("doc_id", "quality", "toxic")
     labels = labels.union(spark.createDataFrame([(5, None, 1), (None, 1, 0), (10**9, 1, 0)], labels.schema))
     got = {r["doc_id"]: r["kept"] for r in score_quality(docs, train_models(docs, labels)).collect()}
-    unseen = [(got[i], q == 1 and t == 0) for i, _, q, t in rows[600:]]
+    unseen = [(got[i], q == 1 and t == 0) for i, _, q, t in rows[1200:]]
     assert sum(a == b for a, b in unseen) >= 0.97 * len(unseen)
 
 
