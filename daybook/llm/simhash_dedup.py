@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from daybook import executors
 from daybook.llm.components import components
-from daybook.llm.saved import Saved, saved
+from daybook.llm.saved import Saved, same_text, saved, unpack, with_row
 
 #: Fingerprints in one bucket beyond which it is divided by further bits.
 BUCKET = 1000
@@ -159,14 +159,15 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
 def near_duplicates(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """One row per document: its id, ``digest`` of its text, ``fingerprint`` and ``component``.
+    """One row per document: its id, ``digest`` of its text, ``fingerprint``, ``component`` and ``root``.
 
     Letters A-Z count as lower case; words are separated by ASCII white space.
     A text of fewer words than ``shingle`` is one shingle; one without words
     (null, empty) has fingerprint zero and links like any other. ``component`` is
     the smallest id reachable over links of at most ``max_bits`` differing bits;
     null ids are grouped but never name a component unless they are alone.
-    Repeated rows come back as often as they came.
+    ``root`` is the smallest fingerprint of the component. Repeated rows come
+    back as often as they came.
     """
     executors.ship_package(docs.sparkSession)
     marks = F.arrow_udf(lambda texts: pa.array([fingerprint(t, shingle) for t in texts.to_pylist()], pa.int64()), "long")
@@ -181,8 +182,26 @@ def near_duplicates(
         "fingerprint", "doc", F.coalesce("root", "fingerprint").alias("root")
     )
     least = classes.groupBy("root").agg(F.min("doc").alias("component"))
-    named = classes.join(least, "root").select("fingerprint", "component")
-    return table.join(named, "fingerprint").select(F.col("doc").alias(id_column), "digest", "fingerprint", "component")
+    named = classes.join(least, "root").select("fingerprint", "component", "root")
+    return table.join(named, "fingerprint").select(F.col("doc").alias(id_column), "digest", "fingerprint", "component", "root")
+
+
+def keep_one_of_each_group(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle: int = 3, max_bits: int = 3
+) -> DataFrame:
+    """The documents with the smallest id of each group of near-duplicates, with all their columns.
+
+    Of rows with this id, one stays. A document without an id stays only if no other of its group has one.
+    """
+    groups = near_duplicates(docs, id_column, text_column, shingle, max_bits)
+    texts = groups.groupBy("root", F.col(f"`{id_column}`").alias("doc"), "digest").agg(F.count(F.lit(1)).alias("rows"))
+    first = F.min(F.struct(F.col("doc").isNull().alias("unnamed"), "doc", "digest", "rows")).alias("first")
+    kept = saved(texts.groupBy("root").agg(first).select("first.doc", "first.digest", "first.rows"), "kept")
+    keyed = with_row(docs, id_column, text_column)
+    rows = keyed.join(kept, same_text(keyed, kept)).select("row", keyed["doc"], keyed["digest"])
+    if not kept.where("rows > 1").isEmpty():
+        rows = rows.dropDuplicates(["doc", "digest"])
+    return unpack(rows, docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
