@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook import executors
 
@@ -35,6 +36,11 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(run, schema)
 
 
+def column_function(function: Callable, kind: str) -> Callable:
+    """An Arrow UDF that runs once per row: Spark may repeat deterministic ones in every filter on their result."""
+    return F.arrow_udf(function, kind).asNondeterministic()
+
+
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows whose texts hold about ``limit`` bytes; a longer text comes alone."""
     _, ends = flat_bytes(batch.column(column))

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import executors
-from daybook.llm.arrays import pieces
+from daybook.llm.arrays import column_function, pieces
 
 #: Split pattern of byte-level BPE vocabularies, over letters, numbers and white space.
 SPLIT = "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -183,7 +183,7 @@ def encode(docs: DataFrame, vocabulary: str, text_column: str = "text") -> DataF
             parts.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(found))))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
-    return docs.withColumn("ids", F.arrow_udf(run, "array<int>")(F.col(f"`{text_column}`").cast("string")))
+    return docs.withColumn("ids", column_function(run, "array<int>")(F.col(f"`{text_column}`").cast("string")))
 
 
 def decode(encoded: DataFrame, vocabulary: str, ids_column: str = "ids") -> DataFrame:
@@ -194,7 +194,7 @@ def decode(encoded: DataFrame, vocabulary: str, ids_column: str = "ids") -> Data
         decoder = _automaton(name)
         return pa.array([decoder.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids], pa.string())
 
-    return encoded.withColumn("decoded", F.arrow_udf(run, "string")(F.col(f"`{ids_column}`")))
+    return encoded.withColumn("decoded", column_function(run, "string")(F.col(f"`{ids_column}`")))
 
 
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from daybook import executors
 from daybook.llm.arrays import (
-    Words, byte_hashes, flat_bytes, map_arrow, mix, pieces, ranges, span_hashes, split_words, window_hashes,
+    Words, byte_hashes, column_function, flat_bytes, map_arrow, mix, pieces, ranges, span_hashes, split_words, window_hashes,
 )
 
 #: Features are hashed to this many bits.
@@ -223,7 +223,7 @@ def score_quality(
     kind = ", ".join([*[f"{s} long" for s in STATS], "base_failed boolean, p_junk double, p_toxic double"])
     others = [c for c in docs.columns if c not in {"kept", *[n for n, _ in fields]}]
     scored = docs.select(
-        *[F.col(f"`{c}`") for c in others], F.arrow_udf(score, kind)(F.col(f"`{text_column}`").cast("string")).alias("_scores")
+        *[F.col(f"`{c}`") for c in others], column_function(score, kind)(F.col(f"`{text_column}`").cast("string")).alias("_scores")
     )
     s = F.col("_scores")
     kept = ~s["base_failed"] & (F.coalesce(s["p_junk"], F.lit(0.0)) < JUNK) & (F.coalesce(s["p_toxic"], F.lit(0.0)) < TOXIC)
