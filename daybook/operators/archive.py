@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StringType, Struc
 
 from daybook import storage
 from daybook.functions.days import processing_clock
-from daybook.operators.joins import join_small
+from daybook.operators.joins import materialize
 from daybook.operators.prepare import REJECT_REASONS
 from daybook.schemas import PARQUET_ARCHIVE_READ_SCHEMA, TEXT_ARCHIVE_READ_SCHEMA
 
@@ -208,8 +208,7 @@ def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, colum
     Spark's line reader drops a leading UTF-8 byte-order mark. Every line of a
     file is followed by one LF, so a file whose size exceeds the bytes of its
     lines plus their LFs by three began with a mark; the mark is put back on
-    that file's first line. The check is one aggregation per file and a join
-    on (file, row id), with no Python on the data path. ``with_file`` adds
+    that file's first line, with no Python on the data path. ``with_file`` adds
     the path of each line's file as ``_file``; ``with_position`` also adds
     the split each line was read from (``_block``, its byte start) and a row
     id rising in file order within a split (``_rid``).
@@ -226,20 +225,20 @@ def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, colum
             F.monotonically_increasing_id().alias("_rid"),
         )
     )
-    per_file = (
+    marked = materialize(
         base.groupBy("_file")
-        .agg(
-            F.sum(F.octet_length(column) + 1).alias("_bytes"),
-            F.max("_size").alias("_fsize"),
-            F.min(F.when(F.col("_block") == 0, F.col("_rid"))).alias("_first"),
-        )
+        .agg(F.sum(F.octet_length(column) + 1).alias("_bytes"), F.max("_size").alias("_fsize"))
         .where((F.col("_fsize") - F.col("_bytes")).isin(2, 3))
-        .select("_file", F.col("_first").alias("_rid"), F.lit(True).alias("_bom"))
+        .select("_file"),
+        "marked-files",
     )
-    fixed = join_small(base, per_file, ["_file", "_rid"], "left").withColumn(
-        column,
-        F.when(F.col("_bom"), F.concat(F.lit("﻿"), F.col(column))).otherwise(F.col(column)),
+    # Row ids differ from scan to scan, so the marked files' lines are read once into a table that keeps them.
+    lines = materialize(base.join(marked, "_file", "left_semi"), "marked-lines")
+    firsts = lines.where("_block = 0").groupBy("_file").agg(F.min("_rid").alias("_rid")).withColumn("_bom", F.lit(True))
+    restored = lines.join(firsts, ["_file", "_rid"], "left").withColumn(
+        column, F.when(F.col("_bom"), F.concat(F.lit("\ufeff"), F.col(column))).otherwise(F.col(column))
     )
+    fixed = base.join(marked, "_file", "left_anti").unionByName(restored.drop("_bom"))
     extra = ["_file"] if with_file or with_position else []
     if with_position:
         extra += ["_block", "_rid"]

@@ -118,7 +118,9 @@ def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
     if not storage.has_data_files(spark, slices):
         return spark.createDataFrame([], "archive_name string, n_messages bigint, file_md5 string")
     ship_package(spark)
-    digests = slice_files(spark, slices).mapInPandas(
+    # An explicit number of partitions: adaptive execution would join this short list into one task.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    digests = slice_files(spark, slices).repartition(tasks, "archive_name").mapInPandas(
         lambda it: concat_parts(it, out_dir), "archive_name string, file_md5 string"
     )
     counts = rows.groupBy("archive_name").agg(F.count(F.lit(1)).alias("n_messages"))

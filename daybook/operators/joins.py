@@ -2,38 +2,23 @@
 
 A topic partition or a topic can hold a third of all messages, so a shuffle
 join keyed by it would put that whole share in one task. The small side is
-therefore broadcast, but only after its row count has been checked against a
-limit; beyond the limit the join falls back to a shuffle join, where adaptive
-execution splits skewed partitions of the large side.
+therefore written out first: the planner then knows its size in bytes and
+broadcasts it below its own threshold; beyond it, adaptive execution splits
+skewed partitions of the large side.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from daybook import storage
 
-# Largest small side, in rows, that is broadcast. A row of a position or
-# catalog table is well under 200 bytes, so this stays below ~200 MB.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``large`` to ``small``, broadcasting ``small`` when its checked size allows.
-
-    ``small`` is computed once into a table under the shared checkpoint folder,
-    so the row count that is the size check and the join read the same rows
-    and its work is never repeated.
-    """
+def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``large`` to ``small``, which is computed once into a table of known size."""
     if small.isStreaming:
         raise ValueError("the small side of a join must be static")
-    small = materialize(small, "small-side")
-    n = small.count()
-    if n <= row_limit:
-        return large.join(F.broadcast(small), on, how)
-    return large.join(small, on, how)
+    return large.join(materialize(small, "small-side"), on, how)
 
 
 def materialize(df: DataFrame, name: str = "table") -> DataFrame:

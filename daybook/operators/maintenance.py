@@ -18,11 +18,14 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook import storage
 from daybook.functions.days import wall_time
 from daybook.functions.text import utf8_bytes
-from daybook.operators.archive import archive_columns, read_archive, write_archive
+from daybook.operators.archive import (
+    PARQUET_ARCHIVE_READ_SCHEMA, archive_columns, read_archive, refuse_sink_root, write_archive,
+)
 from daybook.operators.joins import join_small, materialize
 
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
@@ -102,21 +105,95 @@ def move_aside(spark: SparkSession, root: str, rel_dirs: list[str], run_id: str)
         _move_aside(fs, jvm.org.apache.hadoop.fs.Path, root, rel, run_id)
 
 
-def swap_partitions(spark: SparkSession, root: str, staging: str, rel_dirs: list[str], run_id: str) -> None:
+def _adopt(fs, jvm, new, target) -> None:
+    """Move ``new`` to ``target``; files that lie in ``target`` already stay beside it."""
+    if not fs.exists(target):
+        fs.mkdirs(target.getParent())
+        if not fs.rename(new, target):
+            raise OSError(f"could not move {new} into place")
+        return
+    for status in fs.listStatus(new):
+        child = jvm.org.apache.hadoop.fs.Path(target, status.getPath().getName())
+        if status.isDirectory():
+            _adopt(fs, jvm, status.getPath(), child)
+        elif not fs.rename(status.getPath(), child):
+            raise OSError(f"could not move {status.getPath()} into place")
+    fs.delete(new, True)
+
+
+def swap_partitions(spark: SparkSession, root: str, staging: str, rel_dirs: list[str], run_id: str,
+                    read_files: list[str] = ()) -> None:
     """Replace each ``root/rel`` folder by ``staging/rel``; the old one moves to ``root/_replaced/run_id/rel``.
 
     A folder absent from staging leaves the partition empty (its old rows are
-    moved aside); a folder absent from root is simply added.
+    moved aside); a folder absent from root is simply added. With
+    ``read_files``, the files the replacement was made from, files that
+    arrived since then return to the partition. What is to be done is written
+    down first, so ``start_maintenance`` can finish a swap that was cut off.
     """
+    fs, jvm = _fs(spark, root)
+    there = lambda rel: fs.exists(jvm.org.apache.hadoop.fs.Path(storage.join(staging, rel)))
+    plan = [("replace" if there(rel) else "remove", rel) for rel in rel_dirs]
+    plan += [("read", str(path).rsplit("/", 1)[-1]) for path in read_files]
+    spark.createDataFrame(plan, SWAP_PLAN).write.json(storage.join(staging, "plan"))
+    _finish_swap(spark, root, staging, run_id)
+
+
+SWAP_PLAN = "action string, name string"
+
+
+def _finish_swap(spark: SparkSession, root: str, staging: str, run_id: str) -> None:
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
-    for rel in rel_dirs:
-        _move_aside(fs, Path, root, rel, run_id)
+    plan = [tuple(r) for r in spark.read.schema(SWAP_PLAN).json(storage.join(staging, "plan")).collect()]
+    read = {name for action, name in plan if action == "read"}
+    for action, rel in sorted(p for p in plan if p[0] != "read"):
         target, new = Path(storage.join(root, rel)), Path(storage.join(staging, rel))
+        aside = Path(storage.join(root, "_replaced", run_id, rel))
+        if (action == "remove" or fs.exists(new)) and not fs.exists(aside):
+            _move_aside(fs, Path, root, rel, run_id)
         if fs.exists(new):
-            fs.mkdirs(target.getParent())
-            if not fs.rename(new, target):
-                raise OSError(f"could not move {new} into place")
+            _adopt(fs, jvm, new, target)
+        if read and fs.exists(aside):
+            for status in fs.listStatus(aside):
+                name = str(status.getPath().getName())
+                if name not in read and not name.startswith(("_", ".")):
+                    fs.mkdirs(target)
+                    if not fs.rename(status.getPath(), Path(target, name)):
+                        raise OSError(f"could not return {name} to {target}")
+
+
+def start_maintenance(spark: SparkSession, root: str) -> None:
+    """Check that ``root`` may be rewritten, and finish what an interrupted job left half done.
+
+    The folder of a streaming sink is refused: its readers follow a list of
+    files and would miss the new ones. Only one maintenance job may run on an
+    archive at a time.
+    """
+    refuse_sink_root(spark, root)
+    fs, jvm = _fs(spark, root)
+    for run_id, staging in storage.list_folders(spark, storage.join(root, "_staging")):
+        if storage.is_committed(spark, storage.join(staging, "plan")):
+            _finish_swap(spark, root, staging, run_id)
+            done = jvm.org.apache.hadoop.fs.Path(storage.join(root, "_replaced", f"{run_id}-staging"))
+            fs.mkdirs(done.getParent())
+            fs.rename(jvm.org.apache.hadoop.fs.Path(staging), done)
+
+
+def stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of a Parquet archive with every column its files hold, also those other jobs added."""
+    rows = read_archive(spark, root, format="parquet")
+    if not storage.has_data_files(spark, root):
+        return rows
+    found = spark.read.option("mergeSchema", "true").parquet(root).schema
+    extra = [f for f in found if f.name not in rows.columns]
+    raw = spark.read.schema(StructType([*PARQUET_ARCHIVE_READ_SCHEMA.fields, *extra])).parquet(root)
+    return raw.withColumns({"day": F.col("day").cast("date"), "topic": F.coalesce("topic", F.lit(""))})
+
+
+def _all_columns(rows: DataFrame) -> list:
+    stored = archive_columns(rows, "parquet")
+    return stored[:-2] + [F.col(c) for c in rows.columns if c not in PARQUET_ARCHIVE_READ_SCHEMA.fieldNames()] + stored[-2:]
 
 
 def merge_messages(spark: SparkSession, root: str, messages: DataFrame) -> datetime:
@@ -142,12 +219,15 @@ def merge_messages(spark: SparkSession, root: str, messages: DataFrame) -> datet
 
 
 def first_copy_per_key(rows: DataFrame) -> DataFrame:
-    """One row per message key: the copy with the earliest archived_ts, all columns as stored."""
-    best = rows.groupBy(*MESSAGE_KEY).agg(F.min(F.struct("archived_ts", "day", "content")).alias("b"))
-    return best.select(
-        F.col("b.day").alias("day"), "topic", "msg_partition", "msg_offset",
-        F.col("b.content").alias("content"), F.col("b.archived_ts").alias("archived_ts"),
-    )
+    """One row per message key: the copy with the earliest archived_ts, all columns as stored.
+
+    Rows without a full key, such as lines of migrated files, are no copies of each other and all stay.
+    """
+    keyed = F.concat(*MESSAGE_KEY).isNotNull()
+    others = [c for c in rows.columns if c not in (*MESSAGE_KEY, "archived_ts", "day", "content")]
+    best = rows.where(keyed).groupBy(*MESSAGE_KEY).agg(F.min(F.struct("archived_ts", "day", "content", *others)).alias("b"))
+    first = best.select(*[F.col(c) if c in MESSAGE_KEY else F.col("b")[c].alias(c) for c in rows.columns])
+    return first.unionByName(rows.where(~keyed))
 
 
 def dedup_archive(spark: SparkSession, root: str) -> list[str]:
@@ -157,8 +237,9 @@ def dedup_archive(spark: SparkSession, root: str) -> list[str]:
     day partitions); partitions without copies keep their files. Returns the
     partition folders that were replaced.
     """
-    rows = read_archive(spark, root, format="parquet")
-    repeated = rows.groupBy(*MESSAGE_KEY).count().where(F.col("count") > 1).select(*MESSAGE_KEY)
+    start_maintenance(spark, root)
+    rows = stored_rows(spark, root)
+    repeated = rows.where(F.concat(*MESSAGE_KEY).isNotNull()).groupBy(*MESSAGE_KEY).count().where(F.col("count") > 1).select(*MESSAGE_KEY)
     affected = materialize(
         rows.join(repeated, MESSAGE_KEY, "left_semi")
         .select(F.col("day").cast("string").alias("d"), F.col("topic").alias("t"))
@@ -171,14 +252,14 @@ def dedup_archive(spark: SparkSession, root: str) -> list[str]:
     run_id = uuid.uuid4().hex
     staging = storage.join(root, "_staging", run_id)
     kept = first_copy_per_key(scoped)
-    kept.select(*archive_columns(kept, "parquet")).write.partitionBy("day", "topic").parquet(staging)
+    kept.select(*_all_columns(kept)).write.partitionBy("day", "topic").parquet(staging)
     wanted = {(r["d"], r["t"]) for r in affected.toLocalIterator()}
     days = sorted({d for d, _ in wanted})
     rel = sorted(
         set(partition_dirs(spark, staging, 2))
         | {d for d in topic_dirs(spark, root, days) if partition_values(d) in wanted}
     )
-    swap_partitions(spark, root, staging, rel, run_id)
+    swap_partitions(spark, root, staging, rel, run_id, rows.inputFiles())
     storage.remove_own(spark, staging)
     return rel
 
@@ -190,7 +271,8 @@ def compact_archive(spark: SparkSession, root: str, target_bytes: int = TARGET_F
     measured size, and rows are spread over that many files by a hash of the
     message key, so a hot partition is written by several tasks in parallel.
     """
-    rows = read_archive(spark, root, format="parquet")
+    start_maintenance(spark, root)
+    rows = stored_rows(spark, root)
     n_files = F.greatest(F.lit(1), F.ceil(F.col("bytes") / F.lit(target_bytes))).cast("int")
     sizes = (
         rows.groupBy("day", "topic")
@@ -203,9 +285,10 @@ def compact_archive(spark: SparkSession, root: str, target_bytes: int = TARGET_F
     run_id = uuid.uuid4().hex
     staging = storage.join(root, "_staging", run_id)
     out = spread.repartition("day", "topic", "slot")
-    out.select(*archive_columns(out, "parquet")).write.partitionBy("day", "topic").parquet(staging)
+    out = out.drop("n_files", "slot")
+    out.select(*_all_columns(out)).write.partitionBy("day", "topic").parquet(staging)
     rel = partition_dirs(spark, staging, 2)
-    swap_partitions(spark, root, staging, rel, run_id)
+    swap_partitions(spark, root, staging, rel, run_id, rows.inputFiles())
     storage.remove_own(spark, staging)
     return rel
 
@@ -216,6 +299,7 @@ def rewrite_day(spark: SparkSession, root: str, day: date | str, rows: DataFrame
     Other days' folders are not touched. Repeating the rewrite with the same
     rows gives the same archive.
     """
+    start_maintenance(spark, root)
     day_str = str(day)
     run_id = uuid.uuid4().hex
     staging = storage.join(root, "_staging", run_id)
@@ -235,6 +319,7 @@ def retire_partitions(spark: SparkSession, root: str, partitions: DataFrame) ->
     wanted = {(str(r["day"]), r["topic"]) for r in partitions.select("day", "topic").distinct().toLocalIterator()}
     if not wanted:
         return []
+    start_maintenance(spark, root)
     days = sorted({d for d, _ in wanted})
     rel = [d for d in topic_dirs(spark, root, days) if partition_values(d) in wanted]
     move_aside(spark, root, rel, uuid.uuid4().hex)

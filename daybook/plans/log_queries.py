@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook import storage
 from daybook.functions.days import archive_name, day_label, local_day
 from daybook.functions.text import SUPPORTED_CHARSETS, canonical_charset, decode_payload
 from daybook.operators import log_checks
@@ -97,15 +98,17 @@ WHERE m.msg_offset >= p.start_offset
 """
 
 
-def topic_start_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_start_position(spark: SparkSession, tables_dir: str, checkpoint: str | None = None) -> DataFrame:
     """Messages a consumer group reads when it resumes from its committed positions.
 
-    Positions are computed once into the checkpoint folder and joined with a
-    size-checked broadcast (``join_small``), so a hot partition never meets a
-    shuffle join.
+    Positions are computed once and saved beside ``checkpoint`` (by default a
+    new folder); a restart with the same checkpoint reuses them.
     """
     messages = _messages(spark, tables_dir)
-    starts = positions.group_start_positions(messages, _commits(spark, tables_dir), RESUMING_GROUP)
+    starts = positions.pinned_positions(
+        spark, checkpoint or storage.new_run_folder(spark, "resumed-group"),
+        lambda: positions.group_start_positions(messages, _commits(spark, tables_dir), RESUMING_GROUP),
+    )
     rows = positions.start_from(messages.where(F.col("topic").isNotNull()), starts, unknown="earliest")
     return rows.select("topic", "msg_partition", "msg_offset")
 

@@ -151,9 +151,6 @@ def pinned_positions(spark: SparkSession, checkpoint: str, compute: Callable[[],
     whatever landed while the job was stopped, so they are pinned on first use.
     """
     path = storage.join(checkpoint, "start_positions")
-    if not storage.has_data_files(spark, path):
-        # An attempt that failed before committing left no visible files; append adds the only ones.
-        compute().select(*PARTITION_KEY, F.col("start_offset").cast("bigint")).write.mode(
-            "append"
-        ).parquet(path)
+    if not storage.is_committed(spark, path):
+        compute().select(*PARTITION_KEY, F.col("start_offset").cast("bigint")).write.mode("overwrite").parquet(path)
     return spark.read.schema(POSITION_SCHEMA).parquet(path)

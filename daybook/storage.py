@@ -51,6 +51,11 @@ def has_data_files(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a batch write to ``path`` ended well; files alone may be those of a write that was cut off."""
+    return path_exists(spark, join(path, "_SUCCESS"))
+
+
 def has_sink_log(spark: SparkSession, root: str) -> bool:
     """True when ``root`` is the output folder of a streaming file sink."""
     return path_exists(spark, join(root, "_spark_metadata"))

@@ -14,6 +14,7 @@ source.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -47,14 +48,17 @@ class ArchiveRun:
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
     def await_termination(self, timeout: float | None = None) -> None:
-        for q in self.queries.values():
-            if timeout is None:
-                q.awaitTermination()
-            else:
-                q.awaitTermination(timeout)
-        for q in self.queries.values():
-            if q.exception() is not None:
-                raise q.exception()
+        """Wait until all queries end; if one fails, stop the others and raise its error."""
+        deadline = None if timeout is None else time.monotonic() + timeout
+        while True:
+            failed = next((q for q in self.queries.values() if q.exception() is not None), None)
+            if failed is not None:
+                self.stop()
+                raise failed.exception()
+            active = [q for q in self.queries.values() if q.isActive]
+            if not active or deadline is not None and time.monotonic() >= deadline:
+                return
+            time.sleep(0.2)
 
     def stop(self) -> None:
         for q in self.queries.values():

@@ -24,7 +24,7 @@ from daybook import storage
 from daybook.functions.days import processing_clock
 from daybook.functions.text import utf8_bytes
 from daybook.operators.prepare import to_archive_rows
-from daybook.streaming.archiver import apply_trigger
+from daybook.streaming.archiver import apply_trigger, guard_checkpoint
 
 
 # State store kept on local disk per executor and backed up to the checkpoint,
@@ -52,8 +52,8 @@ def rocksdb_state(spark: SparkSession):
 
 def write_batch_once(batch: DataFrame, folder: str) -> None:
     """Write one micro-batch's output to its own folder unless an earlier attempt committed it."""
-    if not storage.has_data_files(batch.sparkSession, folder):
-        batch.write.mode("append").parquet(folder)
+    if not storage.is_committed(batch.sparkSession, folder):
+        batch.write.mode("overwrite").parquet(folder)
 
 
 def write_changes(aggregated: DataFrame, changes_root: str, checkpoint: str, *,
@@ -190,8 +190,10 @@ def dedup_archive_stream(messages: DataFrame, root: str, checkpoint: str, *,
     day and topic instead of one per state partition and day and topic.
 
     The state holds every key seen, so it grows with the log; it is kept in
-    the RocksDB state store, on disk rather than on the heap.
+    the RocksDB state store, on disk rather than on the heap. A new checkpoint
+    on a sink that already holds a log is refused.
     """
+    guard_checkpoint(messages.sparkSession, root, checkpoint)
     rows = to_archive_rows(messages, keep=("msg_partition", "msg_offset"))
     unique = rows.dropDuplicates(["topic", "msg_partition", "msg_offset"]).repartition("day", "topic")
     out = unique.select(
