@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
@@ -34,7 +35,7 @@ ANY_SCRIPT = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", S=SPACE))
 LATIN = re.compile(SPLIT.format(L=r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", N=r"0-9\xb2\xb3\xb9\xbc-\xbe", S=r"\t-\r \x85\xa0"))
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 #: Words whose tokens a worker remembers, and arcs whose existence it does.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -44,14 +45,24 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def arc_labels(definition: dict) -> dict[int, bytes]:
+    """The bytes that each token of a vocabulary spells."""
+    letters = byte_letters()
+    added = {t["id"]: t["content"].encode() for t in definition.get("added_tokens", [])}
+    return {i: bytes(letters[c] for c in token) for token, i in definition["model"]["vocab"].items() if i not in added} | added
+
+
+def spell(labels: dict[int, bytes], ids: list[int]) -> str:
+    """The arc labels along ``ids``; bytes that are no UTF-8 become replacement characters."""
+    return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
+
+
 class TokenAutomaton:
-    """Table-driven encoder and decoder of one vocabulary."""
+    """Table-driven encoder of one vocabulary."""
 
     def __init__(self, definition: dict):
-        letters, model = byte_letters(), definition["model"]
+        model, self.label = definition["model"], arc_labels(definition)
         added = {t["content"]: t["id"] for t in definition.get("added_tokens", [])}
-        self.label = {i: bytes(letters[c] for c in token) for token, i in model["vocab"].items() if token not in added}
-        self.label |= {i: text.encode() for text, i in added.items()}
         self.added = added
         self.token = {label: i for i, label in self.label.items() if i not in set(added.values())}
         #: The longest token that starts with each three bytes.
@@ -146,19 +157,16 @@ class TokenAutomaton:
             known[word] = self.path(word.encode())
         return [*chain.from_iterable(map(known.__getitem__, words))]
 
-    def decode(self, ids: list[int]) -> str:
-        """The arc labels along ``ids``; bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.label.__getitem__, ids)).decode("utf-8", "replace")
-
 
-_loaded: dict[str, TokenAutomaton] = {}
+#: What this worker has read, by file and kind; tasks that only decode need no automaton.
+_loaded: dict[tuple, object] = {}
 
 
-def _automaton(name: str) -> TokenAutomaton:
-    if name not in _loaded:
+def _load(name: str, kind: Callable[[dict], object]):
+    if (name, kind.__name__) not in _loaded:
         with open(SparkFiles.get(name), encoding="utf-8") as f:
-            _loaded[name] = TokenAutomaton(json.load(f))
-    return _loaded[name]
+            _loaded[name, kind.__name__] = kind(json.load(f))
+    return _loaded[name, kind.__name__]
 
 
 def _share(spark: SparkSession, vocabulary: str) -> str:
@@ -175,7 +183,7 @@ def encode(docs: DataFrame, vocabulary: str, text_column: str = "text") -> DataF
     name = _share(docs.sparkSession, vocabulary)
 
     def run(texts: pa.Array) -> pa.Array:
-        encoder = _automaton(name)
+        encoder = _load(name, TokenAutomaton)
         parts = []
         for piece in pieces(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
             found = [np.array(encoder.encode(t or ""), np.int32) for t in piece.column("text").to_pylist()]
@@ -191,8 +199,8 @@ def decode(encoded: DataFrame, vocabulary: str, ids_column: str = "ids") -> Data
     name = _share(encoded.sparkSession, vocabulary)
 
     def run(ids: pa.Array) -> pa.Array:
-        decoder = _automaton(name)
-        return pa.array([decoder.decode(x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids], pa.string())
+        labels = _load(name, arc_labels)
+        return pa.array([spell(labels, x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids], pa.string())
 
     return encoded.withColumn("decoded", column_function(run, "string")(F.col(f"`{ids_column}`")))
 

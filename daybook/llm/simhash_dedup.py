@@ -145,7 +145,6 @@ def near_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
         rows = open_.join(F.broadcast(table), "mask").select("fingerprint", F.col("wider").alias("mask"))
         bucket = ["mask", F.expr("fingerprint & mask").alias("bucket")]
         sizes = Saved(rows.groupBy(*bucket).count().where(f"count > {BUCKET}").select("mask", "bucket"), "crowded")
-        on = [rows["mask"] == sizes.df["mask"], F.expr("fingerprint & mask") == sizes.df["bucket"]]
         rows = rows.withColumn("bucket", F.expr("fingerprint & mask"))
         small = rows.join(sizes.df, ["mask", "bucket"], "left_anti")
         found = small.repartition("mask", "bucket").sortWithinPartitions("mask", "bucket").select("mask", "fingerprint")

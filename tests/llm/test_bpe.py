@@ -8,7 +8,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from daybook.llm.bpe import TokenAutomaton, decode, encode, token_digests
+from daybook.llm.bpe import TokenAutomaton, decode, encode, spell, token_digests
 
 
 @pytest.fixture(scope="module")
@@ -40,9 +40,9 @@ def test_same_tokens_as_the_library(vocabulary, library):
     for text in odd_texts():
         ids = library.encode(text, add_special_tokens=False).ids
         assert automaton.encode(text) == ids
-        assert automaton.decode(ids) == text
+        assert spell(automaton.label, ids) == text
     cut = library.encode("🙂", add_special_tokens=False).ids[:1]
-    assert automaton.decode(cut) == library.decode(cut, skip_special_tokens=False)
+    assert spell(automaton.label, cut) == library.decode(cut, skip_special_tokens=False)
 
 
 def test_merges_apply_by_rank_not_by_length():
