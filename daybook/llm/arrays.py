@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook import executors
 
 #: Text bytes handled at once; the arrays built from them take some forty times as much memory.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20150622).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
