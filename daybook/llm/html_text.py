@@ -127,7 +127,7 @@ class PageTree(HTMLParser):
         return [
             (node, self.hashes[node].intdigest() - (1 << 63))
             for node in range(1, len(self.tags))
-            if not holds[node] and not self.left_out[node] and not (self.in_article[node] and self.tags[node] in TEXT)
+            if not holds[node] and not (self.in_article[node] and self.tags[node] in TEXT)
             and self.tags[node] not in INLINE and self.tags[node] not in ("html", "body")
         ]
 
