@@ -124,10 +124,13 @@ class PageTree(HTMLParser):
         for node in range(len(self.tags) - 1, 0, -1):
             holds[node] = holds[node] or self.tags[node] in ("article", "main")
             holds[self.parents[node]] = holds[self.parents[node]] or holds[node]
+        head = [False] * len(self.tags)  # holds nothing that a page shows
+        for node in range(1, len(self.tags)):
+            head[node] = self.tags[node] == "head" or head[self.parents[node]]
         return [
             (node, self.hashes[node].intdigest() - (1 << 63))
             for node in range(1, len(self.tags))
-            if not holds[node] and not (self.in_article[node] and self.tags[node] in TEXT)
+            if not holds[node] and not head[node] and not (self.in_article[node] and self.tags[node] in TEXT)
             and self.tags[node] not in INLINE and self.tags[node] not in ("html", "body")
         ]
 
