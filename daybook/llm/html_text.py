@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import column_function, map_arrow
-from daybook.llm.saved import same_text, saved, unpack, with_row
+from daybook import executors
+from daybook.llm.arrays import column_function
+from daybook.llm.saved import saved, unpack
 
 #: A subtree is template if it occurs beside at least so many different articles of a host.
 RECURRING = 5
@@ -48,11 +50,15 @@ ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset footer fo
 
 
 class PageTree(HTMLParser):
-    """The elements of one page in document order, and its pieces of text."""
+    """The elements of one page in document order, and its pieces of text.
 
-    def __init__(self, html: str):
+    ``host`` seeds the hashes, so equal subtrees of two hosts have different ones.
+    """
+
+    def __init__(self, html: str, host: str = ""):
         super().__init__(convert_charrefs=True)
-        self.tags, self.parents, self.hashes = ["#page"], [-1], [xxhash.xxh64("#page")]
+        self._seed = xxhash.xxh64_intdigest(host)
+        self.tags, self.parents, self.hashes = ["#page"], [-1], [xxhash.xxh64("#page", self._seed)]
         self.left_out, self.in_article = [False], [False]
         self.pieces: list[tuple[int, int, str]] = []  #: element, block, text
         self._open, self._block = [0], 0
@@ -74,7 +80,7 @@ class PageTree(HTMLParser):
         node = len(self.tags)
         self.tags.append(tag)
         self.parents.append(parent)
-        self.hashes.append(xxhash.xxh64(f"<{tag} {named}>"))
+        self.hashes.append(xxhash.xxh64(f"<{tag} {named}>", self._seed))
         self.left_out.append(out)
         self.in_article.append(self.in_article[parent] or tag in ("article", "main"))
         self._block += tag not in INLINE
@@ -94,6 +100,8 @@ class PageTree(HTMLParser):
                 break
             if self.tags[self._open[depth]] in ("article", "main", "body") and tag not in ("article", "main", "body", "html", "#page"):
                 return
+            if tag in INLINE and self.tags[self._open[depth]] not in INLINE:
+                return
         else:
             return
         while len(self._open) > depth:
@@ -106,20 +114,8 @@ class PageTree(HTMLParser):
         self.hashes[self._open[-1]].update(" ".join(data.split()))
         self.pieces.append((self._open[-1], self._block, data))
 
-    def blocks(self, deleted: set[int] = frozenset()) -> list[str]:
-        """Text of the blocks of the articles, or of the page if it has none, without deleted subtrees."""
-        out = [*self.left_out]
-        for node in range(1, len(out)):
-            out[node] = out[node] or out[self.parents[node]] or node in deleted
-        article = any(a and not o for a, o in zip(self.in_article, out))
-        found: dict[int, list[str]] = {}
-        for node, block, text in self.pieces:
-            if not out[node] and (self.in_article[node] or not article):
-                found.setdefault(block, []).append(text)
-        return [text for text in (" ".join("".join(parts).split()) for parts in found.values()) if text]
-
-    def candidates(self) -> list[tuple[int, int]]:
-        """Subtrees that may be template, with their hashes: not articles, what they lie in or text inside them, nor single words."""
+    def candidates(self) -> list[bool]:
+        """For each element, whether it may be template: not articles, what they lie in or text inside them, nor single words."""
         holds = [False] * len(self.tags)
         for node in range(len(self.tags) - 1, 0, -1):
             holds[node] = holds[node] or self.tags[node] in ("article", "main")
@@ -127,50 +123,107 @@ class PageTree(HTMLParser):
         head = [False] * len(self.tags)  # holds nothing that a page shows
         for node in range(1, len(self.tags)):
             head[node] = self.tags[node] == "head" or head[self.parents[node]]
-        return [
-            (node, self.hashes[node].intdigest() - (1 << 63))
-            for node in range(1, len(self.tags))
-            if not holds[node] and not head[node] and not (self.in_article[node] and self.tags[node] in TEXT)
+        return [False] + [
+            not holds[node] and not head[node] and not (self.in_article[node] and self.tags[node] in TEXT)
             and self.tags[node] not in INLINE and self.tags[node] not in ("html", "body")
+            for node in range(1, len(self.tags))
         ]
 
 
-def extract_text(pages: DataFrame, html_column: str = "html", url_column: str = "url", id_column: str = "page_id") -> DataFrame:
-    """Add ``text``: the main text of each page, its blocks in page order with an empty line between them.
+class PageParts(NamedTuple):
+    """What is left to do for a page once it is parsed: leave out the parts that lie in template subtrees."""
+
+    article: int  #: hash of all its text
+    shown: list[int]  #: hashes of the subtrees around its text, outer ones first
+    outer: list[int]  #: for each of them the place of the next one around it in ``shown``, or -1
+    hidden: list[int]  #: hashes of its other subtrees
+    inside: list[int]  #: for each part of the text the place of its subtree in ``shown``, or -1
+    parts: list[str]  #: text of the articles, or of the page if it has none
+
+
+PARTS_SCHEMA = "struct<article: long, shown: array<long>, outer: array<int>, hidden: array<long>, inside: array<int>, parts: array<string>>"
+PARTS_TYPES = [pa.int64(), *map(pa.list_, (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.string()))]
+
+
+def read_page(html: str, host: str) -> PageParts:
+    """Parse a page; neighbouring blocks in the same subtree are one part, since they stay or go together."""
+    page = PageTree(html, host)
+    candidate = page.candidates()
+    around = [0] * len(candidate)  # the nearest candidate at or above each element; 0 if there is none
+    for node in range(1, len(candidate)):
+        around[node] = node if candidate[node] else around[page.parents[node]]
+    article = any(a and not o for a, o in zip(page.in_article, page.left_out))
+    blocks: dict[int, tuple[int, list[str]]] = {}  # no block crosses the border of a candidate
+    for node, block, text in page.pieces:
+        if not page.left_out[node] and (page.in_article[node] or not article):
+            blocks.setdefault(block, (around[node], []))[1].append(text)
+    runs: list[tuple[int, list[str]]] = []
+    for node, texts in blocks.values():
+        if text := " ".join("".join(texts).split()):
+            if not runs or runs[-1][0] != node:
+                runs.append((node, []))
+            runs[-1][1].append(text)
+    parts = ["\n\n".join(texts) for _, texts in runs]
+    used = set()
+    for node, _ in runs:
+        while node and node not in used:
+            used.add(node)
+            node = around[page.parents[node]]
+    place = {0: -1} | {node: i for i, node in enumerate(sorted(used))}
+    key = [h.intdigest() - (1 << 63) if c else 0 for h, c in zip(page.hashes, candidate)]
+    return PageParts(
+        xxhash.xxh64_intdigest("\n\n".join(parts)) - (1 << 63),
+        [key[node] for node in sorted(used)],
+        [place[around[page.parents[node]]] for node in sorted(used)],
+        [key[node] for node, c in enumerate(candidate) if c and node not in used],
+        [place[node] for node, _ in runs],
+        parts,
+    )
+
+
+def read_pages(html: pa.Array, hosts: pa.Array) -> pa.Array:
+    rows = [read_page(h or "", host) for h, host in zip(html.to_pylist(), hosts.to_pylist())]
+    columns = zip(*rows) if rows else [[]] * len(PARTS_TYPES)
+    return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, PARTS_TYPES)], [*PageParts._fields])
+
+
+def join_parts(parts: pa.Array, inside: pa.Array, shown: pa.Array, outer: pa.Array, template: pa.Array) -> pa.Array:
+    """The text of each page without the parts that lie in a subtree of ``template``."""
+    texts = []
+    for text, places, keys, around, recurring in zip(*(c.to_pylist() for c in (parts, inside, shown, outer, template))):
+        gone, recurring = [], {*(recurring or ())}
+        for key, place in zip(keys, around):
+            gone.append(key in recurring or place >= 0 and gone[place])
+        texts.append("\n\n".join(t for t, place in zip(text, places) if place < 0 or not gone[place]))
+    return pa.array(texts, pa.string())
+
+
+def extract_text(pages: DataFrame, html_column: str = "html", url_column: str = "url") -> DataFrame:
+    """The pages with ``text``, their main text, in place of their HTML: blocks in page order with an empty line between them.
 
     White space inside a block becomes one space and character references are
     decoded. A null or empty page has an empty text. Pages without a host are
     one site. Repeated pages are one article, so they make nothing a template.
     An input column ``text`` is replaced.
     """
-    keyed = with_row(pages, id_column, html_column)
-    html = F.col("row")[html_column].cast("string")
-    host = F.lower(F.regexp_extract(F.coalesce(F.col("row")[url_column].cast("string"), F.lit("")), r"://([^/?#]*)", 1))
-    kind = keyed.schema["doc"].dataType.simpleString()
-
-    def read(batch: pa.RecordBatch):
-        rows = []
-        for i, html in enumerate(batch.column("html").to_pylist()):
-            page = PageTree(html or "")
-            article = xxhash.xxh64_intdigest("\n".join(page.blocks())) - (1 << 63)
-            rows += [(i, article, node, subtree) for node, subtree in page.candidates()]
-        columns = [pa.array(c) for c in zip(*rows)] or [pa.array([], pa.int64())] * 4
-        yield pa.RecordBatch.from_arrays(
-            [*[batch.column(c).take(columns[0]) for c in ("doc", "digest", "host")], columns[1], columns[2].cast(pa.int32()), columns[3]],
-            ["doc", "digest", "host", "article", "node", "subtree"],
-        )
-
-    once = keyed.select("doc", "digest", host.alias("host"), html.alias("html"))
-    subtrees = saved(map_arrow(once, read, f"doc {kind}, digest long, host string, article long, node int, subtree long"), "subtrees")
-    template = subtrees.select("host", "subtree", "article").distinct().groupBy("host", "subtree").count().where(f"count >= {RECURRING}")
-    deleted = subtrees.join(template, ["host", "subtree"], "left_semi").groupBy("doc", "digest").agg(F.collect_set("node").alias("nodes"))
-
-    def write(html: pa.Array, nodes: pa.Array) -> pa.Array:
-        pairs = zip(html.to_pylist(), nodes.to_pylist())
-        return pa.array(["\n\n".join(PageTree(h).blocks({*(n or ())})) if h else "" for h, n in pairs], pa.string())
-
-    joined = keyed.join(deleted, same_text(keyed, deleted), "left").select("row", column_function(write, "string")(html, F.col("nodes")).alias("text"))
-    return unpack(joined, pages.columns, text=F.col("text"))
+    columns = [c for c in pages.columns if c not in (html_column, "text")]
+    html = F.coalesce(F.col(f"`{html_column}`").cast("string"), F.lit(""))
+    host = F.lower(F.regexp_extract(F.coalesce(F.col(f"`{url_column}`").cast("string"), F.lit("")), r"://([^/?#]*)", 1))
+    executors.ship_package(pages.sparkSession)
+    # Each page is parsed once. What follows moves its text and hashes, never its HTML.
+    parsed = saved(
+        pages.select(
+            F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.monotonically_increasing_id().alias("page"),
+            column_function(read_pages, PARTS_SCHEMA)(html, host).alias("p"),
+        ).select("row", "page", "p.*"),
+        "page-parts",
+    )
+    subtrees = parsed.select("article", F.explode(F.concat("shown", "hidden")).alias("subtree"))
+    template = subtrees.distinct().groupBy("subtree").count().where(f"count >= {RECURRING}")
+    deleted = parsed.select("page", F.explode("shown").alias("subtree")).join(template, "subtree", "left_semi")
+    deleted = deleted.groupBy("page").agg(F.collect_set("subtree").alias("template"))
+    text = column_function(join_parts, "string")("parts", "inside", "shown", "outer", "template")
+    return unpack(parsed.join(deleted, "page", "left").select("row", text.alias("text")), columns, text=F.col("text"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
