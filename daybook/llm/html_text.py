@@ -219,11 +219,16 @@ def extract_text(pages: DataFrame, html_column: str = "html", url_column: str =
         "page-parts",
     )
     subtrees = parsed.select("article", F.explode(F.concat("shown", "hidden")).alias("subtree"))
-    template = subtrees.distinct().groupBy("subtree").count().where(f"count >= {RECURRING}")
+    # Written out, so that the planner knows its size when it joins.
+    template = saved(subtrees.distinct().groupBy("subtree").count().where(f"count >= {RECURRING}").select("subtree"), "site-template")
     deleted = parsed.select("page", F.explode("shown").alias("subtree")).join(template, "subtree", "left_semi")
     deleted = deleted.groupBy("page").agg(F.collect_set("subtree").alias("template"))
+    # Text that lies in no such subtree stays whatever is template, so it need not meet the others in a shuffle.
+    enclosed = F.size("shown") > 0
     text = column_function(join_parts, "string")("parts", "inside", "shown", "outer", "template")
-    return unpack(parsed.join(deleted, "page", "left").select("row", text.alias("text")), columns, text=F.col("text"))
+    cleaned = parsed.where(enclosed).join(deleted, "page", "left").select("row", text.alias("text"))
+    whole = parsed.where(~enclosed).select("row", F.array_join("parts", "\n\n").alias("text"))
+    return unpack(whole.unionByName(cleaned), columns, text=F.col("text"))
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
