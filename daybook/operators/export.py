@@ -112,7 +112,7 @@ def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
     The slices this call wrote are removed once every file is complete.
     """
     spark = rows.sparkSession
-    slices = storage.join(out_dir, "_slices")
+    slices = storage.join(out_dir, f"_slices-{uuid.uuid4().hex}")
     ordered = rows.select(*ORDER, "content").repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
     ordered.select("content", "archive_name").write.option("lineSep", "\n").partitionBy("archive_name").text(slices)
     if not storage.has_data_files(spark, slices):

@@ -13,17 +13,20 @@ from pyspark.sql import functions as F
 from daybook import storage
 from daybook.functions.days import archive_name, on_utc_day, wall_time
 from daybook.functions.text import decode_payload
-from daybook.operators import flat, maintenance
+from daybook.operators import flat, maintenance, readings, terms
 from daybook.operators.archive import read_archive, write_archive, write_rejects
 from daybook.operators.export import export_ordered
+from daybook.operators.groups import resume_group
 from daybook.operators.joins import join_small, materialize
 from daybook.operators.prepare import reject_reason, split_rejects, to_archive_rows
 from daybook.sources.tables import (
     ARCHIVE_ROWS_TABLE,
+    COMMITS_TABLE,
     FLAT_FILES_TABLE,
     MESSAGES_TABLE,
     TOPICS_TABLE,
     read_archive_rows,
+    read_commits,
     read_flat_lines,
     read_messages,
     read_topics,
@@ -37,6 +40,8 @@ READ_TOPIC = "sensor.temperature"
 READ_FIRST_DAY = "2015-06-20"
 READ_LAST_DAY = "2015-06-23"
 REWRITE_DAY = "2015-06-22"
+ARCHIVER_GROUP = "archiver"
+SENSOR_TOPICS = "sensor."
 
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
 
@@ -464,3 +469,25 @@ def archive_text_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     handle.await_termination()
     return compare_text_with_exact(spark, text, exact)
+
+
+def archive_group_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive what a consumer group has not read yet and commit its new positions; one row per topic partition."""
+    commits = read_commits(spark, table_path(tables_dir, COMMITS_TABLE))
+    return resume_group(_messages(spark, tables_dir), commits, ARCHIVER_GROUP, storage.new_run_folder(spark, "archive_group_resume"))
+
+
+def sensor_readings_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed readings from the JSON messages of the sensor topics; what cannot be read goes to a quarantine."""
+    run = storage.new_run_folder(spark, "sensor_readings_load")
+    loaded = storage.join(run, "readings")
+    sensors = _messages(spark, tables_dir).where(F.col("topic").startswith(SENSOR_TOPICS))
+    readings.load_readings(sensors, loaded, storage.join(run, "quarantine"))
+    return spark.read.parquet(loaded)
+
+
+def archive_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word of the archived messages, the days and topics that hold it and in how many messages."""
+    index = storage.join(storage.new_run_folder(spark, "archive_term_index"), "terms")
+    terms.write_term_index(to_archive_rows(_messages(spark, tables_dir)), index)
+    return spark.read.parquet(index)

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BinaryType, DateType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from daybook import storage
+from daybook.functions.text import decode_payload
 from daybook.operators.archive import read_archive
 from daybook.operators.joins import materialize
 from daybook.sources.positions import partition_bounds
 from daybook.sources.tables import MESSAGES_TABLE, read_messages, table_path
-from daybook.streaming import running
+from daybook.streaming import closed_days, running
 from daybook.streaming.archiver import AVAILABLE_NOW
 
 COUNTS_SCHEMA = StructType(
@@ -37,6 +38,17 @@ RATE_SCHEMA = StructType(
     ]
 )
 
+KEY_STATE_SCHEMA = StructType(
+    [
+        StructField("topic", StringType()),
+        StructField("msg_partition", IntegerType()),
+        StructField("key", BinaryType()),
+        StructField("msg_offset", LongType()),
+        StructField("arrival_ts", TimestampNTZType()),
+        StructField("value", BinaryType()),
+    ]
+)
+
 # Columns of the lag reports as written, with the batch id from the folder name.
 LAG_READ_SCHEMA = "topic string, msg_partition int, position bigint, end_offset bigint, lag bigint, batch_id bigint"
 
@@ -106,3 +118,25 @@ def stream_lag_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("batch_id", "topic", "msg_partition", "position", "end_offset", "lag").withColumn(
         "caught_up", F.col("lag") == 0
     )
+
+
+def stream_closed_day_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One ordered text file per topic and day, as soon as the topic has messages of a later day."""
+    run = storage.new_run_folder(spark, "stream_closed_day_export")
+    q = closed_days.export_closed_days(_stream(spark, tables_dir), run, storage.join(run, "checkpoint"), trigger=AVAILABLE_NOW)
+    q.awaitTermination()
+    return closed_days.exported_days(spark, run)
+
+
+def stream_key_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each message key's current state per topic partition; a message without payload deletes its key."""
+    run = storage.new_run_folder(spark, "stream_key_snapshot")
+    changes = storage.join(run, "states")
+    q = running.write_changes(
+        running.key_states(_stream(spark, tables_dir)), changes, storage.join(run, "checkpoint"), trigger=AVAILABLE_NOW,
+    )
+    q.awaitTermination()
+    states = running.current_table(spark, changes, KEY_STATE_SCHEMA, ["topic", "msg_partition", "key"])
+    return states.where("value IS NOT NULL").select(
+        "topic", "msg_partition", "key", "msg_offset", "arrival_ts", decode_payload("value", "UTF-8").alias("content")
+    )

@@ -50,10 +50,10 @@ def rocksdb_state(spark: SparkSession):
             spark.conf.set(STATE_PROVIDER_CONF, before)
 
 
-def write_batch_once(batch: DataFrame, folder: str) -> None:
+def write_batch_once(batch: DataFrame, folder: str, *partition_by: str, format: str = "parquet") -> None:
     """Write one micro-batch's output to its own folder unless an earlier attempt committed it."""
     if not storage.is_committed(batch.sparkSession, folder):
-        batch.write.mode("overwrite").parquet(folder)
+        batch.write.mode("overwrite").partitionBy(*partition_by).format(format).save(folder)
 
 
 def write_changes(aggregated: DataFrame, changes_root: str, checkpoint: str, *,
@@ -162,6 +162,14 @@ def archive_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+def key_states(messages: DataFrame) -> DataFrame:
+    """The newest message of every key in each topic partition; a null ``value`` means the key is deleted."""
+    newest = messages.where("topic IS NOT NULL AND key IS NOT NULL").groupBy("topic", "msg_partition", "key").agg(
+        F.max("msg_offset").alias("msg_offset"), F.max_by(F.struct("arrival_ts", "value"), "msg_offset").alias("m")
+    )
+    return newest.select("topic", "msg_partition", "key", "msg_offset", "m.arrival_ts", "m.value")
+
+
 def topic_rate(messages: DataFrame, width: str = "1 minute") -> DataFrame:
     """Messages per topic in tumbling windows of record time aligned to whole UTC minutes.
 
