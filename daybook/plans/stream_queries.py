@@ -14,10 +14,9 @@ from pyspark.sql.types import BinaryType, DateType, IntegerType, LongType, Strin
 from daybook import storage
 from daybook.functions.text import decode_payload
 from daybook.operators.archive import read_archive
-from daybook.operators.joins import materialize
 from daybook.sources.positions import partition_bounds
 from daybook.sources.tables import MESSAGES_TABLE, read_messages, table_path
-from daybook.streaming import closed_days, running
+from daybook.streaming import batches, closed_days, running
 from daybook.streaming.archiver import AVAILABLE_NOW
 
 COUNTS_SCHEMA = StructType(
@@ -49,9 +48,6 @@ KEY_STATE_SCHEMA = StructType(
     ]
 )
 
-# Columns of the lag reports as written, with the batch id from the folder name.
-LAG_READ_SCHEMA = "topic string, msg_partition int, position bigint, end_offset bigint, lag bigint, batch_id bigint"
-
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_messages(spark, table_path(tables_dir, MESSAGES_TABLE), streaming=True)
@@ -98,26 +94,17 @@ def stream_archive_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_lag_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """After every micro-batch, how far the stream's read position trails each partition's log end.
+    """After every micro-batch of the archiver, how far its position trails each partition's log end.
 
-    The log end comes from the offset listing of the message table, taken once
-    before the stream starts. Returns every report row: batch_id, topic,
-    msg_partition, position, end_offset, lag.
+    The log end is listed anew for every batch. Returns every report row:
+    batch_id, topic, msg_partition, position, end_offset, lag, caught_up.
     """
     run = storage.new_run_folder(spark, "stream_lag_monitor")
-    reports = storage.join(run, "lag")
-    path = table_path(tables_dir, MESSAGES_TABLE)
-    log_end = materialize(partition_bounds(read_messages(spark, path)))
-    q = running.lag_monitor(_stream(spark, tables_dir), log_end, reports, storage.join(run, "checkpoint"),
-                            trigger=AVAILABLE_NOW)
+    log = read_messages(spark, table_path(tables_dir, MESSAGES_TABLE))
+    q = batches.archive_batches(_stream(spark, tables_dir), run, storage.join(run, "checkpoint"), trigger=AVAILABLE_NOW,
+                                log_end=lambda: partition_bounds(log))
     q.awaitTermination()
-    if storage.has_data_files(spark, reports):
-        rows = spark.read.schema(LAG_READ_SCHEMA).parquet(reports)
-    else:
-        rows = spark.createDataFrame([], LAG_READ_SCHEMA)
-    return rows.select("batch_id", "topic", "msg_partition", "position", "end_offset", "lag").withColumn(
-        "caught_up", F.col("lag") == 0
-    )
+    return batches.lag_reports(spark, run).withColumn("caught_up", F.col("lag") == 0)
 
 
 def stream_closed_day_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def read_broker(
     *,
     topics: Iterable[str] | None = None,
     pattern: str | None = None,
-    starting_offsets: str = "latest",
+    starting_offsets: str | None = None,
     streaming: bool = True,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
@@ -48,7 +48,8 @@ def read_broker(
     """Messages of broker topics, by name list or by pattern, in the message schema.
 
     ``starting_offsets`` is ``"latest"`` (skip the backlog, as a new consumer
-    group does), ``"earliest"`` or a JSON offset map. Read positions of a
+    group does; the default of a stream), ``"earliest"`` (the default of a
+    batch, which cannot start at the end) or a JSON offset map. Read positions of a
     stream live in its checkpoint, one checkpoint per consumer.
     """
     if (topics is None) == (pattern is None):
@@ -59,7 +60,7 @@ def read_broker(
         reader = reader.option("subscribe", ",".join(topics))
     else:
         reader = reader.option("subscribePattern", pattern)
-    reader = reader.option("startingOffsets", starting_offsets)
+    reader = reader.option("startingOffsets", starting_offsets or ("latest" if streaming else "earliest"))
     if not streaming:
         reader = reader.option("endingOffsets", "latest")
     if streaming and max_offsets_per_trigger:

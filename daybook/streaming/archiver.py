@@ -15,7 +15,7 @@ source.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -46,16 +46,25 @@ class ArchiveRun:
     """Handles of the streaming queries started by one archiver."""
 
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
+    counts: dict[int, dict] = field(default_factory=dict)
 
-    def await_termination(self, timeout: float | None = None) -> None:
-        """Wait until all queries end; if one fails, stop the others and raise its error."""
+    def await_termination(self, timeout: float | None = None, on_batch: Callable[[dict], None] | None = None) -> None:
+        """Wait until all queries end; if one fails, stop the others and raise its error.
+
+        ``on_batch`` gets the counts of each micro-batch soon after it ended.
+        """
         deadline = None if timeout is None else time.monotonic() + timeout
+        told = set(self.counts)
         while True:
+            active = [q for q in self.queries.values() if q.isActive]
+            for counts in self.batch_counts():
+                if on_batch is not None and counts["batch_id"] not in told:
+                    told.add(counts["batch_id"])
+                    on_batch(counts)
             failed = next((q for q in self.queries.values() if q.exception() is not None), None)
             if failed is not None:
                 self.stop()
                 raise failed.exception()
-            active = [q for q in self.queries.values() if q.isActive]
             if not active or deadline is not None and time.monotonic() >= deadline:
                 return
             time.sleep(0.2)
@@ -65,14 +74,19 @@ class ArchiveRun:
             q.stop()
 
     def batch_counts(self) -> list[dict]:
-        """Archived and rejected row counts of every micro-batch the archive query ran."""
+        """Archived and rejected row counts of the micro-batches the first archive query ran.
+
+        Spark keeps the progress of the last batches only; what was seen here
+        or in ``await_termination`` is remembered, so a waiting run misses none.
+        """
         first = next(iter(self.queries.values()))
-        out = []
-        for p in first.recentProgress:
-            metrics = p.observedMetrics.get(COUNTS_METRIC) if p.observedMetrics else None
-            if metrics is not None:
-                out.append({"batch_id": p.batchId, **metrics.asDict()})
-        return out
+        last = first.lastProgress
+        if last is not None and last.batchId not in self.counts:
+            for p in first.recentProgress:
+                metrics = p.observedMetrics.get(COUNTS_METRIC) if p.observedMetrics else None
+                if metrics is not None:
+                    self.counts[p.batchId] = {"batch_id": p.batchId, **metrics.asDict()}
+        return [self.counts[i] for i in sorted(self.counts)]
 
 
 def apply_trigger(writer, trigger: str):

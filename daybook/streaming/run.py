@@ -12,8 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from daybook.sources.kafka import read_broker
-from daybook.sources.positions import group_start_positions, pinned_positions, start_from
+from daybook.sources.kafka import read_broker, starting_offsets_json
+from daybook.sources.positions import committed_positions, group_start_positions, pinned_positions, start_from
 from daybook.sources.subscribe import subscribe, subscribe_pattern
 from daybook.sources.tables import read_commits, read_messages, read_topics
 from daybook.streaming.archiver import AVAILABLE_NOW, ArchiveRun, archive_stream
@@ -39,25 +39,39 @@ def start_archiver(
     group_id: str | None = None,
     starting_offsets: str = "latest",
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+    broker_options: dict[str, str] | None = None,
 ) -> ArchiveRun:
     """Start the archiver for the named topics (or a pattern) and return its running queries.
 
-    With a folder of message files, ``commits`` and ``group_id`` make the
-    first start resume from the group's committed positions; those positions
-    are pinned beside the checkpoint and reused on every restart.
+    ``commits`` and ``group_id`` make the first start resume from the group's
+    committed positions; those positions are pinned beside the checkpoint and
+    reused on every restart and by every output. A broker wants a position for
+    each partition of the named topics, so it refuses a group that lacks one.
     """
     if (messages is None) == (bootstrap_servers is None):
         raise ValueError("give exactly one of messages or bootstrap_servers")
+    if (commits is None) != (group_id is None):
+        raise ValueError("give both commits and group_id, or neither")
     if bootstrap_servers is not None:
-        stream = read_broker(spark, bootstrap_servers, topics=topics, pattern=pattern,
-                             starting_offsets=starting_offsets)
+        if commits is not None:
+            positions = pinned_positions(
+                spark, checkpoint,
+                lambda: committed_positions(read_commits(spark, commits), group_id).withColumnRenamed("next_offset", "start_offset"),
+            )
+            positions = subscribe(positions, topics) if topics else subscribe_pattern(positions, pattern)
+            starting_offsets = starting_offsets_json(positions)
+        stream = read_broker(spark, bootstrap_servers, topics=topics, pattern=pattern, starting_offsets=starting_offsets,
+                             max_offsets_per_trigger=max_offsets_per_trigger, min_partitions=min_partitions,
+                             options=broker_options)
     else:
         stream = read_messages(spark, messages, streaming=True, max_files_per_trigger=max_files_per_trigger)
         if topics:
             stream = subscribe(stream, topics)
         elif pattern:
             stream = subscribe_pattern(stream, pattern)
-        if commits is not None and group_id is not None:
+        if commits is not None:
             batch = read_messages(spark, messages)
             positions = pinned_positions(
                 spark, checkpoint,
@@ -91,6 +105,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     p.add_argument("--commits", help="consumer-group commit table, to resume a group")
     p.add_argument("--group-id", help="consumer group whose committed positions to resume from")
     p.add_argument("--starting-offsets", default="latest", help="broker start: latest, earliest or JSON")
+    p.add_argument("--max-files-per-trigger", type=int, help="message files read per batch")
+    p.add_argument("--max-offsets-per-trigger", type=int, help="broker records read per batch")
+    p.add_argument("--min-partitions", type=int, help="tasks that read the broker, at least")
+    p.add_argument("--broker-option", action="append", default=[], metavar="NAME=VALUE",
+                   help="option of the broker source, such as kafka.security.protocol=SSL")
     args = p.parse_args(argv)
     spark = SparkSession.builder.appName("daybook-archiver").getOrCreate()
     run = start_archiver(
@@ -111,10 +130,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         commits=args.commits,
         group_id=args.group_id,
         starting_offsets=args.starting_offsets,
+        max_files_per_trigger=args.max_files_per_trigger,
+        max_offsets_per_trigger=args.max_offsets_per_trigger,
+        min_partitions=args.min_partitions,
+        broker_options=dict(o.split("=", 1) for o in args.broker_option),
     )
-    run.await_termination()
-    for counts in run.batch_counts():
-        print(counts)
+    run.await_termination(on_batch=lambda counts: print(counts, flush=True))
 
 
 if __name__ == "__main__":

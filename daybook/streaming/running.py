@@ -222,47 +222,6 @@ def dedup_archive_stream(messages: DataFrame, root: str, checkpoint: str, *,
         return apply_trigger(writer, trigger).start()
 
 
-def lag_monitor(messages: DataFrame, log_end: DataFrame, report_root: str, checkpoint: str, *,
-                trigger: str = "1 minute", query_name: str | None = None) -> StreamingQuery:
-    """After every micro-batch, report how far the read position trails each partition's log end.
-
-    ``log_end`` is a static table (topic, msg_partition, earliest_offset,
-    end_offset), one row per partition, such as ``partition_bounds`` of the
-    log or a broker's end-offset listing. The stream keeps the highest offset
-    read per partition (complete mode over one row per partition, so each
-    report covers every partition) and each batch writes
-    ``topic, msg_partition, position, end_offset, lag`` to its own folder
-    ``report_root/batch_id=N``.
-    """
-    read_upto = (
-        messages.where(F.col("topic").isNotNull())
-        .groupBy("topic", "msg_partition")
-        .agg((F.max("msg_offset") + 1).alias("position"))
-    )
-    ends = log_end.select("topic", "msg_partition", "earliest_offset", "end_offset")
-
-    def report(batch: DataFrame, batch_id: int) -> None:
-        joined = batch.join(ends, ["topic", "msg_partition"], "right")
-        position = F.coalesce(F.col("position"), F.col("earliest_offset"))
-        out = joined.select(
-            "topic",
-            "msg_partition",
-            position.alias("position"),
-            "end_offset",
-            F.greatest(F.col("end_offset") - position, F.lit(0)).alias("lag"),
-        )
-        write_batch_once(out, storage.join(report_root, f"batch_id={batch_id}"))
-
-    writer = (
-        read_upto.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(report)
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    return apply_trigger(writer, trigger).start()
-
-
 def broker_lag(progress: dict) -> list[dict]:
     """Per topic partition lag from one progress report of a query reading a broker.
 

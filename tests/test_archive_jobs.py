@@ -150,11 +150,32 @@ def test_stream_dedup_archive(spark, data_root, tables):
     assert got == brute.dedup_stream(tables("odd", "topic_messages"))
 
 
-def test_lag_monitor_reaches_log_end(spark, data_root):
-    df = stream_queries.stream_lag_monitor(spark, os.path.join(data_root, "odd"))
-    rows = df.collect()
+def test_lag_follows_a_growing_log(spark, tmp_path):
+    """Made-up log for the test: the archiver reads landings while the log is already longer and gains a partition."""
+    from daybook.schemas import MESSAGE_SCHEMA
+    from daybook.sources.tables import read_messages
+    from daybook.streaming.archiver import AVAILABLE_NOW
+    from daybook.streaming.batches import archive_batches, lag_reports
+
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "out")
+    ends = [[("a", 0, 0, 10)], [("a", 0, 0, 12), ("a", 1, 3, 5)]]
+    for first, end in zip((0, 4), ends):
+        rows = [("a", 0, n, None, 0, None, b"m") for n in range(first, first + 4)]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.mode("append").parquet(landing)
+        listing = spark.createDataFrame(end, "topic string, msg_partition int, earliest_offset bigint, end_offset bigint")
+        archive_batches(read_messages(spark, landing, streaming=True), root, str(tmp_path / "checkpoint"),
+                        trigger=AVAILABLE_NOW, log_end=lambda: listing).awaitTermination()
+    assert sorted(map(tuple, lag_reports(spark, root).collect())) == [
+        (0, "a", 0, 4, 10, 6), (1, "a", 0, 8, 12, 4), (1, "a", 1, 3, 5, 2),
+    ]
+
+
+def test_lag_monitor_covers_every_partition(spark, data_root):
+    odd = os.path.join(data_root, "odd")
+    rows = stream_queries.stream_lag_monitor(spark, odd).collect()
+    partitions = {(m["topic"], m["msg_partition"]) for m in brute.table(odd, "topic_messages") if m["topic"] is not None}
     last = max(r["batch_id"] for r in rows)
-    assert all(r["lag"] == 0 for r in rows if r["batch_id"] == last)
+    assert {(r["topic"], r["msg_partition"]) for r in rows if r["batch_id"] == last and r["caught_up"]} == partitions
 
 
 def test_ordered_export_across_many_slices(spark, tmp_path):

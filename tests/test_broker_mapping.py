@@ -43,3 +43,35 @@ def test_broker_lag_from_progress():
         (0, 120, 150, 30), (1, 40, 40, 0), (2, None, 9, None),
     ]
     assert all(r["batch_id"] == 7 for r in rows)
+
+
+def test_broker_archiver_starts_at_the_groups_positions(spark, tmp_path, monkeypatch):
+    """Made-up commits for the test; the broker source itself is replaced by a recorder of its options."""
+    import datetime as dt
+    import json
+
+    import pytest
+
+    from daybook.schemas import COMMIT_SCHEMA
+    from daybook.streaming import run
+
+    names = COMMIT_SCHEMA.fieldNames()
+    at = {"group_id": "g", "msg_partition": 0, "committed_ts": dt.datetime(2015, 6, 1)}
+    rows = [tuple((at | {"topic": t, "next_offset": n}).get(c) for c in names) for t, n in (("a", 7), ("b", 9))]
+    commits = str(tmp_path / "commits")
+    spark.createDataFrame(rows, COMMIT_SCHEMA).write.parquet(commits)
+    asked = []
+
+    def record(*args, **options):
+        asked.append(options)
+        raise InterruptedError
+
+    monkeypatch.setattr(run, "read_broker", record)
+    with pytest.raises(InterruptedError):
+        run.start_archiver(spark, archive=str(tmp_path / "out"), checkpoint=str(tmp_path / "checkpoint"), topics=["a"],
+                           bootstrap_servers="broker:9092", commits=commits, group_id="g", max_offsets_per_trigger=5,
+                           broker_options={"kafka.security.protocol": "SSL"})
+    assert json.loads(asked[0]["starting_offsets"]) == {"a": {"0": 7}}
+    assert asked[0]["max_offsets_per_trigger"] == 5 and asked[0]["options"] == {"kafka.security.protocol": "SSL"}
+    with pytest.raises(ValueError):
+        run.start_archiver(spark, archive="out", checkpoint="c", topics=["a"], bootstrap_servers="b", group_id="g")
