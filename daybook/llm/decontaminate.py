@@ -2,8 +2,10 @@
 
 Both sides are rewritten as templates: numbers, names and units become typed
 slots, other words lose case and outer punctuation. Windows of template words
-are joined by hash. A match counts only if it is long enough and its slots are
-consistent: wherever the question repeats a value, the document repeats one too.
+are joined by hash, and so are windows of the words as they are, which also
+finds copies of questions that are mostly numbers and names. A match counts
+only if it is long enough and its slots are consistent: wherever the question
+repeats a value, the document repeats one too.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from daybook.llm.arrays import map_arrow, pieces, ranges, span_hashes, split_words, window_hashes
 from daybook.llm.saved import saved
 
-#: Template words in a window, and how many of them must be no slots.
+#: Words in a window, and how many of them must be no slots for a match with other values. A shorter item is one window.
 WINDOW, LITERALS = 8, 4
 #: Consecutive words that make a match; a shorter item must match as a whole.
 LEAST_WORDS = 12
@@ -36,6 +38,8 @@ _DIGIT = np.isin(np.arange(256), np.arange(ord("0"), ord("9") + 1))
 _OUTER = np.isin(np.arange(256), np.frombuffer(b"\"'()[]{}<>.,;:!?*_`~-", np.uint8))
 _STOP = np.isin(np.arange(256), np.frombuffer(b".!?:\n", np.uint8))
 NUMBER, UNIT, NAME = 1, 2, 3
+#: Keeps hashes of words as they are apart from those of template words.
+_AS_IT_IS = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -66,32 +70,46 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return np.where(kinds > 0, kinds.astype(np.uint64), values), kinds, values, words.bounds
 
 
-def _windows(df: DataFrame, bitmap=None) -> DataFrame:
-    """Rows doc, place (of the first word), size (words of the text), hash, slots (value of each slot, else 0)."""
+def _windows(df: DataFrame, widths: list[int], bitmap=None) -> DataFrame:
+    """Rows doc, place (of the first word), size (words of the text), hash, slots (value of each slot, else 0).
+
+    Without ``bitmap`` the texts are items, and only a whole item makes a window
+    of fewer than ``WINDOW`` words. With it they are documents, and ``slots`` has
+    the value of every word, since the item says which of them are slots.
+    """
     kind = df.schema["doc"].dataType.simpleString()
 
     def read(batch: pa.RecordBatch):
         for piece in pieces(batch, "text"):
             items, kinds, values, bounds = templates(piece.column("text"))
-            counts = np.maximum(np.diff(bounds) - WINDOW + 1, 0)
-            at = ranges(bounds[:-1], counts)
-            row = np.repeat(np.arange(len(counts)), counts)
-            hashes = window_hashes(items, WINDOW)[at]
+            sizes = np.diff(bounds)
             literals = np.append(0, np.cumsum(kinds == 0))
-            keep = literals[at + WINDOW] - literals[at] >= LITERALS
-            if bitmap is not None:
-                bit = hashes >> np.uint64(64 - FILTER_BITS)
-                keep &= (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            at, row, hashes = at[keep], row[keep], hashes[keep]
-            slots = np.where(kinds > 0, values, 0).view(np.int64)[at[:, None] + np.arange(WINDOW)].ravel()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    piece.column("doc").take(pa.array(row)), pa.array((at - bounds[row]).astype(np.int32)),
-                    pa.array(np.diff(bounds)[row].astype(np.int32)), pa.array(hashes.view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * WINDOW), pa.array(slots)),
-                ],
-                ["doc", "place", "size", "hash", "slots"],
-            )
+            slots = (np.where(kinds > 0, values, 0) if bitmap is None else values).view(np.int64)
+            for width in widths:
+                counts = np.maximum(sizes - width + 1, 0)
+                if bitmap is None and width < WINDOW:
+                    counts[sizes > width] = 0
+                places = ranges(bounds[:-1], counts)
+                rows = np.repeat(np.arange(len(counts)), counts)
+                enough = literals[places + width] - literals[places] >= LITERALS
+                for hashes, keep in (
+                    (window_hashes(values, width)[places] ^ _AS_IT_IS, np.ones(len(places), bool)),
+                    (window_hashes(items, width)[places], enough),
+                ):
+                    if bitmap is not None:
+                        bit = hashes >> np.uint64(64 - FILTER_BITS)
+                        keep &= (bitmap.value[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                    at, row = places[keep], rows[keep]
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            piece.column("doc").take(pa.array(row)), pa.array((at - bounds[row]).astype(np.int32)),
+                            pa.array(sizes[row].astype(np.int32)), pa.array(hashes[keep].view(np.int64)),
+                            pa.ListArray.from_arrays(
+                                pa.array(np.arange(len(at) + 1, dtype=np.int32) * width), pa.array(slots[at[:, None] + np.arange(width)].ravel())
+                            ),
+                        ],
+                        ["doc", "place", "size", "hash", "slots"],
+                    )
 
     return map_arrow(df, read, f"doc {kind}, place int, size int, hash long, slots array<long>")
 
@@ -114,13 +132,14 @@ def find_leaks(
     ``place`` (word of the document at which it starts) and ``same_values``
     (false for a question with other numbers, names or units).
 
-    Null and empty texts match nothing, nor do items of fewer than ``WINDOW``
-    words. Rows that share an id are reported as one document.
+    Null and empty texts match nothing. Rows that share an id are reported as
+    one document.
     """
     text = F.col(f"`{text_column}`").cast("string").alias("text")
-    wanted = saved(_windows(items.select(F.col(f"`{item_id}`").alias("doc"), text)), "item-windows")
+    wanted = saved(_windows(items.select(F.col(f"`{item_id}`").alias("doc"), text), [*range(1, WINDOW + 1)]), "item-windows")
+    widths = [r["width"] for r in wanted.select(F.least("size", F.lit(WINDOW)).alias("width")).distinct().collect()]
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted))
-    found = _windows(docs.select(F.col(f"`{doc_id}`").alias("doc"), text), bitmap)
+    found = _windows(docs.select(F.col(f"`{doc_id}`").alias("doc"), text), widths, bitmap)
     wanted = wanted.select(
         F.col("doc").alias("item"), F.col("place").alias("item_place"), F.col("size").alias("item_words"), "hash", F.col("slots").alias("item_slots")
     )
@@ -134,7 +153,7 @@ def find_leaks(
         )
     )
     distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
-    stretch = F.size("places") + WINDOW - 1
+    stretch = F.size("places") + F.least(F.lit(WINDOW), F.col("item_words")) - 1
     return (
         matches.withColumn("n_words", stretch)
         .where(F.col("n_words") >= F.least(F.lit(LEAST_WORDS), F.col("item_words")))

@@ -28,6 +28,16 @@ def test_finds_questions_with_the_same_or_other_values(spark):
     assert find_leaks(docs, items.where("item_id > 99")).count() == 0
 
 
+def test_finds_copies_of_short_items_and_of_items_full_of_numbers(spark):
+    """The questions are made up."""
+    series, short, plain = "What is the next number: 2, 4, 8, 16, 32, 64, 128?", "Who wrote Faust?", "Name the largest moon that orbits Saturn in 1 word."
+    docs = [(1, FILLER + series + " " + FILLER), (2, FILLER + short), (3, "Who wrote it? Faust?"), (4, FILLER + plain.lower()), (5, FILLER + series[:40])]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(10, series), (11, short), (12, plain)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["n_words"], r["place"], r["same_values"]) for r in find_leaks(docs, items).collect()}
+    assert found == {(1, 10): (12, 11, True), (2, 11): (3, 11, True), (4, 12): (10, 11, True)}
+
+
 def test_given_documents_against_a_word_by_word_search(spark, small):
     items = {r["item_id"]: r["text"].split() for r in spark.read.parquet(f"{small}/benchmark.parquet").collect()}
     whole = set()
