@@ -25,30 +25,40 @@ LEAST_WORDS = 12
 #: Bits of the filter by which tasks drop windows that no item has: 8 MB, whatever the number of items.
 FILTER_BITS = 26
 
-#: Words taken as units when they follow a number.
+#: Words taken as units.
 UNITS = (
     "mm cm m km inch inches foot feet ft yard yards mile miles mg g kg gram grams kilogram kilograms ounce ounces oz "
     "pound pounds lb lbs ton tons ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours "
     "day days week weeks month months year years cent cents dollar dollars euro euros usd eur percent % degrees mph km/h"
 ).split()
+#: Words that are no names, though a sentence may open with them; those that are also names, such as Will, are not listed.
+FUNCTION_WORDS = (
+    "a an the this that these those each every all both some any no not i you he she it we they me him her us them my your his its our their "
+    "who whom whose which what when where why how is are was were be been am do does did has have had can could would shall should might must "
+    "if then else so than as at by for from in into of off on onto out over under to up down with without within about above after again against "
+    "along among around before behind below between beyond during near since through toward towards until upon and or but nor yet because although "
+    "though while whether also there here now once only just"
+).split()
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _DIGIT = np.isin(np.arange(256), np.arange(ord("0"), ord("9") + 1))
 _OUTER = np.isin(np.arange(256), np.frombuffer(b"\"'()[]{}<>.,;:!?*_`~-", np.uint8))
-_STOP = np.isin(np.arange(256), np.frombuffer(b".!?:\n", np.uint8))
 NUMBER, UNIT, NAME = 1, 2, 3
 #: Keeps hashes of words as they are apart from those of template words.
 _AS_IT_IS = np.uint64(0xA5A5A5A5A5A5A5A5)
 
 
-def _unit_hashes() -> np.ndarray:
-    words = split_words(pa.array([" ".join(UNITS)]))
+def _hashes(words: list[str]) -> np.ndarray:
+    words = split_words(pa.array([" ".join(words)]))
     return span_hashes(words.data, words.starts, words.ends)
 
 
 def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Template words, their slot types (0: none), their values, and the bounds of the rows."""
+    """Template words, their slot types (0: none), their values, and the bounds of the rows.
+
+    A word's type depends on the word alone, so a question has the same template wherever it stands.
+    """
     words = split_words(texts)
     data, starts, ends = words.data, words.starts.copy(), words.ends.copy()
     if not len(starts):
@@ -61,12 +71,8 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     number = digits[ends] > digits[starts]
     first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
     capital = ((first >= ord("A")) & (first <= ord("Z"))) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
-    # A capital says nothing at the start of a text, line or sentence.
-    opening = np.ones(len(starts), bool)
-    opening[1:] = _STOP[data[words.ends[:-1] - 1]] | (data[np.minimum(words.ends[:-1], len(data) - 1)] == ord("\n"))
-    opening[words.bounds[:-1][words.bounds[:-1] < len(starts)]] = True
-    kinds = np.where(number, NUMBER, np.where(capital & ~opening, NAME, 0)).astype(np.int8)
-    kinds[1:][number[:-1] & (kinds[1:] == 0) & np.isin(values[1:], _unit_hashes())] = UNIT
+    name = capital & ~np.isin(values, _hashes(FUNCTION_WORDS))
+    kinds = np.select([number, np.isin(values, _hashes(UNITS)), name], [NUMBER, UNIT, NAME], 0).astype(np.int8)
     return np.where(kinds > 0, kinds.astype(np.uint64), values), kinds, values, words.bounds
 
 

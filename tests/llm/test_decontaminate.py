@@ -38,6 +38,14 @@ def test_finds_copies_of_short_items_and_of_items_full_of_numbers(spark):
     assert found == {(1, 10): (12, 11, True), (2, 11): (3, 11, True), (4, 12): (10, 11, True)}
 
 
+def test_names_are_slots_wherever_they_stand(spark):
+    """The questions are made up."""
+    docs = [(1, FILLER + "Eva has 2 apples. Max has 6 pears. Ida has 8 plums. Jon has 4 figs."), (2, "1) Lyon lies 40 miles from the town of Vienne")]
+    items = [(10, "Tom has 3 apples. Ann has 5 pears. Kim has 7 plums. Lee has 9 figs."), (11, "Paris lies 12 km from the town of Melun")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert leaks(found) == {(1, 10): False, (2, 11): False}
+
+
 def test_given_documents_against_a_word_by_word_search(spark, small):
     items = {r["item_id"]: r["text"].split() for r in spark.read.parquet(f"{small}/benchmark.parquet").collect()}
     whole = set()
