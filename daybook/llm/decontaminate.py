@@ -158,12 +158,13 @@ def find_leaks(
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
         )
     )
-    distinct = lambda side: F.size(F.array_distinct(F.transform("pairs", lambda p: p[side])))
+    replaced = F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))
     stretch = F.size("places") + F.least(F.lit(WINDOW), F.col("item_words")) - 1
     return (
         matches.withColumn("n_words", stretch)
         .where(F.col("n_words") >= F.least(F.lit(LEAST_WORDS), F.col("item_words")))
-        .where((distinct("item_slots") == F.size("pairs")) & (distinct("slots") == F.size("pairs")))
+        # Each value of the item stands for one of the document; two of them may have become equal.
+        .where(F.size(replaced) == F.size("pairs"))
         .withColumn("same_values", F.forall("pairs", lambda p: p["item_slots"] == p["slots"]))
         .groupBy("doc", "item")
         .agg(F.max(F.struct("n_words", "item_words", "same_values", "place")).alias("best"))

@@ -46,6 +46,11 @@ def test_names_are_slots_wherever_they_stand(spark):
     assert leaks(found) == {(1, 10): False, (2, 11): False}
 
 
+def test_different_values_may_become_equal(spark):
+    docs = spark.createDataFrame([(1, FILLER + QUESTION.replace("12", "9").replace("7 dollars", "9 dollars"))], "doc_id long, text string")
+    assert leaks(find_leaks(docs, spark.createDataFrame([(10, QUESTION)], "item_id long, text string"))) == {(1, 10): False}
+
+
 def test_given_documents_against_a_word_by_word_search(spark, small):
     items = {r["item_id"]: r["text"].split() for r in spark.read.parquet(f"{small}/benchmark.parquet").collect()}
     whole = set()
