@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm.arrays import map_arrow, pieces, ranges, span_hashes, split_words, window_hashes
-from daybook.llm.saved import saved
+from daybook.llm.saved import same_text, saved, unpack, with_row
 
 #: Words in a window, and how many of them must be no slots for a match with other values. A shorter item is one window.
 WINDOW, LITERALS = 8, 4
@@ -77,7 +77,7 @@ def templates(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
 
 
 def _windows(df: DataFrame, widths: list[int], bitmap=None) -> DataFrame:
-    """Rows doc, place (of the first word), size (words of the text), hash, slots (value of each slot, else 0).
+    """Rows doc, digest, place (of the first word), size (words of the text), hash, slots (value of each slot, else 0).
 
     Without ``bitmap`` the texts are items, and only a whole item makes a window
     of fewer than ``WINDOW`` words. With it they are documents, and ``slots`` has
@@ -108,16 +108,16 @@ def _windows(df: DataFrame, widths: list[int], bitmap=None) -> DataFrame:
                     at, row = places[keep], rows[keep]
                     yield pa.RecordBatch.from_arrays(
                         [
-                            piece.column("doc").take(pa.array(row)), pa.array((at - bounds[row]).astype(np.int32)),
+                            piece.column("doc").take(pa.array(row)), piece.column("digest").take(pa.array(row)), pa.array((at - bounds[row]).astype(np.int32)),
                             pa.array(sizes[row].astype(np.int32)), pa.array(hashes[keep].view(np.int64)),
                             pa.ListArray.from_arrays(
                                 pa.array(np.arange(len(at) + 1, dtype=np.int32) * width), pa.array(slots[at[:, None] + np.arange(width)].ravel())
                             ),
                         ],
-                        ["doc", "place", "size", "hash", "slots"],
+                        ["doc", "digest", "place", "size", "hash", "slots"],
                     )
 
-    return map_arrow(df, read, f"doc {kind}, place int, size int, hash long, slots array<long>")
+    return map_arrow(df, read, f"doc {kind}, digest long, place int, size int, hash long, slots array<long>")
 
 
 def _bitmap(windows: DataFrame) -> np.ndarray:
@@ -129,30 +129,24 @@ def _bitmap(windows: DataFrame) -> np.ndarray:
     return out
 
 
-def find_leaks(
-    docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text_column: str = "text"
-) -> DataFrame:
-    """One row per document and benchmark item found in it.
+def _texts(df: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    return with_row(df, id_column, text_column).select("doc", "digest", F.col("row")[text_column].cast("string").alias("text"))
 
-    Columns: the two ids, ``n_words`` (longest matching stretch), ``item_words``,
-    ``place`` (word of the document at which it starts) and ``same_values``
-    (false for a question with other numbers, names or units).
 
-    Null and empty texts match nothing. Rows that share an id are reported as
-    one document.
-    """
-    text = F.col(f"`{text_column}`").cast("string").alias("text")
-    wanted = saved(_windows(items.select(F.col(f"`{item_id}`").alias("doc"), text), [*range(1, WINDOW + 1)]), "item-windows")
+def _matches(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Every match of a text of ``docs`` with one of ``items``; ids may repeat, so a digest tells their texts apart."""
+    wanted = saved(_windows(items, [*range(1, WINDOW + 1)]), "item-windows")
     widths = [r["width"] for r in wanted.select(F.least("size", F.lit(WINDOW)).alias("width")).distinct().collect()]
     bitmap = docs.sparkSession.sparkContext.broadcast(_bitmap(wanted))
-    found = _windows(docs.select(F.col(f"`{doc_id}`").alias("doc"), text), widths, bitmap)
+    found = _windows(docs, widths, bitmap)
     wanted = wanted.select(
-        F.col("doc").alias("item"), F.col("place").alias("item_place"), F.col("size").alias("item_words"), "hash", F.col("slots").alias("item_slots")
+        F.col("doc").alias("item"), F.col("digest").alias("item_digest"), F.col("place").alias("item_place"),
+        F.col("size").alias("item_words"), "hash", F.col("slots").alias("item_slots"),
     )
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"] != 0)
     matches = (
         found.join(wanted, "hash")
-        .groupBy("doc", "item", "item_words", (F.col("place") - F.col("item_place")).alias("shift"))
+        .groupBy("doc", "digest", "item", "item_digest", "item_words", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(
             F.min("place").alias("place"), F.collect_set("item_place").alias("places"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
@@ -166,12 +160,38 @@ def find_leaks(
         # Each value of the item stands for one of the document; two of them may have become equal.
         .where(F.size(replaced) == F.size("pairs"))
         .withColumn("same_values", F.forall("pairs", lambda p: p["item_slots"] == p["slots"]))
+    )
+
+
+def find_leaks(
+    docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text_column: str = "text"
+) -> DataFrame:
+    """One row per document and benchmark item found in it.
+
+    Columns: the two ids, ``n_words`` (longest matching stretch), ``item_words``,
+    ``place`` (word of the document at which it starts) and ``same_values``
+    (false for a question with other numbers, names or units).
+
+    Null and empty texts match nothing. Rows that share an id are searched one
+    by one and reported as one document.
+    """
+    return (
+        _matches(_texts(docs, doc_id, text_column), _texts(items, item_id, text_column))
         .groupBy("doc", "item")
         .agg(F.max(F.struct("n_words", "item_words", "same_values", "place")).alias("best"))
         .select(F.col("doc").alias(doc_id), F.col("item").alias(item_id), "best.n_words", "best.item_words", "best.place", "best.same_values")
     )
 
 
+def drop_leaks(
+    docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", item_id: str = "item_id", text_column: str = "text"
+) -> DataFrame:
+    """The rows of ``docs`` whose own text holds no benchmark item, whatever other rows with their id hold."""
+    keyed = with_row(docs, doc_id, text_column)
+    leaking = _matches(_texts(docs, doc_id, text_column), _texts(items, item_id, text_column)).select("doc", "digest").distinct()
+    return unpack(keyed.join(leaking, same_text(keyed, leaking), "left_anti"), docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which documents hold which benchmark items, word for word or with other values."""
     return find_leaks(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))

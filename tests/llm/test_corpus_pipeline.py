@@ -29,6 +29,16 @@ def test_near_duplicates_leave_one_row_of_each_group(spark, small, odd_docs):
     assert sorted((r["doc_id"], len(r["text"] or "")) for r in kept) == [(1, 549), (3, 0), (5, 5)]
 
 
+def test_a_leak_takes_no_other_text_with_its_id_along(spark, small):
+    item = max((r["text"].split() for r in spark.read.parquet(f"{small}/benchmark.parquet").collect()), key=len)
+    leak, clean = " ".join(item), "a clean text of its own"
+    # Neither half holds enough of the item to count.
+    halves = [" ".join(item[:10]), "x " * 8 + " ".join(item[8:18])]
+    rows = [(None, leak), (None, clean), (7, leak), (7, clean), (8, halves[0]), (8, halves[1])]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), small)
+    assert {tuple(r) for r in kept.collect()} == {(None, clean), (7, clean), (8, halves[0]), (8, halves[1])}
+
+
 def test_given_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     out = corpus_pipeline.run(spark, small)
