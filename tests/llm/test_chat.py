@@ -46,6 +46,21 @@ def test_every_participant_is_the_assistant_once(spark):
     assert rotate_perspectives(turns.where("conv_id > 9")).count() == 0
 
 
+def test_rows_stay_small_and_turns_without_id_or_number_are_all_kept(spark):
+    rows = [(None, 0, "Ana", "Hello")] * 300 + [(None, i % 2, "Ana", f"line {i:03}") for i in range(300)]
+    rows += [(5, None, "Ana", f"late {i % 100:03}") for i in range(200)] + [(6, 1, "Ana", f"same number {i:03}") for i in range(200)]
+    rows += [(6, 1, "Ana", "same number 000")] * 9 + [(7 + i, 0, "Bo", "Hi") for i in range(50)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").repartition(5)
+    got = rotate_perspectives(df, part_turns=16).collect()
+    assert max(r["n_turns"] for r in got) == 16
+    for conv in (None, 5, 6):
+        pieces = sorted((r for r in got if r["conv_id"] == conv), key=lambda r: r["piece"])
+        assert [r["piece"] for r in pieces] == [*range(len(pieces))] and all(r["n_turns"] == 16 for r in pieces[:-1])
+        said = [x.split("\n")[1] for r in pieces for x in r["text"].split("<|im_end|>\n")[:-1]]
+        want = [r for r in rows if r[0] == conv]
+        assert said == [r[3] for r in sorted({*want} if conv == 6 else want, key=lambda r: (r[1] or 0, r[3]))]
+
+
 def test_runs_without_python(spark):
     turns = spark.createDataFrame(TURNS, "conv_id long, turn long, role string, text string")
     plan = rotate_perspectives(turns)._jdf.queryExecution().optimizedPlan().toString()
