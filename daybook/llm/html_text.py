@@ -4,6 +4,7 @@ Every element of a page is a subtree with a hash. Spark counts, for each host,
 on how many pages with different articles a subtree occurs; those that recur
 are the site's template and are deleted. Elements that say what they are, such
 as menus, footers or forms, are left out also where a host has few pages.
+What an element's class says does not count if the page's article lies in it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ RECURRING = 5
 
 #: Elements that never hold a page's main text.
 LEFT_OUT = set(
-    "aside button canvas datalist dialog embed figcaption footer form head header iframe input menu meta nav noscript object "
+    "aside button canvas datalist dialog embed footer form head header iframe input menu meta nav noscript object "
     "option script select style svg template textarea title video audio".split()
 )
 #: Words in an element's class or id that say the same.
@@ -36,6 +37,11 @@ LABELS = re.compile(
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Labels that also name parts of an article, such as "section-header": inside one they count only as a whole class name, on headings never.
+HEADINGS = re.compile(r"(?<![^\s_-])(?:header|banner|masthead)(?![^\s_-])", re.IGNORECASE)
+WHOLE_HEADINGS = re.compile(r"(?<!\S)(?:header|banner|masthead)(?!\S)", re.IGNORECASE)
+#: Class names of elements that hold articles other than the page's own.
+OTHERS = re.compile(r"(?<!\S)(?:comments?|comment-list|replies|reply|related|promo|sponsored)(?!\S)", re.IGNORECASE)
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements inside a line of text; all others start a new block.
 INLINE = set(
@@ -43,12 +49,21 @@ INLINE = set(
     "sub sup time tt u var wbr".split()
 )
 #: Elements that hold the text itself: inside an article they stay, however often a site repeats them.
-TEXT = INLINE | set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr tbody thead table ul ol dl figure".split())
+TEXT = INLINE | set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote td th tr tbody thead table ul ol dl figure figcaption".split())
 #: Elements that end when the next of their kind starts.
 CLOSED_BY_NEXT = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ENDS_PARAGRAPH = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
+def _says_left_out(tag: str, named: str, in_article: bool) -> bool:
+    """Does the class, id or role of an element say that it holds no main text?"""
+    if not LABELS.search(named):
+        return False
+    if LABELS.search(HEADINGS.sub("", named)):
+        return True
+    return tag not in ("h1", "h2", "h3", "h4", "h5", "h6") and (not in_article or bool(WHOLE_HEADINGS.search(named)))
+
+
 class PageTree(HTMLParser):
     """The elements of one page in document order, and its pieces of text.
 
@@ -59,12 +74,14 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self._seed = xxhash.xxh64_intdigest(host)
         self.tags, self.parents, self.hashes = ["#page"], [-1], [xxhash.xxh64("#page", self._seed)]
-        self.left_out, self.in_article = [False], [False]
+        self.in_article = [False]
+        self._by_tag, self._by_label, self._others = [False], [False], [False]
         self.pieces: list[tuple[int, int, str]] = []  #: element, block, text
         self._open, self._block = [0], 0
         self.feed(html)
         self.close()
         self.handle_endtag("#page")
+        self.left_out = self._find_left_out()
 
     def handle_starttag(self, tag, attrs):
         if tag in ENDS_PARAGRAPH and "p" in map(self.tags.__getitem__, self._open[-3:]):
@@ -73,15 +90,16 @@ class PageTree(HTMLParser):
             self.handle_endtag(self.tags[self._open[-1]])
         parent = self._open[-1]
         named = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v)
-        out = self.left_out[parent] or (tag in LEFT_OUT or bool(named and LABELS.search(named))) and tag not in ("html", "body")
+        inside = self.in_article[parent]
         # A heading block inside an article is part of it.
-        if out and tag == "header" and self.in_article[parent]:
-            out = self.left_out[parent]
+        part = tag in ("html", "body") or inside and tag == "header"
+        self._by_tag.append(not part and tag in LEFT_OUT)
+        self._by_label.append(not part and bool(named) and _says_left_out(tag, named, inside))
+        self._others.append(self._others[parent] or self._by_tag[-1] or not part and bool(OTHERS.search(named)))
         node = len(self.tags)
         self.tags.append(tag)
         self.parents.append(parent)
         self.hashes.append(xxhash.xxh64(f"<{tag} {named}>", self._seed))
-        self.left_out.append(out)
         self.in_article.append(self.in_article[parent] or tag in ("article", "main"))
         self._block += tag not in INLINE
         if tag == "br":
@@ -114,6 +132,36 @@ class PageTree(HTMLParser):
         self.hashes[self._open[-1]].update(" ".join(data.split()))
         self.pieces.append((self._open[-1], self._block, data))
 
+    def _below(self, marked: list[bool]) -> list[bool]:
+        """The marked elements and all inside them."""
+        out = [False] * len(marked)
+        for node in range(1, len(marked)):
+            out[node] = marked[node] or out[self.parents[node]]
+        return out
+
+    def _find_left_out(self) -> list[bool]:
+        """Elements left out by tag or label; labels do not count on the main article and what it lies in."""
+        out = self._below([t or n for t, n in zip(self._by_tag, self._by_label)])
+        articles = [n for n, tag in enumerate(self.tags) if tag in ("article", "main") and not self._others[n]]
+        if not any(out[n] for n in articles):
+            return out
+        # Text of each element with all inside it, and text outside articles that stays in any case.
+        hidden, size, outside = self._below(self._by_tag), [0] * len(out), 0
+        for node, _, text in self.pieces:
+            length = len("".join(text.split()))
+            size[node] += length * (not hidden[node])
+            outside += length * (not out[node] and not self.in_article[node])
+        for node in range(len(out) - 1, 0, -1):
+            size[self.parents[node]] += size[node]
+        # An article as long as the rest is the page's own; a main element is by definition.
+        best = max(articles, key=size.__getitem__)
+        holds = {n for n in articles if self.tags[n] == "main"} | ({best} if size[best] >= outside else set())
+        for node in [*holds]:
+            while node:
+                holds.add(node)
+                node = self.parents[node]
+        return self._below([t or n and node not in holds for node, (t, n) in enumerate(zip(self._by_tag, self._by_label))])
+
     def candidates(self) -> list[bool]:
         """For each element, whether it may be template: not articles, what they lie in or text inside them, nor single words."""
         holds = [False] * len(self.tags)

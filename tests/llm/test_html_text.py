@@ -36,6 +36,22 @@ def test_few_or_copied_pages_make_no_template(spark):
     assert {r["text"] for r in extract_text(df).collect()} == {want}
 
 
+def test_labels_do_not_take_the_article_along(spark):
+    """The pages are made up."""
+    body = '<h2 class="section-header">Part</h2><p>Long enough to be the text.</p><figure><img><figcaption>A view</figcaption></figure><div class="share-box">Share</div>'
+    want = "Part\n\nLong enough to be the text.\n\nA view"
+    others = '<div class="comments"><article>A comment that is much longer than all the text of the article it was written about, and then some.</article></div>'
+    pages = [
+        f'<div class="content-sidebar-wrap"><main>{body}</main><div class="sidebar">Side</div></div>',
+        f'<div class="no-sidebar"><div id="x"><article class="post social">{body}</article></div></div>{others}',
+        f"<article>{body}</article>{others}",
+        f'<div class="widget"><article>{body}</article></div><div>Slogan</div>',
+        f'<div>{body}</div><div class="related-posts"><article>Other</article></div>',
+    ]
+    df = spark.createDataFrame([(n, f"http://{n}.org/", p) for n, p in enumerate(pages)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in extract_text(df).collect()} == {n: want for n in range(len(pages))}
+
+
 def test_odd_pages(spark):
     pages = [
         (1, None, None), (1, None, ""), (None, "x", "plain &lt;text&gt;"), (2, "http://b.org", "<p>un<b>closed <p>next</div></p>"),
