@@ -22,8 +22,8 @@ from daybook import executors
 from daybook.llm.arrays import column_function
 from daybook.llm.saved import saved, unpack
 
-#: A subtree is template if it occurs beside at least so many different articles of a host.
-RECURRING = 5
+#: A subtree is template if it occurs beside at least so many different articles of a host, and beside this share of them.
+RECURRING, SHARE = 5, 0.3
 
 #: Elements that never hold a page's main text.
 LEFT_OUT = set(
@@ -261,14 +261,16 @@ def extract_text(pages: DataFrame, html_column: str = "html", url_column: str =
     # Each page is parsed once. What follows moves its text and hashes, never its HTML.
     parsed = saved(
         pages.select(
-            F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.monotonically_increasing_id().alias("page"),
+            F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), F.monotonically_increasing_id().alias("page"), F.xxhash64(host).alias("host"),
             column_function(read_pages, PARTS_SCHEMA)(html, host).alias("p"),
-        ).select("row", "page", "p.*"),
+        ).select("row", "page", "host", "p.*"),
         "page-parts",
     )
-    subtrees = parsed.select("article", F.explode(F.concat("shown", "hidden")).alias("subtree"))
+    articles = parsed.select("host", "article").distinct().groupBy("host").agg(F.count("*").alias("articles")).where(f"articles >= {RECURRING}")
+    subtrees = parsed.select("host", "article", F.explode(F.concat("shown", "hidden")).alias("subtree"))
+    recurring = subtrees.distinct().groupBy("host", "subtree").count().where(f"count >= {RECURRING}")
     # Written out, so that the planner knows its size when it joins.
-    template = saved(subtrees.distinct().groupBy("subtree").count().where(f"count >= {RECURRING}").select("subtree"), "site-template")
+    template = saved(recurring.join(articles, "host").where(f"count >= {SHARE} * articles").select("subtree"), "site-template")
     deleted = parsed.select("page", F.explode("shown").alias("subtree")).join(template, "subtree", "left_semi")
     deleted = deleted.groupBy("page").agg(F.collect_set("subtree").alias("template"))
     # Text that lies in no such subtree stays whatever is template, so it need not meet the others in a shuffle.

@@ -52,6 +52,14 @@ def test_labels_do_not_take_the_article_along(spark):
     assert {r["page_id"]: r["text"] for r in extract_text(df).collect()} == {n: want for n in range(len(pages))}
 
 
+def test_template_stands_on_a_share_of_the_pages(spark):
+    """Five near copies among twenty pages keep their common body; what all pages have goes."""
+    body = lambda n: "<p>The same report</p>" if n < 5 else f"<p>Report {n}</p>"
+    pages = [(n, "http://a.org/", f"<div>Slogan</div><h1>Title {n}</h1><div>{body(n)}</div>") for n in range(20)]
+    got = extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in got} == {n: f"Title {n}\n\n" + ("The same report" if n < 5 else f"Report {n}") for n in range(20)}
+
+
 def test_odd_pages(spark):
     pages = [
         (1, None, None), (1, None, ""), (None, "x", "plain &lt;text&gt;"), (2, "http://b.org", "<p>un<b>closed <p>next</div></p>"),
