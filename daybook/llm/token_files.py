@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +23,83 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybook import executors, storage
-from daybook.llm.arrays import column_function, pieces, ranges
+from daybook.llm.arrays import column_function, flat_bytes, pieces, ranges
 
-#: Text bytes encoded together; each different word among them is encoded once.
+#: Text bytes encoded together.
 TEXT_BYTES = 4 << 20
+#: Memory for words whose tokens a worker remembers before it starts anew, and what each takes besides its letters.
+REMEMBERED_BYTES, WORD_BYTES = 100 << 20, 120
+#: Words given to the tokenizer at once.
+AT_ONCE = 10_000
+#: 1 for ASCII letters, 2 for punctuation that never shares a token with them, 0 for other bytes.
+KINDS = np.zeros(256, np.int8)
+KINDS[[*b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"]] = 1
+KINDS[[*b'.,;:!?()"']] = 2
 
-_loaded: dict[str, object] = {}
 
+class WordTokens:
+    """The tokens of the words met so far, so that each word is encoded once.
 
-def _tokenizer(name: str):
+    For vocabularies that drop white space and part letters from punctuation, so that a text's tokens are those of its words.
+    """
+
+    def __init__(self, tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def _forget(self) -> None:
+        self._place: dict[str, int] = {}
+        self._size = 0
+        self.ids, self.bounds = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def _learn(self, words: list[str]) -> None:
+        ids, sizes = [self.ids], []
+        for start in range(0, len(words), AT_ONCE):
+            found = [e.ids for e in self._tokenizer.encode_batch_fast(words[start : start + AT_ONCE], add_special_tokens=False)]
+            sizes += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+        self.ids = np.concatenate(ids)
+        self.bounds = np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+        self._place.update(zip(words, range(len(self._place), len(self._place) + len(words))))
+        self._size += sum(map(len, words)) + WORD_BYTES * len(words)
+
+    def places(self, words: list[str]) -> np.ndarray:
+        """Where the tokens of each of these different words lie: word k has ``ids[bounds[k]:bounds[k + 1]]``."""
+        if self._size > REMEMBERED_BYTES:
+            self._forget()
+        new = [w for w in words if w not in self._place]
+        if new:
+            self._learn(new)
+        return np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
+
+
+def _parted(texts: pa.Array) -> pa.Array:
+    """The texts with a space between letters and the punctuation beside them, so that fewer words differ."""
+    data, bounds = flat_bytes(texts)
+    kind = KINDS[data]
+    cuts = np.flatnonzero((kind[:-1] > 0) & (kind[1:] > 0) & (kind[:-1] != kind[1:])) + 1
+    data, bounds = np.insert(data, cuts, 0x20), bounds + np.searchsorted(cuts, bounds)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def encode_texts(texts: pa.Array, known: WordTokens, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all texts back to back, and the n + 1 bounds of the texts."""
+    words = pc.ascii_split_whitespace(_parted(texts))
+    coded = words.flatten().dictionary_encode()
+    word = known.places(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
+    sizes = np.diff(known.bounds)[word]
+    bounds = np.append(0, np.cumsum(sizes))[words.offsets.to_numpy() - words.offsets[0].as_py()]
+    tokens = known.ids[ranges(known.bounds[word], sizes)]
+    if end_id is not None:
+        tokens = np.insert(tokens, bounds[1:], end_id)
+        bounds = bounds + np.arange(len(bounds))
+    return tokens, bounds
+
+
+_loaded: dict[str, WordTokens] = {}
+
+
+def _known(name: str) -> WordTokens:
     if name not in _loaded:
         # One task has one core; the library would otherwise start a thread for each core of the machine.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -39,34 +108,15 @@ def _tokenizer(name: str):
         tokenizer = Tokenizer.from_file(SparkFiles.get(name))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        _loaded[name] = tokenizer
+        _loaded[name] = WordTokens(tokenizer)
     return _loaded[name]
 
 
-def encode_texts(texts: pa.Array, tokenizer, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts back to back, and the n + 1 bounds of the texts.
-
-    For vocabularies that drop white space, so that a text's tokens are those of its words.
-    """
-    words = pc.ascii_split_whitespace(texts.fill_null("").cast(pa.large_string()))
-    coded = words.flatten().dictionary_encode()
-    ids = [e.ids for e in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    sizes = np.array([len(i) for i in ids], np.int64)
-    spelled = np.array([x for i in ids for x in i], np.int64)
-    word = coded.indices.to_numpy()
-    bounds = np.append(0, np.cumsum(sizes[word]))[words.offsets.to_numpy() - words.offsets[0].as_py()]
-    tokens = spelled[ranges((np.cumsum(sizes) - sizes)[word], sizes[word])]
-    if end_id is not None:
-        tokens = np.insert(tokens, bounds[1:], end_id)
-        bounds = bounds + np.arange(len(bounds))
-    return tokens.astype(np.int32), bounds
-
-
 def write_tokens(docs: DataFrame, root: str, vocabulary: str, *, id_column: str = "doc_id", text_column: str = "text",
                  about: Sequence[str] = (), end_id: int | None = None, group_bytes: int = 32 << 20, page_rows: int = 1000) -> None:
     """Encode all texts with the tokenizer file ``vocabulary`` and write them below ``root``, in the order of their ids.
 
-    The vocabulary must drop white space. ``end_id`` is added after each text.
+    The vocabulary must drop white space and part letters from punctuation. ``end_id`` is added after each text.
     A null text is written like an empty one; rows with one id follow each
     other in no fixed order, and null ids come first. The files hold the id,
     the columns named in ``about`` and ``part``, ``start``, ``n_tokens`` and
@@ -86,7 +136,7 @@ def write_tokens(docs: DataFrame, root: str, vocabulary: str, *, id_column: str
         part, written = TaskContext.get().partitionId(), 0
         for batch in batches:
             for piece in pieces(batch, "text", TEXT_BYTES):
-                tokens, bounds = encode_texts(piece.column("text"), _tokenizer(name), end_id)
+                tokens, bounds = encode_texts(piece.column("text"), _known(name), end_id)
                 yield pa.RecordBatch.from_arrays(
                     [
                         piece.column("row"), pa.array(np.full(piece.num_rows, part, np.int32)), pa.array(written + bounds[:-1]),

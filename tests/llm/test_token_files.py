@@ -11,7 +11,8 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from daybook.llm.token_files import encode_texts, read_tokens, stored_tokens, token_checksum, write_tokens
+from daybook.llm import token_files
+from daybook.llm.token_files import WordTokens, encode_texts, read_tokens, stored_tokens, token_checksum, write_tokens
 
 
 @pytest.fixture(scope="module")
@@ -24,14 +25,18 @@ def tokenizer(vocabulary):
     return Tokenizer.from_file(vocabulary)
 
 
-def test_words_give_the_tokens_of_whole_texts(tokenizer):
+def test_words_give_the_tokens_of_whole_texts(tokenizer, monkeypatch):
     rng = random.Random(2)
-    letters = " \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ́̈eİ'sIT'LLabcß中文३1½<|endoftext|>#é😀‍"
+    letters = ".,;:!?()\" \t\n\r\x0b\x0c\x1c\x1f\x85\xa0 ́̈eİ'sIT'LLabcß中文३1½<|endoftext|>#é😀‍"
     texts = ["".join(rng.choice(letters) for _ in range(rng.randint(0, 60))) for _ in range(2000)]
     texts += [None, "", " ", "a <|endoftext|> b<|startoftext|>", "it's 'll x" * 50]
-    tokens, bounds = encode_texts(pa.array(texts), tokenizer, 1)
-    for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
-        assert tokens[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1], repr(text)
+    monkeypatch.setattr(token_files, "REMEMBERED_BYTES", 5000)
+    known = WordTokens(tokenizer)
+    for _ in range(3):
+        rng.shuffle(texts)
+        tokens, bounds = encode_texts(pa.array(texts), known, 1)
+        for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+            assert tokens[a:b].tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids + [1], repr(text)
 
 
 def stored(spark, tmp_path, vocabulary, rows, schema="doc_id long, text string, lang string", **options):
