@@ -179,13 +179,12 @@ def read_archive(
     if not storage.has_data_files(spark, root):
         return spark.createDataFrame([], out_schema)
     if format == "text":
+        cond = _partition_filter(topic, first_day, last_day)
         if keep_bom:
-            raw = read_text_lines(spark, root, TEXT_ARCHIVE_READ_SCHEMA, column="value")
+            raw = read_text_lines(spark, root, TEXT_ARCHIVE_READ_SCHEMA, column="value", where=cond)
         else:
             raw = spark.read.schema(TEXT_ARCHIVE_READ_SCHEMA).option("lineSep", "\n").text(root)
-        cond = _partition_filter(topic, first_day, last_day)
-        if cond is not None:
-            raw = raw.where(cond)
+            raw = raw if cond is None else raw.where(cond)
         return raw.select(F.col("day").cast("date").alias("day"), _stored_topic(), F.col("value").alias("content"))
     raw = spark.read.schema(PARQUET_ARCHIVE_READ_SCHEMA).parquet(root)
     cond = _partition_filter(topic, first_day, last_day)
@@ -201,22 +200,22 @@ def read_archive(
     )
 
 
-def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, column: str = "value",
+def read_text_lines(spark: SparkSession, path: str, schema: StructType, *, column: str = "value", where: Column | None = None,
                     with_file: bool = False, with_position: bool = False) -> DataFrame:
     """Read text files split on LF only, keeping a byte-order mark at the start of a file.
 
     Spark's line reader drops a leading UTF-8 byte-order mark. Every line of a
     file is followed by one LF, so a file whose size exceeds the bytes of its
     lines plus their LFs by three began with a mark; the mark is put back on
-    that file's first line, with no Python on the data path. ``with_file`` adds
+    that file's first line, with no Python on the data path. ``where`` picks
+    partitions before any file is read. ``with_file`` adds
     the path of each line's file as ``_file``; ``with_position`` also adds
     the split each line was read from (``_block``, its byte start) and a row
     id rising in file order within a split (``_rid``).
     """
+    lines = spark.read.schema(schema).option("lineSep", "\n").text(path)
     base = (
-        spark.read.schema(schema)
-        .option("lineSep", "\n")
-        .text(path)
+        (lines if where is None else lines.where(where))
         .select(
             "*",
             F.col("_metadata.file_path").alias("_file"),

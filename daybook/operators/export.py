@@ -49,12 +49,13 @@ def _part_order(path: str) -> tuple[int, int, str]:
     return (int(task.group(1)) if task else -1, int(counter.group(1)) if counter else -1, name)
 
 
-def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.DataFrame]:
+def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str, building: str) -> Iterator[pd.DataFrame]:
     """For each (archive_name, folder) row, join the folder's part files in order into one file and hash it.
 
     Each task lists its own folder, so no list of parts ever travels in a row.
-    Each attempt writes to its own temporary name and then renames it into
-    place, so a retried or speculative task never interleaves with another.
+    Each attempt writes a file of its own in the folder ``building`` and then
+    renames it into place, so a retried or speculative task never interleaves
+    with another and ``out_dir`` shows whole files only.
     """
     for pdf in batches:
         names, digests = [], []
@@ -66,7 +67,7 @@ def concat_parts(batches: Iterator[pd.DataFrame], out_dir: str) -> Iterator[pd.D
                 key=_part_order,
             )
             fs, target = storage.pyarrow_location(storage.join(out_dir, _file_name(name)))
-            staged = f"{target}.{uuid.uuid4().hex}.tmp"
+            _, staged = storage.pyarrow_location(storage.join(building, uuid.uuid4().hex))
             md5 = hashlib.md5()
             with fs.open_output_stream(staged) as out:
                 for part in parts:
@@ -109,7 +110,8 @@ def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
 
     ``rows`` holds archive_name, msg_partition, msg_offset and content.
     Returns archive_name, n_messages and file_md5 (lowercase hex MD5 of the file).
-    The slices this call wrote are removed once every file is complete.
+    Slices and unfinished files lie in a hidden folder of this call, which is
+    removed once every file is complete; an export that is cut off leaves nothing else.
     """
     spark = rows.sparkSession
     slices = storage.join(out_dir, f"_slices-{uuid.uuid4().hex}")
@@ -118,10 +120,12 @@ def export_ordered(rows: DataFrame, out_dir: str) -> DataFrame:
     if not storage.has_data_files(spark, slices):
         return spark.createDataFrame([], "archive_name string, n_messages bigint, file_md5 string")
     ship_package(spark)
+    building = storage.join(slices, "_whole")
+    storage.make_folder(spark, building)
     # An explicit number of partitions: adaptive execution would join this short list into one task.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     digests = slice_files(spark, slices).repartition(tasks, "archive_name").mapInPandas(
-        lambda it: concat_parts(it, out_dir), "archive_name string, file_md5 string"
+        lambda it: concat_parts(it, out_dir, building), "archive_name string, file_md5 string"
     )
     counts = rows.groupBy("archive_name").agg(F.count(F.lit(1)).alias("n_messages"))
     result = materialize(counts.join(digests, "archive_name").select("archive_name", "n_messages", "file_md5"),

@@ -269,7 +269,7 @@ def compact_archive(spark: SparkSession, root: str, target_bytes: int = TARGET_F
 
     Every row is kept, copies included. A partition's file count comes from its
     measured size, and rows are spread over that many files by a hash of the
-    message key, so a hot partition is written by several tasks in parallel.
+    message key and content (lines of old files have no key), so a hot partition is written by several tasks in parallel.
     """
     start_maintenance(spark, root)
     rows = stored_rows(spark, root)
@@ -280,7 +280,7 @@ def compact_archive(spark: SparkSession, root: str, target_bytes: int = TARGET_F
         .select("day", "topic", n_files.alias("n_files"))
     )
     spread = join_small(rows, sizes, ["day", "topic"]).withColumn(
-        "slot", F.pmod(F.xxhash64(*MESSAGE_KEY, "archived_ts"), F.col("n_files"))
+        "slot", F.pmod(F.xxhash64(*MESSAGE_KEY, "archived_ts", "content"), F.col("n_files"))
     )
     run_id = uuid.uuid4().hex
     staging = storage.join(root, "_staging", run_id)

@@ -100,9 +100,9 @@ def stream_lag_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch_id, topic, msg_partition, position, end_offset, lag, caught_up.
     """
     run = storage.new_run_folder(spark, "stream_lag_monitor")
-    log = read_messages(spark, table_path(tables_dir, MESSAGES_TABLE))
+    log = table_path(tables_dir, MESSAGES_TABLE)
     q = batches.archive_batches(_stream(spark, tables_dir), run, storage.join(run, "checkpoint"), trigger=AVAILABLE_NOW,
-                                log_end=lambda: partition_bounds(log))
+                                log_end=lambda: partition_bounds(read_messages(spark, log)))
     q.awaitTermination()
     return batches.lag_reports(spark, run).withColumn("caught_up", F.col("lag") == 0)
 

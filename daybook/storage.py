@@ -79,6 +79,20 @@ def list_folders(spark: SparkSession, path: str) -> list[tuple[str, str]]:
     ]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it; one that exists is left as it is."""
+    fs, p = _fs_and_path(spark, path)
+    fs.mkdirs(p)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to ``target``, which must not exist yet."""
+    fs, p = _fs_and_path(spark, path)
+    new = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if fs.exists(new) or not fs.rename(p, new):
+        raise FileExistsError(f"{path} cannot be moved to {target}")
+
+
 def join(*parts: str) -> str:
     """Join path parts with single slashes, keeping any scheme of the first part."""
     head, *rest = parts

@@ -72,7 +72,7 @@ def archive_batches(messages: DataFrame, root: str, checkpoint: str, *, trigger:
             write_batch_once(rows, folder("archive"), *PARTITION_COLUMNS)
             write_batch_once(split_rejects(batch)[1], folder("rejects"))
             if log_end is not None:
-                earlier = _batches(batch.sparkSession, storage.join(root, "lag"), LAG_SCHEMA).where(F.col("batch_id") == batch_id - 1)
+                earlier = _batches(batch.sparkSession, storage.join(root, "lag", f"batch_id={batch_id - 1}"), LAG_SCHEMA)
                 write_batch_once(partition_lag(batch, earlier, log_end()), folder("lag"))
             write_batch_once(batch.agg(*batch_counts_columns("arrival_ts")), folder("reports"))
         except Exception:

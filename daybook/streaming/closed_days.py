@@ -32,38 +32,36 @@ EXPORT_SCHEMA = StructType(
         StructField("file_md5", StringType()),
     ]
 )
-ROWS_SCHEMA = "msg_partition int, msg_offset bigint, content string, batch_id bigint, day string, topic string"
-DAYS_SCHEMA = "day date, topic string, batch_id bigint"
+ROWS_SCHEMA = "msg_partition int, msg_offset bigint, content string, day string, topic string, batch_id bigint"
+DAYS_SCHEMA = "day date, topic string"
 
 
-def days_to_export(days: DataFrame, batch_id: int) -> DataFrame:
+def days_to_export(touched: DataFrame, before: DataFrame) -> DataFrame:
     """(day, topic) of the files to build after a batch: days it closed, and closed days it added rows to.
 
-    ``days`` lists the days and topics of each batch so far.
+    ``touched`` has the days and topics of the batch, ``before`` each topic's latest day before it.
     """
-    upto = days.where(F.col("batch_id") <= batch_id)
-    ends = upto.groupBy("topic").agg(
-        F.max("day").alias("latest"), F.max(F.when(F.col("batch_id") < batch_id, F.col("day"))).alias("before")
-    )
-    seen = upto.groupBy("day", "topic").agg(F.max("batch_id").alias("touched"))
-    changed = (F.col("touched") == batch_id) | (F.col("day") == F.col("before"))
-    return seen.join(ends, "topic").where((F.col("day") < F.col("latest")) & changed).select("day", "topic")
+    newest = touched.groupBy("topic").agg(F.max("day").alias("newest"))
+    ends = before.withColumnRenamed("day", "end").join(newest, "topic", "full").select("topic", "end", F.greatest("end", "newest").alias("latest"))
+    closed = ends.where("end < latest").select(F.col("end").alias("day"), "topic")
+    late = touched.join(ends, "topic").where("day < latest").select("day", "topic")
+    return closed.union(late).distinct()
 
 
-def _export(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
-    due = materialize(days_to_export(spark.read.schema(DAYS_SCHEMA).parquet(storage.join(root, "days")), batch_id))
+def _export(spark: SparkSession, root: str, due: DataFrame, batch_id: int) -> DataFrame:
+    """Build the files of the days ``due``; only their folders are listed and read."""
+    stored = storage.join(root, "rows")
     dates = [r["day"] for r in due.select("day").distinct().toLocalIterator()]
     result = spark.createDataFrame([], EXPORT_SCHEMA)
     # File names have two digits for the year, so each century has its own folder.
     for century in sorted({day.year // 100 for day in dates}):
-        wanted = [str(day) for day in dates if day.year // 100 == century]
-        rows = spark.read.schema(ROWS_SCHEMA).parquet(storage.join(root, "rows"))
-        rows = rows.where(F.col("day").isin(wanted) & (F.col("batch_id") <= batch_id))
+        wanted = [day for day in dates if day.year // 100 == century]
+        rows = spark.read.schema(ROWS_SCHEMA).option("basePath", stored).parquet(*[storage.join(stored, f"day={day}") for day in wanted])
+        rows = rows.where(F.col("batch_id") <= batch_id)
         rows = rows.withColumns({"day": F.col("day").cast("date"), "topic": F.coalesce("topic", F.lit(""))})
         named = rows.join(due, ["day", "topic"], "left_semi").withColumn("archive_name", archive_name("day", "topic"))
         files = export_ordered(named, storage.join(root, "files", f"{century:02d}xx"))
-        names = due.where(F.col("day").isin([d for d in dates if d.year // 100 == century]))
-        names = names.withColumn("archive_name", archive_name("day", "topic"))
+        names = due.where(F.col("day").isin(wanted)).withColumn("archive_name", archive_name("day", "topic"))
         result = result.unionByName(names.join(files, "archive_name").select(*EXPORT_SCHEMA.fieldNames()))
     return result
 
@@ -74,18 +72,30 @@ def export_closed_days(messages: DataFrame, root: str, checkpoint: str, *, trigg
 
     Stored rows lie in ``root/rows``; ``exported_days`` lists the files.
     """
-    guard_batches(messages.sparkSession, storage.join(root, "days"), checkpoint)
+    guard_batches(messages.sparkSession, storage.join(root, "latest"), checkpoint)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        def folder(kind: str) -> str:
-            return storage.join(root, kind, f"batch_id={batch_id}")
+        spark = batch.sparkSession
 
-        if storage.is_committed(batch.sparkSession, folder("exports")):
+        def folder(kind: str, number: int = batch_id) -> str:
+            return storage.join(root, kind, f"batch_id={number}")
+
+        if storage.is_committed(spark, folder("exports")):
             return
-        rows = to_archive_rows(batch, keep=("msg_partition", "msg_offset"))
-        write_batch_once(cluster_by_partition(rows), folder("rows"), *PARTITION_COLUMNS)
+        rows = to_archive_rows(batch, keep=("msg_partition", "msg_offset")).withColumn("batch_id", F.lit(batch_id))
+        # A repeated batch has the same days and topics, so it replaces what a first attempt left.
+        cluster_by_partition(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            *PARTITION_COLUMNS, "batch_id"
+        ).parquet(storage.join(root, "rows"))
         write_batch_once(rows.select(*PARTITION_COLUMNS).distinct(), folder("days"))
-        write_batch_once(_export(batch.sparkSession, root, batch_id), folder("exports"))
+        touched = spark.read.schema(DAYS_SCHEMA).parquet(folder("days"))
+        before = spark.createDataFrame([], DAYS_SCHEMA)
+        if batch_id:
+            before = spark.read.schema(DAYS_SCHEMA).parquet(folder("latest", batch_id - 1))
+        latest = touched.unionByName(before).groupBy("topic").agg(F.max("day").alias("day"))
+        write_batch_once(latest, folder("latest"))
+        due = materialize(days_to_export(touched, before), "days-due")
+        write_batch_once(_export(spark, root, due, batch_id), folder("exports"))
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(store)
     if query_name:

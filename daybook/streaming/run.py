@@ -10,9 +10,9 @@ from __future__ import annotations
 import argparse
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from daybook.sources.kafka import read_broker, starting_offsets_json
+from daybook.sources.kafka import broker_positions, read_broker, starting_offsets_json
 from daybook.sources.positions import committed_positions, group_start_positions, pinned_positions, start_from
 from daybook.sources.subscribe import subscribe, subscribe_pattern
 from daybook.sources.tables import read_commits, read_messages, read_topics
@@ -49,17 +49,24 @@ def start_archiver(
     committed positions; those positions are pinned beside the checkpoint and
     reused on every restart and by every output. A broker wants a position for
     each partition of the named topics, so it refuses a group that lacks one.
+    Without a group, ``starting_offsets`` ``"latest"`` or ``"earliest"`` is
+    looked up once and pinned in the same way, so all outputs of a broker hold
+    the same messages.
     """
     if (messages is None) == (bootstrap_servers is None):
         raise ValueError("give exactly one of messages or bootstrap_servers")
     if (commits is None) != (group_id is None):
         raise ValueError("give both commits and group_id, or neither")
     if bootstrap_servers is not None:
-        if commits is not None:
-            positions = pinned_positions(
-                spark, checkpoint,
-                lambda: committed_positions(read_commits(spark, commits), group_id).withColumnRenamed("next_offset", "start_offset"),
-            )
+        if commits is not None or starting_offsets in ("latest", "earliest"):
+            def start() -> DataFrame:
+                if commits is None:
+                    return broker_positions(spark, bootstrap_servers, topics=topics, pattern=pattern, start=starting_offsets,
+                                            options=broker_options)
+                positions = committed_positions(read_commits(spark, commits), group_id)
+                return positions.withColumnRenamed("next_offset", "start_offset")
+
+            positions = pinned_positions(spark, checkpoint, start)
             positions = subscribe(positions, topics) if topics else subscribe_pattern(positions, pattern)
             starting_offsets = starting_offsets_json(positions)
         stream = read_broker(spark, bootstrap_servers, topics=topics, pattern=pattern, starting_offsets=starting_offsets,

@@ -169,3 +169,42 @@ def test_reports_are_kept_and_a_repeated_batch_counts_once(spark, tmp_path):
     archive_batches(read_messages(spark, landing, streaming=True), root, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
     assert sorted(map(tuple, batch_reports(spark, root).collect())) == want
     assert spark.read.parquet(storage.join(root, "archive")).count() == 2
+
+
+def test_an_export_that_is_cut_off_shows_no_file(spark, tmp_path, monkeypatch):
+    """The first file breaks off while it is written, as if its task had been killed."""
+    import pandas as pd
+
+    from daybook.operators import export
+
+    out, parts = tmp_path / "out", tmp_path / "out/_slices-1/archive_name=01-06-15_a"
+    parts.mkdir(parents=True)
+    (parts / "part-00000-x.txt").write_text("line\n")
+    (tmp_path / "out/_slices-1/_whole").mkdir()
+
+    def killed():
+        raise InterruptedError
+
+    monkeypatch.setattr(export.hashlib, "md5", lambda: type("Digest", (), {"update": lambda self, chunk: killed()})())
+    with pytest.raises(InterruptedError):
+        list(export.concat_parts(iter([pd.DataFrame({"archive_name": ["01-06-15_a"], "folder": [str(parts)]})]), str(out), str(out / "_slices-1/_whole")))
+    assert list((out / "_slices-1/_whole").iterdir()) and [p.name for p in out.iterdir()] == ["_slices-1"]
+
+
+def test_lag_is_measured_against_the_log_as_it_is_then(spark, tmp_path, monkeypatch):
+    """The log grows after the archiver has listed it for its first batch."""
+    tables = tmp_path / "tables"
+    log = str(tables / "topic_messages.parquet")
+    spark.createDataFrame([message(n, 1, b"m") for n in range(3)], MESSAGE_SCHEMA).write.parquet(log)
+    ends = []
+
+    def start(stream, root, checkpoint, *, log_end, **options):
+        ends.append(log_end().first()["end_offset"])
+        spark.createDataFrame([message(7, 1, b"m")], MESSAGE_SCHEMA).write.mode("append").parquet(log)
+        ends.append(log_end().first()["end_offset"])
+        raise InterruptedError
+
+    monkeypatch.setattr(stream_queries.batches, "archive_batches", start)
+    with pytest.raises(InterruptedError):
+        stream_queries.stream_lag_monitor(spark, str(tables))
+    assert ends == [3, 8]

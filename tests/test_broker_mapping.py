@@ -45,6 +45,50 @@ def test_broker_lag_from_progress():
     assert all(r["batch_id"] == 7 for r in rows)
 
 
+def test_outputs_of_a_broker_start_at_one_position_and_keep_it(spark, tmp_path, monkeypatch):
+    """The broker is replaced by a made-up listing, whose end moves on between two starts."""
+    import pytest
+
+    from daybook.schemas import POSITION_SCHEMA
+    from daybook.streaming import run
+
+    ends, asked = iter([10, 99]), []
+    monkeypatch.setattr(run, "broker_positions", lambda *a, **k: spark.createDataFrame([("a", 0, next(ends))], POSITION_SCHEMA))
+
+    def record(*args, **options):
+        asked.append(json.loads(options["starting_offsets"]))
+        raise InterruptedError
+
+    monkeypatch.setattr(run, "read_broker", record)
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            run.start_archiver(spark, archive=str(tmp_path / "text"), exact_archive=str(tmp_path / "exact"), topics=["a"],
+                               rejects=str(tmp_path / "rejects"), checkpoint=str(tmp_path / "checkpoint"), bootstrap_servers="broker:9092")
+    assert asked == [{"a": {"0": 10}}] * 2
+
+
+def test_group_resumes_on_a_broker(spark, tmp_path, monkeypatch):
+    """Made-up broker topics: only the unread offsets are asked for."""
+    from daybook.operators.groups import resume_group
+    from daybook.schemas import COMMIT_SCHEMA, MESSAGE_SCHEMA
+    from daybook.sources import kafka
+
+    asked = []
+
+    def read(session, servers, *, starting_offsets, ending_offsets, **options):
+        asked.append((json.loads(starting_offsets), json.loads(ending_offsets), options["options"]))
+        at = dt.datetime(2015, 6, 1)
+        return session.createDataFrame([("a", 0, n, at, 1, None, b"m") for n in range(3, 7)], MESSAGE_SCHEMA)
+
+    monkeypatch.setattr(kafka, "read_broker", read)
+    monkeypatch.setattr(kafka, "broker_positions", lambda s, *a, **k: s.createDataFrame([("a", 0, 9)], kafka.POSITION_SCHEMA))
+    commit = {"group_id": "g", "topic": "a", "msg_partition": 0, "next_offset": 3, "committed_ts": dt.datetime(2015, 6, 1)}
+    commits = spark.createDataFrame([tuple(commit.get(c) for c in COMMIT_SCHEMA.fieldNames())], COMMIT_SCHEMA)
+    topics = kafka.BrokerTopics("broker:9092", ("a",), {"kafka.security.protocol": "SSL"})
+    assert tuple(resume_group(topics, commits, "g", str(tmp_path), max_offsets=4).first()) == ("a", 0, 3, 4, 0, 7)
+    assert asked[0] == ({"a": {"0": 3}}, {"a": {"0": 7}}, {"kafka.security.protocol": "SSL"})
+
+
 def test_broker_archiver_starts_at_the_groups_positions(spark, tmp_path, monkeypatch):
     """Made-up commits for the test; the broker source itself is replaced by a recorder of its options."""
     import datetime as dt
