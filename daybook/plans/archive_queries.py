@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook import storage
 from daybook.functions.days import archive_name, on_utc_day, wall_time
 from daybook.functions.text import decode_payload
-from daybook.operators import flat, maintenance, readings, terms
+from daybook.operators import erasure, flat, maintenance, readings, terms
 from daybook.operators.archive import read_archive, write_archive, write_rejects
 from daybook.operators.export import export_ordered
 from daybook.operators.groups import resume_group
@@ -42,6 +42,7 @@ READ_LAST_DAY = "2015-06-23"
 REWRITE_DAY = "2015-06-22"
 ARCHIVER_GROUP = "archiver"
 SENSOR_TOPICS = "sensor."
+ERASED_KEY = b"gw-central-01"
 
 MESSAGE_KEY = ["topic", "msg_partition", "msg_offset"]
 
@@ -491,3 +492,14 @@ def archive_term_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = storage.join(storage.new_run_folder(spark, "archive_term_index"), "terms")
     terms.write_term_index(to_archive_rows(_messages(spark, tables_dir)), index)
     return spark.read.parquet(index)
+
+
+def archive_erase_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all messages with their keys, erase one key from archive and rejects, and return what is left.
+
+    The archive is this run's own, so the run may replace its files.
+    """
+    root = storage.new_run_folder(spark, "archive_erase_key")
+    erasure.write_keyed_archive(_messages(spark, tables_dir), root)
+    erasure.erase_key(spark, root, ERASED_KEY, lambda new, old: storage.replace_own(spark, new, old))
+    return erasure.read_keyed_archive(spark, root)

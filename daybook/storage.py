@@ -93,6 +93,38 @@ def move(spark: SparkSession, path: str, target: str) -> None:
         raise FileExistsError(f"{path} cannot be moved to {target}")
 
 
+def from_uri(spark: SparkSession, uri: str) -> str:
+    """The path of a file from the address that Spark's file metadata gives, in which special characters are escaped."""
+    jvm = spark.sparkContext._jvm
+    return str(jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString())
+
+
+def only_file(spark: SparkSession, folder: str) -> str:
+    """Path of the one data file in ``folder``."""
+    fs, p = _fs_and_path(spark, folder)
+    names = [str(s.getPath().toString()) for s in fs.listStatus(p) if str(s.getPath().getName())[0] not in "._"]
+    if len(names) != 1:
+        raise ValueError(f"{folder} holds {len(names)} data files")
+    return names[0]
+
+
+def replace_own(spark: SparkSession, new: str | None, old: str) -> None:
+    """Put the file ``new`` in the place of ``old`` in one step; without ``new``, remove ``old``.
+
+    Like ``remove_own``, only for files that the calling job made earlier in the same run.
+    """
+    if new is None:
+        remove_own(spark, old)
+        return
+    _, source = _fs_and_path(spark, new)
+    _, target = _fs_and_path(spark, old)
+    sc = spark.sparkContext
+    rename = sc._jvm.org.apache.hadoop.fs.Options.Rename
+    how = sc._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(target.toUri(), sc._jsc.hadoopConfiguration()).rename(source, target, how)
+
+
 def join(*parts: str) -> str:
     """Join path parts with single slashes, keeping any scheme of the first part."""
     head, *rest = parts
