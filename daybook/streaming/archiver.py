@@ -15,7 +15,7 @@ source.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -227,13 +227,14 @@ def start_sinks(run: ArchiveRun, messages: DataFrame, archives: Mapping[str, str
 
 
 def copy_stream(rows: DataFrame, path: str, checkpoint: str, *, trigger: str = "1 minute",
-                format: str = "parquet", query_name: str | None = None) -> StreamingQuery:
+                format: str = "parquet", query_name: str | None = None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append a stream's rows unchanged to a file sink with exactly-once delivery."""
     guard_checkpoint(rows.sparkSession, path, checkpoint)
     writer = (
         rows.writeStream.format(format)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
+        .partitionBy(*partition_by)
         .outputMode("append")
     )
     if query_name:
