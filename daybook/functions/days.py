@@ -74,3 +74,8 @@ def instant_to_utc(instant: Column | str) -> Column:
     """Instant (``TIMESTAMP``) column to UTC wall time (``TIMESTAMP_NTZ``)."""
     col = as_column(instant)
     return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def utc_to_instant(ts: Column | str) -> Column:
+    """The instant of a UTC wall time without zone, whatever the session's zone."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), as_column(ts)))

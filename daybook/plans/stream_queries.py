@@ -16,7 +16,7 @@ from daybook.functions.text import decode_payload
 from daybook.operators.archive import read_archive
 from daybook.sources.positions import partition_bounds
 from daybook.sources.tables import MESSAGES_TABLE, read_messages, table_path
-from daybook.streaming import batches, closed_days, running
+from daybook.streaming import batches, closed_days, matching, running, silence
 from daybook.streaming.archiver import AVAILABLE_NOW
 
 COUNTS_SCHEMA = StructType(
@@ -127,3 +127,22 @@ def stream_key_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return states.where("value IS NOT NULL").select(
         "topic", "msg_partition", "key", "msg_offset", "arrival_ts", decode_payload("value", "UTF-8").alias("content")
     )
+
+
+def topic_silence_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times of over ten minutes in which a topic partition received nothing, by the broker's clock."""
+    run = storage.new_run_folder(spark, "topic_silence_alarm")
+    silence.watch_silence(_stream(spark, tables_dir), run, storage.join(run, "checkpoint"), trigger=AVAILABLE_NOW).awaitTermination()
+    return silence.silence_alarms(spark, run)
+
+
+def cross_topic_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each application error with the number of clicks of the same client in the hour before it, and the last of them."""
+    run = storage.new_run_folder(spark, "cross_topic_match")
+    errors, clicks = (_stream(spark, tables_dir).where(F.col("topic") == topic) for topic in ("app.error", "app.click"))
+    for query in matching.match_before(errors, clicks, run, storage.join(run, "checkpoint"), trigger=AVAILABLE_NOW):
+        query.awaitTermination()
+    return matching.matched_events(spark, run).select(
+        "msg_partition", "msg_offset", "key", F.col("arrival_ts").alias("error_ts"), decode_payload("value", "UTF-8").alias("error_text"),
+        F.col("n_matches").alias("n_clicks"), F.col("latest.arrival_ts").alias("click_ts"), decode_payload("latest.value", "UTF-8").alias("click_text"),
+    )
