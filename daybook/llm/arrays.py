@@ -52,6 +52,17 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
         start = stop
 
 
+def in_pieces(function: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """``function`` of a text column and others, applied to a piece at a time, so that few texts are unpacked at once."""
+
+    def run(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        columns = [texts, *others]
+        batch = pa.RecordBatch.from_arrays(columns, ["text", *map(str, range(len(others)))])
+        return pa.concat_arrays([function(*piece.columns) for piece in pieces(batch, "text")] or [function(*columns)])
+
+    return run
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts back to back, and the n + 1 row bounds; a null text has no bytes."""
     texts = texts.cast(pa.large_string())

@@ -34,8 +34,10 @@ ANY_SCRIPT = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", S=SPACE))
 #: The same up to U+024F, where the classes are short enough to write out; several times as fast.
 LATIN = re.compile(SPLIT.format(L=r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", N=r"0-9\xb2\xb3\xb9\xbc-\xbe", S=r"\t-\r \x85\xa0"))
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
-#: Words whose tokens a worker remembers, and arcs whose existence it does.
-REMEMBERED = 250_000
+#: Arcs that a worker remembers, and letters of the words whose tokens it remembers; each word counts WORD_LETTERS more.
+REMEMBERED, REMEMBERED_LETTERS, WORD_LETTERS = 250_000, 24 << 20, 150
+#: Decoded letters unpacked at once.
+LETTERS_AT_ONCE = 1 << 18
 
 
 def byte_letters() -> dict[str, int]:
@@ -71,6 +73,7 @@ class TokenAutomaton:
             self._reach[label[:3]] = max(self._reach.get(label[:3], 0), len(label))
         self._split_added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
         self._words: dict[str, tuple[int, ...]] = {}
+        self._letters = 0
         self._arcs: dict[tuple[int, int], bool] = {}
         self._joined: dict[tuple[int, int], int] = {}
         #: For a joined token: when its gadget was added, and the two tokens whose arcs it took over.
@@ -151,10 +154,12 @@ class TokenAutomaton:
 
     def _encode_plain(self, text: str) -> list[int]:
         known, words = self._words, (ANY_SCRIPT if BEYOND_LATIN.search(text) else LATIN).findall(text)
-        if len(known) > REMEMBERED:
+        if self._letters > REMEMBERED_LETTERS:
             known.clear()
+            self._letters = 0
         for word in {*words}.difference(known):
             known[word] = self.path(word.encode())
+            self._letters += len(word) + WORD_LETTERS
         return [*chain.from_iterable(map(known.__getitem__, words))]
 
 
@@ -200,7 +205,14 @@ def decode(encoded: DataFrame, vocabulary: str, ids_column: str = "ids") -> Data
 
     def run(ids: pa.Array) -> pa.Array:
         labels = _load(name, arc_labels)
-        return pa.array([spell(labels, x.values.to_numpy().tolist()) if x.is_valid else "" for x in ids], pa.string())
+        parts, part, size = [], [], 0
+        for x in ids:
+            part.append(spell(labels, x.values.to_numpy().tolist()) if x.is_valid else "")
+            size += len(part[-1])
+            if size > LETTERS_AT_ONCE:
+                parts.append(pa.array(part, pa.string()))
+                part, size = [], 0
+        return pa.concat_arrays([*parts, pa.array(part, pa.string())])
 
     return encoded.withColumn("decoded", column_function(run, "string")(F.col(f"`{ids_column}`")))
 

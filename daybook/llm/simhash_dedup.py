@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import executors
-from daybook.llm.arrays import column_function
+from daybook.llm.arrays import column_function, in_pieces
 from daybook.llm.components import components
 from daybook.llm.saved import Saved, same_text, saved, unpack, with_row
 
@@ -170,7 +170,7 @@ def near_duplicates(
     back as often as they came.
     """
     executors.ship_package(docs.sparkSession)
-    marks = column_function(lambda texts: pa.array([fingerprint(t, shingle) for t in texts.to_pylist()], pa.int64()), "long")
+    marks = column_function(in_pieces(lambda texts: pa.array([fingerprint(t, shingle) for t in texts.to_pylist()], pa.int64())), "long")
     text = F.col(f"`{text_column}`").cast("string")
     table = saved(
         docs.select(F.col(f"`{id_column}`").alias("doc"), F.xxhash64(text).alias("digest"), marks(text).alias("fingerprint")),

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm.arrays import column_function, map_arrow
+from daybook.llm.arrays import column_function, in_pieces, map_arrow
 from daybook.llm.repeats import repeated_runs, window_runs
 from daybook.llm.saved import same_text, saved, unpack, with_row
 
@@ -97,7 +97,7 @@ def _cut(window: int):
             ["text", "n_words", "n_removed"],
         )
 
-    return column_function(cut, "text string, n_words long, n_removed long")
+    return column_function(in_pieces(cut), "text string, n_words long, n_removed long")
 
 
 def remove_repeated_passages(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook import executors
-from daybook.llm.arrays import column_function, map_arrow
+from daybook.llm.arrays import column_function, in_pieces, map_arrow
 from daybook.llm.repeats import repeated_runs, window_runs
 from daybook.llm.saved import same_text, saved, unpack, with_row
 
@@ -170,7 +170,7 @@ def _cut(width: int):
             ["kept", "n_bytes", "n_removed", "n_spans"],
         )
 
-    return column_function(cut, "kept binary, n_bytes long, n_removed long, n_spans long")
+    return column_function(in_pieces(cut), "kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def remove_repeated_bytes(
