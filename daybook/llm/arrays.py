@@ -32,13 +32,25 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from function(batch)
+            give_back()
 
     return df.mapInArrow(run, schema)
 
 
+def give_back() -> None:
+    """Return free Arrow memory to the system; a worker would keep the most that any batch took."""
+    pa.default_memory_pool().release_unused()
+
+
 def column_function(function: Callable, kind: str) -> Callable:
     """An Arrow UDF that runs once per row: Spark may repeat deterministic ones in every filter on their result."""
-    return F.arrow_udf(function, kind).asNondeterministic()
+
+    def run(*columns: pa.Array) -> pa.Array:
+        out = function(*columns)
+        give_back()
+        return out
+
+    return F.arrow_udf(run, kind).asNondeterministic()
 
 
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
