@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from daybook import executors
 from daybook.llm.arrays import column_function, pieces
+from daybook.llm.saved import saved
 
 #: Split pattern of byte-level BPE vocabularies, over letters, numbers and white space.
 SPLIT = "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -217,6 +218,11 @@ def decode(encoded: DataFrame, vocabulary: str, ids_column: str = "ids") -> Data
     return encoded.withColumn("decoded", column_function(run, "string")(F.col(f"`{ids_column}`")))
 
 
+def round_trip(docs: DataFrame, vocabulary: str, text_column: str = "text") -> DataFrame:
+    """Add ``ids`` and ``decoded``. The tokens are stored in between, so that no executor needs workers for both at once."""
+    return decode(saved(encode(docs, vocabulary, text_column), "encoded"), vocabulary)
+
+
 def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and fingerprint of each document's tokens, and a fingerprint of the text they decode to.
 
@@ -224,7 +230,7 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, vocabulary), vocabulary).select(
+    return round_trip(docs, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
