@@ -7,6 +7,8 @@ from Parquet, and the folder of the tables it may consult.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,21 @@ from daybook.llm import bpe, decontaminate, quality, simhash_dedup, substring_de
 from daybook.llm.saved import saved
 
 
+#: Texts handed to Python at once; the usual 10,000 long ones would take hundreds of megabytes on both sides.
+BATCH_ROWS = 1000
+
+
+def small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The stage, after setting the session's Arrow batches to ``BATCH_ROWS``."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are neither junk nor toxic, by models trained on the labelled ones among them."""
     models = quality.train_models(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -42,7 +59,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether decoding them gives its text back."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary), vocabulary)
+    encoded = bpe.round_trip(docs.select("doc_id", "text"), vocabulary)
     return encoded.select(
         "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
@@ -50,11 +67,11 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 STAGES = [
-    ("quality", drop_junk),
-    ("near_duplicates", drop_near_duplicates),
-    ("repeated_passages", cut_repeated_passages),
-    ("benchmark_leaks", drop_benchmark_leaks),
-    ("tokens", encode_documents),
+    ("quality", small_batches(drop_junk)),
+    ("near_duplicates", small_batches(drop_near_duplicates)),
+    ("repeated_passages", small_batches(cut_repeated_passages)),
+    ("benchmark_leaks", small_batches(drop_benchmark_leaks)),
+    ("tokens", small_batches(encode_documents)),
 ]
 
 
