@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from daybook import storage
 from daybook.functions.days import archive_name, day_label, local_day
 from daybook.functions.text import SUPPORTED_CHARSETS, canonical_charset, decode_payload
-from daybook.operators import log_checks
+from daybook.operators import disorder, group_progress, log_checks, templates
 from daybook.operators.joins import join_small
 from daybook.operators.prepare import to_archive_rows
 from daybook.sources import positions
@@ -524,3 +524,42 @@ def group_catchup_eta(spark: SparkSession, tables_dir: str) -> DataFrame:
         "group_id", "topic", "msg_partition", "next_offset", "end_offset",
         lag.alias("lag"), rate.alias("offsets_per_second"), eta.alias("eta_seconds"),
     )
+
+
+def payload_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message patterns of each topic, with variable words masked, and how many messages have each."""
+    return templates.payload_templates(_messages(spark, tables_dir))
+
+
+COMMIT_STATE_AT_ARRIVAL_SQL = """
+WITH m AS (SELECT DISTINCT topic, msg_partition, msg_offset, arrival_ts FROM topic_messages
+           WHERE topic IS NOT NULL AND arrival_ts IS NOT NULL),
+c AS (SELECT topic, msg_partition, committed_ts, max(next_offset) AS next_offset FROM group_offsets
+      WHERE group_id = 'archiver' GROUP BY topic, msg_partition, committed_ts)
+SELECT m.topic, m.msg_partition, m.msg_offset, m.arrival_ts, c.next_offset, c.committed_ts,
+       CASE WHEN c.next_offset IS NOT NULL THEN greatest(m.msg_offset - c.next_offset, 0) END AS backlog
+FROM m ASOF LEFT JOIN c ON m.topic = c.topic AND m.msg_partition = c.msg_partition AND m.arrival_ts >= c.committed_ts
+"""
+
+
+def commit_state_at_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the archiver's group had got when each message arrived."""
+    return group_progress.commit_state_at_arrival(_messages(spark, tables_dir), _commits(spark, tables_dir), RESUMING_GROUP)
+
+
+ARRIVAL_DISORDER_SQL = """
+WITH m AS (SELECT DISTINCT topic, msg_partition, msg_offset, arrival_ts FROM topic_messages
+           WHERE topic IS NOT NULL AND arrival_ts IS NOT NULL),
+n AS (SELECT topic, msg_partition, count(*) AS n_messages FROM m GROUP BY topic, msg_partition),
+d AS (SELECT a.topic, a.msg_partition, count(*) AS n_disordered FROM m a JOIN m b
+      ON a.topic = b.topic AND a.msg_partition = b.msg_partition AND a.msg_offset < b.msg_offset AND a.arrival_ts > b.arrival_ts
+      GROUP BY a.topic, a.msg_partition)
+SELECT n.topic, n.msg_partition, n_messages, coalesce(n_disordered, 0) AS n_disordered,
+       CASE WHEN n_messages > 1 THEN coalesce(n_disordered, 0) / (n_messages::DOUBLE * (n_messages - 1) / 2) END AS share
+FROM n LEFT JOIN d ON n.topic = d.topic AND n.msg_partition = d.msg_partition
+"""
+
+
+def arrival_disorder(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many pairs of messages of each partition have their times out of order."""
+    return disorder.arrival_disorder(_messages(spark, tables_dir))
