@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook import storage
 from daybook.functions.days import archive_name, on_utc_day, wall_time
 from daybook.functions.text import decode_payload
-from daybook.operators import erasure, flat, maintenance, readings, terms
+from daybook.operators import erasure, flat, layout, maintenance, readings, terms
 from daybook.operators.archive import read_archive, write_archive, write_rejects
 from daybook.operators.export import export_ordered
 from daybook.operators.groups import resume_group
@@ -503,3 +503,10 @@ def archive_erase_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     erasure.write_keyed_archive(_messages(spark, tables_dir), root)
     erasure.erase_key(spark, root, ERASED_KEY, lambda new, old: storage.replace_own(spark, new, old))
     return erasure.read_keyed_archive(spark, root)
+
+
+def archive_clustered_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archived messages, laid out for look-ups by key and by time, with the file that holds each."""
+    root = storage.new_run_folder(spark, "archive_clustered_layout")
+    layout.write_clustered(_messages(spark, tables_dir), root)
+    return layout.read_clustered(spark, root)

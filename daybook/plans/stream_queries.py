@@ -16,7 +16,7 @@ from daybook.functions.text import decode_payload
 from daybook.operators.archive import read_archive
 from daybook.sources.positions import partition_bounds
 from daybook.sources.tables import MESSAGES_TABLE, read_messages, table_path
-from daybook.streaming import batches, closed_days, matching, running, silence
+from daybook.streaming import batches, closed_days, matching, running, sessions, silence
 from daybook.streaming.archiver import AVAILABLE_NOW
 
 COUNTS_SCHEMA = StructType(
@@ -146,3 +146,11 @@ def cross_topic_match(spark: SparkSession, tables_dir: str) -> DataFrame:
         "msg_partition", "msg_offset", "key", F.col("arrival_ts").alias("error_ts"), decode_payload("value", "UTF-8").alias("error_text"),
         F.col("n_matches").alias("n_clicks"), F.col("latest.arrival_ts").alias("click_ts"), decode_payload("latest.value", "UTF-8").alias("click_text"),
     )
+
+
+def device_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of activity of each message key, parted by pauses of over half an hour."""
+    run = storage.new_run_folder(spark, "device_sessions")
+    root = storage.join(run, "activity")
+    sessions.record_sessions(_stream(spark, tables_dir), root, storage.join(run, "checkpoint"), trigger=AVAILABLE_NOW).awaitTermination()
+    return sessions.recorded_sessions(spark, root)

@@ -8,6 +8,8 @@ and reports which were raised, ended or withdrawn.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,13 +31,17 @@ def _later(time: str, minutes: int) -> Column:
     return F.timestamp_add("MINUTE", F.lit(minutes), F.col(time))
 
 
-def merge_spans(spans: DataFrame, minutes: int) -> DataFrame:
-    """Join spans of a partition that overlap or are at most ``minutes`` apart."""
-    by_begin = Window.partitionBy(*PARTITION_KEY).orderBy("begin", "end")
+def numbered_spans(spans: DataFrame, keys: Sequence[str], minutes: int) -> DataFrame:
+    """Add ``span``, the same number for spans of a key that overlap or are at most ``minutes`` apart."""
+    by_begin = Window.partitionBy(*keys).orderBy("begin", "end")
     before = F.max("end").over(by_begin.rowsBetween(Window.unboundedPreceding, -1))
     starts = spans.withColumn("before", before).withColumn("new", F.when(F.col("begin") <= _later("before", minutes), 0).otherwise(1))
-    numbered = starts.withColumn("span", F.sum("new").over(by_begin.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy(*PARTITION_KEY, "span").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("span")
+    return starts.withColumn("span", F.sum("new").over(by_begin.rowsBetween(Window.unboundedPreceding, 0))).drop("before", "new")
+
+
+def merge_spans(spans: DataFrame, minutes: int) -> DataFrame:
+    """Join spans of a partition that overlap or are at most ``minutes`` apart."""
+    return numbered_spans(spans, PARTITION_KEY, minutes).groupBy(*PARTITION_KEY, "span").agg(F.min("begin").alias("begin"), F.max("end").alias("end")).drop("span")
 
 
 def active_spans(messages: DataFrame, minutes: int) -> DataFrame:

@@ -11,6 +11,7 @@ from daybook.schemas import MESSAGE_SCHEMA
 from daybook.sources.tables import read_messages
 from daybook.streaming.archiver import AVAILABLE_NOW
 from daybook.streaming.matching import match_before, matched_events
+from daybook.streaming.sessions import record_sessions, recorded_sessions
 from daybook.streaming.silence import alarm_changes, silence_alarms, watch_silence
 
 NAMES = MESSAGE_SCHEMA.fieldNames()
@@ -117,3 +118,32 @@ def test_state_shrinks_once_messages_can_no_longer_match(spark, tmp_path):
     got = matched_events(spark, str(tmp_path / "out")).collect()
     assert len(got) == 80 and {r["n_matches"] for r in got} == set(range(1, 21))
     assert sizes[-1] < 4 * 80
+
+
+def all_sessions(messages, pause=dt.timedelta(minutes=30)):
+    once = {(m["topic"], m["msg_partition"], m["msg_offset"]): m for m in messages if None not in (m["topic"], m["key"], m["arrival_ts"])}
+    keys = {}
+    for m in once.values():
+        keys.setdefault(bytes(m["key"]), []).append((m["arrival_ts"], m["topic"]))
+    found = set()
+    for key, own in keys.items():
+        own.sort()
+        cuts = [0, *[i for i in range(1, len(own)) if own[i][0] - own[i - 1][0] > pause], len(own)]
+        found |= {(key, own[a][0], own[b - 1][0], b - a, len({t for _, t in own[a:b]})) for a, b in zip(cuts, cuts[1:])}
+    return found
+
+
+def test_sessions_of_the_whole_table(spark, tables):
+    got = stream_queries.device_sessions(spark, tables).collect()
+    assert {(bytes(r[0]), *r[1:]) for r in got} == all_sessions(table(tables, "topic_messages")) and got
+
+
+def test_late_messages_join_sessions(spark, tmp_path):
+    landing, root, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    seen = []
+    for minutes in ([0, 20, 90], [60], [45, 31, 200], [0, 75]):
+        seen += [at(m, topic=f"t{m % 2}", offset=m) for m in minutes]
+        land(spark, [at(m, topic=f"t{m % 2}", offset=m) for m in minutes], landing)
+        record_sessions(read_messages(spark, landing, streaming=True), root, checkpoint, trigger=AVAILABLE_NOW).awaitTermination()
+        got = {(bytes(r[0]), *r[1:]) for r in recorded_sessions(spark, root).collect()}
+        assert got == all_sessions([dict(zip(NAMES, m)) for m in seen])
