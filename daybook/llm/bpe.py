@@ -230,7 +230,8 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    return round_trip(docs, vocabulary).select(
+    encoded = saved(encode(docs, vocabulary).drop("text"), "encoded")
+    return decode(encoded, vocabulary).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
