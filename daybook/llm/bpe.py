@@ -36,7 +36,7 @@ ANY_SCRIPT = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", S=SPACE))
 LATIN = re.compile(SPLIT.format(L=r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", N=r"0-9\xb2\xb3\xb9\xbc-\xbe", S=r"\t-\r \x85\xa0"))
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 #: Arcs that a worker remembers, and letters of the words whose tokens it remembers; each word counts WORD_LETTERS more.
-REMEMBERED, REMEMBERED_LETTERS, WORD_LETTERS = 100_000, 24 << 20, 150
+REMEMBERED, REMEMBERED_LETTERS, WORD_LETTERS = 250_000, 40 << 20, 150
 #: Decoded letters unpacked at once.
 LETTERS_AT_ONCE = 1 << 18
 
