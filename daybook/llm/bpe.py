@@ -16,6 +16,7 @@ import os
 import re
 from collections.abc import Callable
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,10 @@ ANY_SCRIPT = regex.compile(SPLIT.format(L=r"\p{L}", N=r"\p{N}", S=SPACE))
 #: The same up to U+024F, where the classes are short enough to write out; several times as fast.
 LATIN = re.compile(SPLIT.format(L=r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", N=r"0-9\xb2\xb3\xb9\xbc-\xbe", S=r"\t-\r \x85\xa0"))
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
-#: Arcs that a worker remembers, and letters of the words whose tokens it remembers; each word counts WORD_LETTERS more.
-REMEMBERED, REMEMBERED_LETTERS, WORD_LETTERS = 250_000, 40 << 20, 150
+#: Letters of the words whose tokens a worker remembers; each word counts WORD_LETTERS more.
+REMEMBERED_LETTERS, WORD_LETTERS = 40 << 20, 150
+#: Rows of the transition table that are filled before they are packed into bits.
+ROWS_AT_ONCE = 1024
 #: Decoded letters unpacked at once.
 LETTERS_AT_ONCE = 1 << 18
 
@@ -60,8 +63,63 @@ def spell(labels: dict[int, bytes], ids: list[int]) -> str:
     return b"".join(map(labels.__getitem__, ids)).decode("utf-8", "replace")
 
 
+class Transitions(NamedTuple):
+    """One bit for each arc: set if the token may not follow the state. Tokens that behave alike share a row or column."""
+
+    closed: bytes  #: the rows back to back
+    row: list[int]  #: for each token, the first byte of its row as the last token read
+    column: list[int]  #: for each token, its bit in a row as the next token
+
+
+def compile_merges(merges: list[tuple[int, int, int]], n_tokens: int) -> Transitions:
+    """The transition table after the gadgets of all ``merges`` (left, right, joined), in the order in which they apply.
+
+    A joined token behaves as its right part once it was read, and as its left
+    part before that, but only in arcs closed before it was made. So tokens are
+    numbered as in two trees, below their right and below their left part, with
+    later ones first: then those that a gadget concerns stand side by side.
+    """
+    made, gadgets = set(), []
+    for left, right, joined in merges:
+        gadgets.append((left, right, None if joined in made else joined))
+        made.add(joined)
+    # Backwards, a tree holds just the tokens made later than the current gadget.
+    after, before = [1] * n_tokens, [1] * n_tokens
+    row, column, blocks = [0] * n_tokens, [0] * n_tokens, []
+    for left, right, joined in reversed(gadgets):
+        height = after[left]
+        if joined is not None:
+            row[joined], column[joined] = after[right], before[left]
+            after[right] += after[joined]
+            before[left] += before[joined]
+        blocks.append((left, right, height, before[right]))
+    rows = columns = 0
+    for token in range(n_tokens):
+        if token not in made:
+            row[token], column[token] = rows, columns
+            rows, columns = rows + after[token], columns + before[token]
+    for left, right, joined in gadgets:
+        if joined is not None:
+            row[joined] += row[right]
+            column[joined] += column[left]
+    blocks = np.array([(row[a], row[a] + high, column[b], column[b] + wide) for a, b, high, wide in blocks], np.int64).reshape(-1, 4)
+    # Tokens between two neighbouring borders of blocks behave alike.
+    tops, sides = np.unique(np.append(blocks[:, :2], 0)), np.unique(np.append(blocks[:, 2:], 0))
+    blocks = np.hstack([np.searchsorted(tops, blocks[:, :2]), np.searchsorted(sides, blocks[:, 2:])])
+    packed = []
+    for top in range(0, len(tops), ROWS_AT_ONCE):
+        part = np.zeros((min(ROWS_AT_ONCE, len(tops) - top), len(sides)), bool)
+        for first, end, start, stop in blocks[(blocks[:, 0] < top + len(part)) & (blocks[:, 1] > top)].tolist():
+            part[max(first - top, 0) : end - top, start:stop] = True
+        packed.append(np.packbits(part, axis=1, bitorder="little").tobytes())
+    stride = (len(sides) + 7) // 8
+    return Transitions(
+        b"".join(packed), ((np.searchsorted(tops, row, "right") - 1) * stride).tolist(), (np.searchsorted(sides, column, "right") - 1).tolist()
+    )
+
+
 class TokenAutomaton:
-    """Table-driven encoder of one vocabulary."""
+    """Encoder of one vocabulary: it reads a word by the arcs that the transition table leaves open."""
 
     def __init__(self, definition: dict):
         model, self.label = definition["model"], arc_labels(definition)
@@ -75,57 +133,25 @@ class TokenAutomaton:
         self._split_added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
         self._words: dict[str, tuple[int, ...]] = {}
         self._letters = 0
-        self._arcs: dict[tuple[int, int], bool] = {}
-        self._joined: dict[tuple[int, int], int] = {}
-        #: For a joined token: when its gadget was added, and the two tokens whose arcs it took over.
-        self._gadget: dict[int, tuple[int, int, int]] = {}
-        for time, merge in enumerate(model["merges"]):
-            left, right = merge if isinstance(merge, list) else merge.split(" ")
-            self._add_gadget(time, *(model["vocab"][t] for t in (left, right, left + right)))
-
-    def _add_gadget(self, time: int, left: int, right: int, joined: int) -> None:
-        self._joined.setdefault((left, right), time)
-        self._gadget.setdefault(joined, (time, left, right))
-
-    def _open(self, last: int, token: int, time: int) -> bool:
-        """May ``token`` follow ``last`` in the automaton as it was before the gadget of ``time``?"""
-        if self._joined.get((last, token), time) < time:
-            return False
-        made_last, made_token = self._gadget.get(last, (-1,))[0], self._gadget.get(token, (-1,))[0]
-        if made_last < 0 and made_token < 0:
-            return True
-        if made_last >= made_token:
-            # The joined token's state is the state after its second part, as it was before the gadget.
-            return self._open(self._gadget[last][2], token, made_last) if made_last > made_token else self._open_same(last, made_last)
-        return self._open(last, self._gadget[token][1], made_token + 1)
-
-    def _open_same(self, token: int, made: int) -> bool:
-        return self._open(self._gadget[token][2], self._gadget[token][1], made)
-
-    def follows(self, last: int, token: int) -> bool:
-        """Is there an arc for ``token`` in the state after ``last``?"""
-        arc = (last, token)
-        found = self._arcs.get(arc)
-        if found is None:
-            if len(self._arcs) >= REMEMBERED:
-                self._arcs.clear()
-            found = self._arcs[arc] = self._open(last, token, 1 << 60)
-        return found
+        vocab, merges = model["vocab"], (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
+        merges = [(vocab[left], vocab[right], vocab[left + right]) for left, right in merges]
+        #: Tokens that a path can hold; one that no merge makes can only be spelled by its parts.
+        self._reached = {joined for _, _, joined in merges}.union(i for label, i in self.token.items() if len(label) == 1)
+        self._table = compile_merges(merges, max(self.label) + 1)
 
     def path(self, word: bytes) -> tuple[int, ...]:
         """The tokens along the one path that spells ``word``."""
         whole = self.token.get(word)
-        if whole is not None and self._is_path(whole):
+        if whole in self._reached:
             return (whole,)
-        token_of, arcs, reach = self.token.get, self._arcs, self._reach.get
+        (closed, row, column), token_of, reach = self._table, self.token.get, self._reach.get
         ends, tokens, at, last, limit, dead = [], [], 0, None, len(word), ()
         while at < len(word):
             for end in range(min(limit, at + reach(word[at : at + 3], 2)), at, -1):
                 token = token_of(word[at:end])
                 if token is None or end in dead:
                     continue
-                arc = (last, token)
-                if last is None or (arcs[arc] if arc in arcs else self.follows(last, token)):
+                if last is None or not closed[row[last] + (column[token] >> 3)] >> (column[token] & 7) & 1:
                     tokens.append(token)
                     ends.append(at)
                     at, last, limit = end, token, len(word)
@@ -138,10 +164,6 @@ class TokenAutomaton:
                 last = tokens[-1] if tokens else None
         return tuple(tokens)
 
-    def _is_path(self, token: int) -> bool:
-        """A token no merge makes can only be spelled by its parts."""
-        return len(self.label[token]) == 1 or token in self._gadget
-
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text; added tokens written out in it count as themselves."""
         if not self._split_added or not self._split_added.search(text):

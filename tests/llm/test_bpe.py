@@ -1,6 +1,7 @@
 """Tokens are compared with those of the tokenizers library, and decoding with the texts that went in."""
 
 import hashlib
+import itertools
 import json
 import os
 import random
@@ -53,6 +54,34 @@ def test_merges_apply_by_rank_not_by_length():
     assert path(b"abcd") == ["abc", "d"] and path(b"abd") == ["ab", "d"] and path(b"acd") == ["a", "cd"]
 
 
+def apply_merges(word, merges):
+    """The tokens of ``word`` when the merges are applied one by one."""
+    tokens = [*word]
+    for left, right in merges:
+        at = 0
+        while at < len(tokens) - 1:
+            if (tokens[at], tokens[at + 1]) == (left, right):
+                tokens[at : at + 2] = [left + right]
+            at += 1
+    return tokens
+
+
+@pytest.mark.parametrize("seed", range(12))
+def test_compiled_table_against_merging_step_by_step(seed):
+    """Random vocabularies over three letters, and all words of up to eight of them."""
+    rng, tokens, merges = random.Random(seed), ["a", "b", "c"], []
+    while len(merges) < 25:
+        left, right = rng.choices(tokens, k=2)
+        # As in training, a merge joins neighbours that do occur once the earlier merges were applied.
+        if left + right not in tokens and apply_merges(left + right, merges) == [left, right]:
+            merges.append((left, right))
+            tokens.append(left + right)
+    automaton = TokenAutomaton({"model": {"vocab": {t: i for i, t in enumerate(tokens)}, "merges": [list(m) for m in merges]}})
+    for size in range(1, 9):
+        for word in map("".join, itertools.product("abc", repeat=size)):
+            assert [tokens[i] for i in automaton.path(word.encode())] == apply_merges(word, merges), word
+
+
 def test_round_trip_of_a_table(spark, vocabulary):
     rows = [(1, "Some text"), (1, "Some text"), (None, None), (3, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "'x' AS ids")
