@@ -126,10 +126,10 @@ class TokenAutomaton:
         added = {t["content"]: t["id"] for t in definition.get("added_tokens", [])}
         self.added = added
         self.token = {label: i for i, label in self.label.items() if i not in set(added.values())}
-        #: The longest token that starts with each three bytes.
+        #: The longest token that starts with each four bytes.
         self._reach: dict[bytes, int] = {}
         for label in self.token:
-            self._reach[label[:3]] = max(self._reach.get(label[:3], 0), len(label))
+            self._reach[label[:4]] = max(self._reach.get(label[:4], 0), len(label))
         self._split_added = regex.compile("|".join(map(regex.escape, sorted(added, key=len, reverse=True)))) if added else None
         self._words: dict[str, tuple[int, ...]] = {}
         self._letters = 0
@@ -147,7 +147,7 @@ class TokenAutomaton:
         (closed, row, column), token_of, reach = self._table, self.token.get, self._reach.get
         ends, tokens, at, last, limit, dead = [], [], 0, None, len(word), ()
         while at < len(word):
-            for end in range(min(limit, at + reach(word[at : at + 3], 2)), at, -1):
+            for end in range(min(limit, at + reach(word[at : at + 4], 3)), at, -1):
                 token = token_of(word[at:end])
                 if token is None or end in dead:
                     continue
