@@ -1,5 +1,8 @@
 """Questions are planted in made-up documents as they are, with other values, and with inconsistent ones."""
 
+import random
+from collections import Counter, defaultdict
+
 from daybook.llm.decontaminate import benchmark_leaks, find_leaks
 
 QUESTION = (
@@ -51,6 +54,48 @@ def test_different_values_may_become_equal(spark):
     assert leaks(find_leaks(docs, spark.createDataFrame([(10, QUESTION)], "item_id long, text string"))) == {(1, 10): False}
 
 
+def test_names_of_several_words_are_one_slot(spark):
+    """The questions are made up."""
+    item = "At noon Ann gave Bob 3 of her pears, and then Bob ate one of them on the way home"
+    docs = [
+        (1, FILLER + item.replace("Ann", "Mary Ann").replace("Bob", "Jean Luc Roy")), (2, "Question " + item), (3, item.replace("Ann", "Al").replace("Bob", "Jo")),
+        (4, item.replace("Ann", "Mary Ann").replace("then Bob", "then Jim").replace("gave Bob", "gave Tim")),
+    ]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(10, item)], "item_id long, text string"))
+    assert leaks(found) == {(1, 10): False, (2, 10): True, (3, 10): False}
+
+
+def test_short_items_count_only_where_they_stand_alone(spark):
+    """The questions are made up."""
+    items = [(10, "Paris"), (11, "Is it"), (12, "The sky is blue")]
+    docs = [(1, "Paris. Is it?\nParis"), (2, "He says the sky is blue today."), (3, "True or false: the sky is blue."), (4, "- \nThe sky is blue\nand so on")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert leaks(found) == {(3, 12): True, (4, 12): True}
+
+
+def shared_windows(text, item, width=8):
+    """Most windows that two lists of words share on one alignment."""
+    starts = defaultdict(list)
+    for i in range(len(item) - width + 1):
+        starts[*item[i : i + width]].append(i)
+    shifts = Counter(at - i for at in range(len(text) - width + 1) for i in starts.get((*text[at : at + width],), ()))
+    return max(shifts.values(), default=0)
+
+
+def test_same_words_against_all_pairs(spark):
+    """Made-up lower-case texts, so nothing is a slot; all share phrases, and those of under twelve words must not count."""
+    rng = random.Random(7)
+    draw = lambda n: rng.choices("oak elm ash fir yew bay box may".split(), k=n)
+    phrases = [draw(n) for n in (7, 9, 11, 12, 15, 20)]
+    mixed = lambda: draw(rng.randint(0, 9)) + rng.choice(phrases) + draw(rng.randint(0, 9)) + rng.choice(phrases)
+    items, docs = [mixed() for _ in range(30)], [mixed() + mixed() for _ in range(150)]
+    table = lambda texts, name: spark.createDataFrame([(n, " ".join(t)) for n, t in enumerate(texts)], f"{name} long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["n_words"] for r in find_leaks(table(docs, "doc_id"), table(items, "item_id")).collect()}
+    common = {(d, i): shared_windows(doc, item) + 7 for d, doc in enumerate(docs) for i, item in enumerate(items)}
+    want = {pair: n for pair, n in common.items() if n >= 12}
+    assert 0 < len(want) < len(common) and found == want
+
+
 def test_given_documents_against_a_word_by_word_search(spark, small):
     items = {r["item_id"]: r["text"].split() for r in spark.read.parquet(f"{small}/benchmark.parquet").collect()}
     whole = set()
