@@ -31,12 +31,15 @@ LEFT_OUT = set(
     "option script select style svg template textarea title video audio".split()
 )
 #: Words in an element's class or id that say the same.
-LABELS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-list|cookies?|consent|disclaimer|footer|header|login|masthead|menu|"
+LABEL = (
+    r"(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|comment-list|cookies?|consent|disclaimer|footer|header|login|masthead|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|reply|share|sharing|sidebar|signup|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+    r"sponsor\w*|subscribe|toolbar|widget)"
 )
+LABELS = re.compile(rf"(?:^|[\s_-]){LABEL}(?:$|[\s_-])", re.IGNORECASE)
+#: Inside an article such a word may be its subject, as in "market-share" or "social-history". There it must be the whole name but for words for boxes.
+BOXES = "area|bar|block|box|buttons?|container|form|icons?|inner|links?|list|section|widget|wrap|wrapper"
+WHOLE_LABELS = re.compile(rf"(?<!\S)(?:(?:article|entry|page|post|site)[_-])?{LABEL}(?:[_-](?:{BOXES}))*(?!\S)", re.IGNORECASE)
 #: Labels that also name parts of an article, such as "section-header": inside one they count only as a whole class name, on headings never.
 HEADINGS = re.compile(r"(?<![^\s_-])(?:header|banner|masthead)(?![^\s_-])", re.IGNORECASE)
 WHOLE_HEADINGS = re.compile(r"(?<!\S)(?:header|banner|masthead)(?!\S)", re.IGNORECASE)
@@ -59,7 +62,7 @@ def _says_left_out(tag: str, named: str, in_article: bool) -> bool:
     """Does the class, id or role of an element say that it holds no main text?"""
     if not LABELS.search(named):
         return False
-    if LABELS.search(HEADINGS.sub("", named)):
+    if (WHOLE_LABELS if in_article else LABELS).search(HEADINGS.sub("", named)):
         return True
     return tag not in ("h1", "h2", "h3", "h4", "h5", "h6") and (not in_article or bool(WHOLE_HEADINGS.search(named)))
 

@@ -52,6 +52,14 @@ def test_labels_do_not_take_the_article_along(spark):
     assert {r["page_id"]: r["text"] for r in extract_text(df).collect()} == {n: want for n in range(len(pages))}
 
 
+def test_names_inside_an_article_may_tell_its_subject(spark):
+    """The page is made up."""
+    subject = '<div class="market-share">Half of all sales</div><section id="social-history"><p>Then</p></section><div class="ad-hoc notes">Now</div>'
+    boxes = '<div class="share">A</div><div class="post social-links">B</div><div id="post-comments">C</div><div class="ads">D</div>'
+    df = spark.createDataFrame([(1, "http://a.org/", f"<article>{subject}{boxes}</article>")], "page_id long, url string, html string")
+    assert extract_text(df).first()["text"] == "Half of all sales\n\nThen\n\nNow"
+
+
 def test_template_stands_on_a_share_of_the_pages(spark):
     """Five near copies among twenty pages keep their common body; what all pages have goes."""
     body = lambda n: "<p>The same report</p>" if n < 5 else f"<p>Report {n}</p>"
