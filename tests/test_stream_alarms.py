@@ -120,6 +120,26 @@ def test_state_shrinks_once_messages_can_no_longer_match(spark, tmp_path):
     assert sizes[-1] < 4 * 80
 
 
+def test_a_busy_key_is_matched_without_making_its_pairs(spark, tmp_path):
+    n, landing = 60_000, str(tmp_path / "landing")
+    for topic in ("app.error", "app.click"):  # made-up messages of one client, ten a second
+        rows = spark.range(n).selectExpr(
+            f"'{topic}' AS topic", "0 AS msg_partition", "id AS msg_offset", "timestamp_ntz'2015-06-01 00:10:00' + make_dt_interval(0, 0, 0, id / 10) AS arrival_ts",
+            "1 AS ts_type", "CAST('k' AS BINARY) AS key", "CAST(id AS STRING) AS value",
+        )
+        rows.withColumn("value", rows["value"].cast("binary")).write.mode("append").parquet(landing)
+    errors, clicks = (read_messages(spark, landing, streaming=True).where(f"topic = '{t}'") for t in ("app.error", "app.click"))
+    queries = match_before(errors, clicks, str(tmp_path / "out"), str(tmp_path / "checkpoint"), trigger=AVAILABLE_NOW)
+    try:
+        assert all([query.awaitTermination(90) for query in queries])
+    finally:
+        for query in queries:
+            query.stop()
+    got = matched_events(spark, str(tmp_path / "out"))
+    assert got.count() == n
+    assert got.where("n_matches <> least(msg_offset, 36000) + 1 OR latest.msg_offset <> msg_offset OR latest.arrival_ts <> arrival_ts").count() == 0
+
+
 def all_sessions(messages, pause=dt.timedelta(minutes=30)):
     once = {(m["topic"], m["msg_partition"], m["msg_offset"]): m for m in messages if None not in (m["topic"], m["key"], m["arrival_ts"])}
     keys = {}
